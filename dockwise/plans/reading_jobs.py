@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.operators import history, marts, quality, staging
-from dockwise.session import use_utc
+from dockwise.operators import extras, history, marts, quality, sketches, spatial, staging
+from dockwise.session import checkpoint_root, use_utc
 from dockwise.sources.tables import read_readings
 
 
@@ -142,3 +142,36 @@ def top_reporting_stations(spark: SparkSession, base_dir: str, k: int = 10) -> D
 
 def anomalous_readings(spark: SparkSession, base_dir: str, z_limit: float = 3.0) -> DataFrame:
     return history.anomalous_readings(_readings(spark, base_dir), z_limit)
+
+
+def ebike_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extras.ebike_availability(_readings(spark, base_dir))
+
+
+def payment_methods(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extras.payment_methods(_readings(spark, base_dir))
+
+
+def out_of_service_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extras.out_of_service_stations(_readings(spark, base_dir))
+
+
+def approx_active_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_active_stations(_readings(spark, base_dir))
+
+
+def availability_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.availability_quantiles(_readings(spark, base_dir))
+
+
+def skewed_station_keys(spark: SparkSession, base_dir: str, threshold: float = 0.01) -> DataFrame:
+    return sketches.skewed_station_keys(_readings(spark, base_dir), threshold)
+
+
+def nearby_stations(spark: SparkSession, base_dir: str, radius_m: float = 300.0) -> DataFrame:
+    return spatial.nearby_stations(_readings(spark, base_dir), radius_m)
+
+
+def station_neighbourhoods(spark: SparkSession, base_dir: str, radius_m: float = 300.0) -> DataFrame:
+    checkpoint_root(spark)
+    return spatial.station_neighbourhoods(_readings(spark, base_dir), radius_m)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dockwise.operators import history, marts, quality, staging
+from dockwise.operators import extras, history, marts, quality, spatial, staging
 from dockwise.plans import reading_jobs as jobs
 from tests.conftest import assert_matches_sql
 
@@ -40,6 +40,10 @@ CASES = [
     (jobs.rank_changes, history.RANK_CHANGES_SQL),
     (jobs.top_reporting_stations, history.TOP_REPORTING_STATIONS_SQL),
     (jobs.anomalous_readings, history.ANOMALOUS_READINGS_SQL),
+    (jobs.ebike_availability, extras.EBIKE_AVAILABILITY_SQL),
+    (jobs.payment_methods, extras.PAYMENT_METHODS_SQL),
+    (jobs.out_of_service_stations, extras.OUT_OF_SERVICE_STATIONS_SQL),
+    (jobs.nearby_stations, spatial.NEARBY_STATIONS_SQL),
 ]
 
 
