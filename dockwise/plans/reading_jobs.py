@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.operators import extras, history, marts, quality, sketches, spatial, staging
+from dockwise.operators import extras, history, marts, models, quality, sketches, spatial, staging
 from dockwise.session import checkpoint_root, use_utc
 from dockwise.sources.tables import read_readings
 
@@ -175,3 +175,14 @@ def nearby_stations(spark: SparkSession, base_dir: str, radius_m: float = 300.0)
 def station_neighbourhoods(spark: SparkSession, base_dir: str, radius_m: float = 300.0) -> DataFrame:
     checkpoint_root(spark)
     return spatial.station_neighbourhoods(_readings(spark, base_dir), radius_m)
+
+
+def availability_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Free bikes predicted 1, 2, 3 and 6 hours after each station's last poll."""
+    checkpoint_root(spark)
+    return models.availability_forecast(_readings(spark, base_dir))
+
+
+def station_usage_clusters(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Usage type of every station from its weekday availability shape."""
+    return models.station_usage_clusters(_readings(spark, base_dir), k)
