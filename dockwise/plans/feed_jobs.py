@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,9 +103,17 @@ def run_ingest(spark: SparkSession, payloads: DataFrame, history_path: str, quar
     rest and append them to the date- and city-partitioned history. Nothing
     is written when no reading survives."""
     kept = feeds.select_networks(payloads, networks)
-    feeds.rejected_documents(kept).write.mode("append").parquet(quarantine_path)
-    readings = feeds.normalize_stations(feeds.valid_documents(kept))
-    wrote = history.append_history(readings, history_path)
+    # Parsed and judged once, kept for the three uses below (quarantine,
+    # readings, emptiness check); recomputed from lineage if an executor is lost.
+    judged = feeds.judged_documents(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judged.where(F.col("_reason").isNotNull()).select(
+            "network_id", "fetched_at", "payload", F.col("_reason").alias("reason")
+        ).write.mode("append").parquet(quarantine_path)
+        readings = feeds.normalize_stations(judged.where(F.col("_reason").isNull()))
+        wrote = history.append_history(readings, history_path)
+    finally:
+        judged.unpersist()
     return IngestResult(wrote, quarantine_path, feeds.ingest_summary(kept))
 
 

@@ -42,8 +42,8 @@ def write_marts(staged: DataFrame, marts_root: str, only_touched: bool = False)
                    "dynamic" if only_touched else "static")
     try:
         for name, (build, part) in MARTS.items():
-            (build(staged).write.mode("overwrite").partitionBy(part)
-             .parquet(f"{marts_root}/{name}"))
+            (history.cluster_for_write(build(staged), [part]).write.mode("overwrite")
+             .partitionBy(part).parquet(f"{marts_root}/{name}"))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -112,7 +112,8 @@ def refresh_touched(spark: SparkSession, history_path: str, marts_root: str,
             out = build(src)
             if part == "week_start":
                 out = out.where(F.col("week_start").isin(sorted(weeks)))
-            out.write.mode("overwrite").partitionBy(part).parquet(f"{marts_root}/{name}")
+            (history.cluster_for_write(out, [part]).write.mode("overwrite")
+             .partitionBy(part).parquet(f"{marts_root}/{name}"))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -131,16 +131,33 @@ def document_problem(doc: Column, net: Column) -> Column:
     return F.coalesce(head, bad_station, bad_vehicle)
 
 
+def spread(payloads: DataFrame, force: bool = False) -> DataFrame:
+    """Spread documents over every core before the CPU-heavy parse.
+
+    A batch scan with fewer splits than cores (one large file), or a
+    de-duplicated set that adaptive execution would coalesce into one task
+    because it compresses well, is redistributed round-robin. Scans that
+    already use the cluster, and streams, are left as they are."""
+    if payloads.isStreaming:
+        return payloads
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if force or payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def distinct_documents(payloads: DataFrame) -> DataFrame:
     """Landed rows with exact repeats removed (a re-landed document counts once).
 
-    A hash aggregate with a partial step: copies collapse before the shuffle."""
-    return payloads.dropDuplicates(["network_id", "fetched_at", "payload"])
+    A hash aggregate with a partial step: copies collapse before the shuffle,
+    so a document landed many times cannot skew a task. The distinct set is
+    then spread for parsing."""
+    return spread(payloads.dropDuplicates(["network_id", "fetched_at", "payload"]), force=True)
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """One row per landed row: ``valid`` and the ``reason`` for a rejection."""
-    parsed = parse_documents(payloads)
+    parsed = parse_documents(spread(payloads))
     reason = document_problem(F.col("_doc"), F.col("_net"))
     return parsed.select("network_id", "fetched_at", reason.isNull().alias("valid"),
                          reason.alias("reason"))
@@ -165,7 +182,7 @@ def rejected_documents(payloads: DataFrame) -> DataFrame:
 
 def scan_payloads(payloads: DataFrame) -> DataFrame:
     """Unwrap the network envelope of every landed row (repeats kept)."""
-    parsed = parse_documents(payloads)
+    parsed = parse_documents(spread(payloads))
     net = F.col("_net")
     ok = V.is_object(F.col("_doc")) & V.is_object(net)
     vehicles = V.member(net, "vehicles")

@@ -1,8 +1,9 @@
 """The reading history: Parquet partitioned by ``date`` then ``city``.
 
-Writes cluster rows by partition with a REBALANCE hint, so each date and
-city gets few files while adaptive execution still splits an outsized
-partition (one hot city-day cannot pin a single task). Replacements touch
+Writes cluster rows by partition with a REBALANCE hint and an explicit task
+count, so each date and city gets few files, writes use every core, and
+adaptive execution still splits an outsized partition (one hot city-day
+cannot pin a single task). Replacements touch
 only the partitions they change, through dynamic partition overwrite.
 """
 
@@ -24,9 +25,25 @@ def scan_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.READINGS).parquet(path).select(*schemas.READING_COLUMNS)
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks a partitioned write is spread over: the larger of the cluster's
+    cores and the configured shuffle partitions."""
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def cluster_for_write(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    REBALANCE with an explicit task count: each partition folder is written
+    by one task (few files) unless adaptive execution splits an outsized
+    one, and a small write is not coalesced into a single task."""
+    return df.hint("rebalance", write_parallelism(df.sparkSession), *columns)
+
+
 def cluster_by_partition(readings: DataFrame) -> DataFrame:
     """Group rows so each date and city lands in few files."""
-    return readings.hint("rebalance", *PARTITION_COLUMNS)
+    return cluster_for_write(readings, PARTITION_COLUMNS)
 
 
 def append_history(readings: DataFrame, path: str) -> bool:
