@@ -80,16 +80,11 @@ def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_checks(staged, f"{root}/_checks")
 
 
-def touched_dates(history_df: DataFrame, new_rows: DataFrame) -> list[dt.date]:
-    """Dates of history rows a poll replacement removes, plus dates of the new
-    rows. The result is a short list of days, used as a partition filter."""
-    keys = history.replacement_keys(new_rows)
-    removed = history_df.join(
-        keys, (history_df.city == keys.city)
-        & (F.date_trunc("second", history_df.ingestion_timestamp) == keys._sec), "left_semi"
-    ).select("date")
-    dates = removed.unionByName(new_rows.select("date")).distinct()
-    return sorted(r["date"] for r in dates.collect() if r["date"] is not None)
+def touched_dates(new_rows: DataFrame) -> list[dt.date]:
+    """Dates a poll replacement changes: the new rows' dates and the dates of
+    the replaced polls (a stored row's date is its ingestion date), found
+    without scanning the history."""
+    return sorted({d for d, _ in history.touched_partitions(new_rows) if d is not None})
 
 
 def refresh_touched(spark: SparkSession, history_path: str, marts_root: str,
@@ -129,7 +124,7 @@ def incremental_mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     rows_path = scratch_path(spark, "winning-rows")
     winners.write.mode("overwrite").parquet(rows_path)
     winners = spark.read.schema(schemas.READINGS).parquet(rows_path)
-    dates = touched_dates(history.scan_history(spark, path), winners)
+    dates = touched_dates(winners)
     history.replace_polls_in_place(spark, path, winners, scratch_path(spark, "merge-staging"))
     refresh_touched(spark, path, root, dates)
     run_checks(staging.stage_readings(history.scan_history(spark, path)), f"{root}/_checks")

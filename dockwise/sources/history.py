@@ -91,20 +91,36 @@ def replace_polls(history: DataFrame, new_rows: DataFrame) -> DataFrame:
         new_rows.select(*schemas.READING_COLUMNS))
 
 
+def partitions_filter(parts: list[tuple]) -> "F.Column":
+    """A filter on ``(date, city)`` pairs that Spark applies as partition
+    pruning: only the listed partition folders are listed and read."""
+    if not parts:
+        return F.lit(False)
+    pairs = [F.struct(F.lit(d).cast("date").alias("date"), F.lit(c).alias("city")) for d, c in parts]
+    return F.struct(F.col("date"), F.col("city")).isin(pairs)
+
+
+def touched_partitions(new_rows: DataFrame) -> list[tuple]:
+    """Partitions a poll replacement can change: those of the new rows and
+    those holding the replaced polls. A stored row's ``date`` is the UTC date
+    of its ingestion time, so a replaced poll's partition follows from its
+    (city, second) key. The list is small (cities x days touched)."""
+    keys = replacement_keys(new_rows)
+    parts = keys.select(F.to_date("_sec").alias("date"), "city").unionByName(
+        new_rows.select("date", "city")).distinct()
+    return [(r["date"], r["city"]) for r in parts.collect()]
+
+
 def replace_polls_in_place(spark: SparkSession, path: str, new_rows: DataFrame,
                            staging_root: str) -> None:
-    """Apply :func:`replace_polls` to a stored history, rewriting only the
-    touched date and city partitions. Running it twice with the same rows
-    leaves the same history."""
-    history = scan_history(spark, path)
+    """Apply :func:`replace_polls` to a stored history, reading and rewriting
+    only the touched date and city partitions. Running it twice with the same
+    rows leaves the same history."""
     new = new_rows.select(*schemas.READING_COLUMNS)
-    keys = replacement_keys(new)
-    touched_by_removal = history.join(
-        keys, (history.city == keys.city)
-        & (F.date_trunc("second", history.ingestion_timestamp) == keys._sec), "left_semi"
-    ).select(*PARTITION_COLUMNS)
-    touched = touched_by_removal.unionByName(new.select(*PARTITION_COLUMNS)).distinct()
-    in_touched = history.join(touched, PARTITION_COLUMNS, "left_semi")
+    parts = touched_partitions(new)
+    if not parts:
+        return
+    in_touched = scan_history(spark, path).where(partitions_filter(parts))
     rewritten = replace_polls(in_touched, new)
     _overwrite_partitions(spark, rewritten, path, f"{staging_root}/replace-{uuid.uuid4().hex[:12]}")
 
