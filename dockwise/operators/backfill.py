@@ -171,26 +171,80 @@ def fill_missing_polls(readings: DataFrame, minutes: int = SLOT_MINUTES,
     return shape_rows(joined, "slot_start", major_cities).select(*schemas.READING_COLUMNS)
 
 
+def factor_sql(ts: str, city: str) -> str:
+    """DuckDB text of :func:`availability_factor` for a UTC ``TIMESTAMP``."""
+    h = f"hour({ts})::DOUBLE"
+    m = f"minute({ts})::DOUBLE"
+    base = (f"CASE WHEN {h} <= 4 THEN 0.7::DOUBLE + {h} / 20.0::DOUBLE "
+            f"WHEN {h} BETWEEN 7 AND 8 THEN 0.3::DOUBLE + ({h} - 7.0::DOUBLE) / 10.0::DOUBLE "
+            f"WHEN {h} BETWEEN 16 AND 18 THEN 0.35::DOUBLE + ({h} - 16.0::DOUBLE) / 15.0::DOUBLE "
+            f"ELSE 0.5::DOUBLE + abs({h} - 12.0::DOUBLE) / 48.0::DOUBLE END")
+    weekend = (f"CASE WHEN dayofweek({ts}) NOT IN (0, 6) THEN ({base}) "
+               f"WHEN {h} BETWEEN 12 AND 17 THEN greatest(0.3::DOUBLE, ({base}) - 0.2::DOUBLE) "
+               f"ELSE least(0.8::DOUBLE, ({base}) + 0.1::DOUBLE) END")
+    cities = ", ".join(f"'{c}'" for c in DEFAULT_MAJOR_CITIES)
+    major = (f"CASE WHEN {city} IN ({cities}) THEN greatest(0.25::DOUBLE, ({weekend}) - 0.1::DOUBLE) "
+             f"ELSE ({weekend}) END")
+    return (f"least(0.85::DOUBLE, greatest(0.25::DOUBLE, ({major}) "
+            f"+ 0.05::DOUBLE * sin(0.1047::DOUBLE * {m})))")
+
+
+def shaped_columns_sql(t: str, src: str = "r") -> str:
+    """DuckDB select list restamping ``src`` rows at instant ``t``."""
+    cap = f"coalesce(nullif({src}.slots, 0), {src}.free_bikes + {src}.empty_slots)"
+    bikes = f"least(greatest(floor({cap} * ({factor_sql(t, src + '.city')}))::BIGINT, 0), {cap})"
+    return (f"{src}.station_id, {src}.name, {src}.latitude, {src}.longitude, "
+            f"CASE WHEN {cap} > 0 THEN {bikes} ELSE {src}.free_bikes END AS free_bikes, "
+            f"CASE WHEN {cap} > 0 THEN {cap} - {bikes} ELSE {src}.empty_slots END AS empty_slots, "
+            f"{src}.slots, {src}.extra, strftime({t}, '%Y-%m-%dT%H:%M:%S') || '+00:00' AS timestamp, "
+            f"{t} AS ingestion_timestamp, {src}.city, {t}::DATE AS date")
+
+
+# The readings view with UTC wall-clock timestamps and 30-minute slots.
+_UTC_READINGS = """
+SELECT * REPLACE (timezone('UTC', ingestion_timestamp) AS ingestion_timestamp),
+       make_timestamp(epoch_us(ingestion_timestamp) // 1800000000 * 1800000000) AS slot
+FROM readings
+"""
+
 # Reference SQL (DuckDB) for the profile over the default grid of the given
 # tables: the seven whole days before the midnight after the latest poll.
-AVAILABILITY_PROFILE_SQL = """
+AVAILABILITY_PROFILE_SQL = f"""
 WITH b AS (SELECT date_trunc('day', max(timezone('UTC', ingestion_timestamp))) + INTERVAL 1 DAY AS e
            FROM readings),
 g AS (SELECT unnest(generate_series(e - INTERVAL 7 DAY, e - INTERVAL 30 MINUTE, INTERVAL 30 MINUTE)) AS ts
       FROM b),
-c AS (SELECT DISTINCT city FROM readings),
-x AS (SELECT ts, city, hour(ts)::DOUBLE AS h, minute(ts)::DOUBLE AS m,
-             dayofweek(ts) IN (0, 6) AS wkend FROM g CROSS JOIN c),
-b1 AS (SELECT *, CASE WHEN h <= 4 THEN 0.7::DOUBLE + h / 20.0::DOUBLE
-                      WHEN h BETWEEN 7 AND 8 THEN 0.3::DOUBLE + (h - 7.0::DOUBLE) / 10.0::DOUBLE
-                      WHEN h BETWEEN 16 AND 18 THEN 0.35::DOUBLE + (h - 16.0::DOUBLE) / 15.0::DOUBLE
-                      ELSE 0.5::DOUBLE + abs(h - 12.0::DOUBLE) / 48.0::DOUBLE END AS b FROM x),
-b2 AS (SELECT *, CASE WHEN NOT wkend THEN b
-                      WHEN h BETWEEN 12 AND 17 THEN greatest(0.3::DOUBLE, b - 0.2::DOUBLE)
-                      ELSE least(0.8::DOUBLE, b + 0.1::DOUBLE) END AS bb FROM b1),
-b3 AS (SELECT *, CASE WHEN city IN ('Berlin', 'Hamburg', 'München', 'Köln', 'Frankfurt')
-                      THEN greatest(0.25::DOUBLE, bb - 0.1::DOUBLE) ELSE bb END AS bbb FROM b2)
-SELECT ts, city,
-       least(0.85::DOUBLE, greatest(0.25::DOUBLE, bbb + 0.05::DOUBLE * sin(0.1047::DOUBLE * m))) AS factor
-FROM b3
+c AS (SELECT DISTINCT city FROM readings)
+SELECT ts, city, {factor_sql("ts", "city")} AS factor FROM g CROSS JOIN c
+"""
+
+EXPAND_SNAPSHOT_SQL = f"""
+WITH r AS ({_UTC_READINGS}),
+m AS (SELECT max(ingestion_timestamp) AS mx, max(slot) AS cut FROM r),
+g AS (SELECT unnest(generate_series(date_trunc('day', mx) - INTERVAL 6 DAY,
+                                    date_trunc('day', mx) + INTERVAL 1 DAY - INTERVAL 30 MINUTE,
+                                    INTERVAL 30 MINUTE)) AS t FROM m),
+s AS (SELECT r.* FROM r, m WHERE r.ingestion_timestamp >= m.cut)
+SELECT {shaped_columns_sql("g.t", "s")} FROM s CROSS JOIN g
+"""
+
+BACKFILL_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS records, count(DISTINCT ingestion_timestamp)::BIGINT AS time_points,
+       count(DISTINCT city)::BIGINT AS cities
+FROM ({EXPAND_SNAPSHOT_SQL})
+"""
+
+FILL_MISSING_POLLS_SQL = f"""
+WITH r AS ({_UTC_READINGS}),
+p AS (SELECT DISTINCT city, slot FROM r),
+b AS (SELECT min(slot) AS lo, max(slot) AS hi FROM p),
+g AS (SELECT unnest(generate_series(lo, hi, INTERVAL 30 MINUTE)) AS slot_start FROM b),
+c AS (SELECT DISTINCT city FROM p),
+miss AS (SELECT c.city, g.slot_start FROM c CROSS JOIN g
+         WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.city = c.city AND p.slot = g.slot_start)),
+src AS (SELECT m.city, m.slot_start,
+               (SELECT max(p.slot) FROM p WHERE p.city = m.city AND p.slot < m.slot_start) AS source_slot
+        FROM miss m)
+SELECT {shaped_columns_sql("q.slot_start", "r")}
+FROM src q JOIN r ON r.city = q.city AND r.slot = q.source_slot
 """

@@ -166,3 +166,55 @@ def fill_missing_polls(spark: SparkSession, base_dir: str) -> DataFrame:
     generated = spark.read.schema(schemas.READINGS).parquet(rows_path)
     history.replace_polls_in_place(spark, path, generated, scratch_path(spark, "fill-staging"))
     return generated
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of what the history jobs store, over the given tables.
+# ---------------------------------------------------------------------------
+
+_COLUMNS_UTC = ("station_id, name, latitude, longitude, free_bikes, empty_slots, slots, extra, "
+                "timestamp, timezone('UTC', ingestion_timestamp) AS ingestion_timestamp, city, date")
+
+SCAN_HISTORY_SQL = f"SELECT {_COLUMNS_UTC} FROM readings"
+
+COMPACT_HISTORY_SQL = SCAN_HISTORY_SQL
+
+APPEND_HISTORY_SQL = (f"SELECT {_COLUMNS_UTC} FROM readings "
+                      f"UNION ALL SELECT {_COLUMNS_UTC} FROM reading_batches")
+
+REGISTER_HISTORY_SQL = "SELECT date, city, count(*)::BIGINT AS readings_count FROM readings GROUP BY date, city"
+
+# History after upserting the winning batch of every covered (city, second).
+MERGE_READING_BATCHES_SQL = f"""
+WITH k AS (SELECT DISTINCT * FROM reading_batches),
+s AS (SELECT *, date_trunc('second', timezone('UTC', ingestion_timestamp)) AS sec FROM k),
+w AS (SELECT city, sec, arg_max(batch_id, (landed_at, batch_id)) AS batch_id FROM s GROUP BY city, sec),
+win AS (SELECT s.* FROM s JOIN w USING (city, sec, batch_id)),
+keep AS (SELECT r.* FROM readings r
+         WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.city = r.city
+                           AND w.sec = date_trunc('second', timezone('UTC', r.ingestion_timestamp))))
+SELECT {_COLUMNS_UTC} FROM keep UNION ALL SELECT {_COLUMNS_UTC} FROM win
+"""
+
+
+def _backfill_history_sql() -> str:
+    shaped_columns_sql = backfill.shaped_columns_sql
+    return f"""
+WITH r AS (SELECT * REPLACE (timezone('UTC', ingestion_timestamp) AS ingestion_timestamp),
+                  make_timestamp(epoch_us(ingestion_timestamp) // 1800000000 * 1800000000) AS slot
+           FROM readings),
+m AS (SELECT max(slot) AS cut FROM r),
+g AS (SELECT unnest(generate_series(TIMESTAMP '2024-03-25 00:00:00', TIMESTAMP '2024-03-31 23:30:00',
+                                    INTERVAL 30 MINUTE)) AS t),
+s AS (SELECT r.* FROM r, m WHERE r.ingestion_timestamp >= m.cut),
+gen AS (SELECT {shaped_columns_sql("g.t", "s")} FROM s CROSS JOIN g),
+keys AS (SELECT DISTINCT city, date_trunc('second', ingestion_timestamp) AS sec FROM gen)
+SELECT station_id, name, latitude, longitude, free_bikes, empty_slots, slots, extra, timestamp,
+       ingestion_timestamp, city, date
+FROM r WHERE NOT EXISTS (SELECT 1 FROM keys WHERE keys.city = r.city
+                         AND keys.sec = date_trunc('second', r.ingestion_timestamp))
+UNION ALL SELECT * FROM gen
+"""
+
+
+BACKFILL_HISTORY_SQL = _backfill_history_sql()

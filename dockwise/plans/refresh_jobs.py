@@ -18,7 +18,7 @@ from dockwise import schemas
 from dockwise.functions.measures import week_start
 from dockwise.operators import marts, quality, staging
 from dockwise.plans.feed_jobs import run_ingest
-from dockwise.plans.history_jobs import store_history, winning_batches
+from dockwise.plans.history_jobs import MERGE_READING_BATCHES_SQL, store_history, winning_batches
 from dockwise.session import scratch_path, use_utc
 from dockwise.sources import feeds, history
 from dockwise.sources.tables import read_feed_payloads, read_reading_batches, read_readings
@@ -168,3 +168,7 @@ def scheduled_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
     run_cycle(spark, read_feed_payloads(spark, base_dir), path, f"{root}/marts",
               f"{root}/ledger", f"{root}/quarantine")
     return read_mart(spark, f"{root}/marts", "city_comparison", CITY_COMPARISON_COLUMNS)
+
+
+# Reference SQL (DuckDB): the city comparison mart over the merged history.
+INCREMENTAL_MART_REFRESH_SQL = f"WITH readings AS ({MERGE_READING_BATCHES_SQL}) {marts.CITY_COMPARISON_SQL}"
