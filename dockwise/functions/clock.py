@@ -58,3 +58,10 @@ def format_instant(ts: Column | str) -> Column:
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds with microsecond precision (double)."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)
+
+
+def instant_from_epoch_nanos(nanos: Column | str) -> Column:
+    """An instant from epoch nanoseconds (files written with nanosecond
+    timestamps), truncated to the microseconds Spark keeps."""
+    n = _col(nanos).cast("decimal(20,0)")
+    return F.timestamp_micros(F.floor(n / F.lit(1000)).cast("long"))

@@ -45,3 +45,20 @@ FROM readings
 """
 
 TIMED_READINGS_SQL = f"SELECT * FROM ({STAGED_READINGS_SQL}) WHERE station_timestamp IS NOT NULL"
+
+
+def register_staging_view(staged: DataFrame, name: str = "stg_stations") -> None:
+    """Expose staged readings as a temporary view: staging stays lazy (a
+    view), while marts are written as tables rebuilt in full."""
+    staged.createOrReplaceTempView(name)
+
+
+def union_readings(*batches: DataFrame) -> DataFrame:
+    """Concatenate reading batches (for example one per network), keeping
+    duplicates, matched by column name."""
+    if not batches:
+        raise ValueError("no batches to union")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out

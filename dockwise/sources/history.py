@@ -13,8 +13,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockwise import schemas
+from dockwise.functions.clock import instant_from_epoch_nanos
 
 PARTITION_COLUMNS = ["date", "city"]
 
@@ -41,6 +43,17 @@ def cluster_for_write(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.hint("rebalance", write_parallelism(df.sparkSession), *columns)
 
 
+def scan_nanosecond_history(spark: SparkSession, path: str) -> DataFrame:
+    """Read a history whose files store ``ingestion_timestamp`` as epoch
+    nanoseconds (as some Parquet writers do): the column is declared as a
+    long and converted to an instant, keeping microseconds."""
+    fields = [T.StructField(f.name, T.LongType() if f.name == "ingestion_timestamp" else f.dataType)
+              for f in schemas.READINGS.fields]
+    raw = spark.read.schema(T.StructType(fields)).parquet(path)
+    return raw.withColumn("ingestion_timestamp",
+                          instant_from_epoch_nanos("ingestion_timestamp")).select(*schemas.READING_COLUMNS)
+
+
 def cluster_by_partition(readings: DataFrame) -> DataFrame:
     """Group rows so each date and city lands in few files."""
     return cluster_for_write(readings, PARTITION_COLUMNS)

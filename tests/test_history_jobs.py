@@ -147,3 +147,25 @@ def test_dimension_merge_equals_full(spark, base):
     full = ops.station_dimension_history(readings)
     assert sorted(map(tuple, merged.select(*ops.DIMENSION_COLUMNS).collect()), key=repr) == sorted(
         map(tuple, full.collect()), key=repr)
+
+
+def test_nanosecond_history_reads_as_instants(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    ns = 1_709_514_000_123_456_789
+    table = pa.table({"station_id": ["s"], "name": ["n"], "latitude": [1.0], "longitude": [2.0],
+                      "free_bikes": [1], "empty_slots": [2], "slots": pa.array([None], pa.int64()),
+                      "extra": pa.array([None], pa.string()), "timestamp": ["t"],
+                      "ingestion_timestamp": [ns], "city": ["Berlin"],
+                      "date": [dt.date(2024, 3, 4)]})
+    pq.write_table(table, str(tmp_path / "part.parquet"))
+    row = history.scan_nanosecond_history(spark, str(tmp_path)).first()
+    assert row.ingestion_timestamp == dt.datetime(2024, 3, 4, 1, 0, 0, 123456)
+
+
+def test_union_and_staging_view(spark, base):
+    readings = read_readings(spark, base)
+    both = staging.union_readings(readings, readings)
+    assert both.count() == 2 * readings.count()
+    staging.register_staging_view(staging.stage_readings(readings), "stg_test")
+    assert spark.table("stg_test").count() == readings.count()
