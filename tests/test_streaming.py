@@ -129,3 +129,14 @@ def test_stream_feed_health_equals_summary(spark, base):
     got = spark.read.parquet(f"{root}/report").select(
         "network_id", "documents", "succeeded", "failed", "stations")
     assert _rows(got) == _rows(feed_jobs.feeds.ingest_summary(payloads))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (S.stream_marts, marts.CITY_COMPARISON_SQL),
+    (S.stream_not_null_checks, quality.NOT_NULL_CHECKS_SQL),
+    (S.stream_current_status, ops.CURRENT_STATION_STATUS_SQL),
+    (S.stream_city_hourly_counts, S.CITY_HOURLY_COUNTS_SQL),
+], ids=["marts", "checks", "status", "hourly"])
+def test_stream_jobs_match_sql(spark, base, job, sql):
+    from tests.conftest import assert_matches_sql
+    assert_matches_sql(job(spark, base), sql, base)
