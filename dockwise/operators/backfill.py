@@ -242,9 +242,8 @@ g AS (SELECT unnest(generate_series(lo, hi, INTERVAL 30 MINUTE)) AS slot_start F
 c AS (SELECT DISTINCT city FROM p),
 miss AS (SELECT c.city, g.slot_start FROM c CROSS JOIN g
          WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.city = c.city AND p.slot = g.slot_start)),
-src AS (SELECT m.city, m.slot_start,
-               (SELECT max(p.slot) FROM p WHERE p.city = m.city AND p.slot < m.slot_start) AS source_slot
-        FROM miss m)
+src AS (SELECT m.city, m.slot_start, p.slot AS source_slot
+        FROM miss m ASOF JOIN p ON m.city = p.city AND m.slot_start > p.slot)
 SELECT {shaped_columns_sql("q.slot_start", "r")}
 FROM src q JOIN r ON r.city = q.city AND r.slot = q.source_slot
 """

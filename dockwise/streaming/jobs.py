@@ -9,8 +9,8 @@ their own date and the affected results are recomputed.
 * ingest: stateful de-duplication of landed documents, then the exactly-once
   Parquet file sink into the partitioned history (and a second sink for the
   quarantine).
-* marts: ``foreachBatch`` appends each batch to the history (guarded by a
-  commit marker per batch id) and recomputes only the touched dates.
+* marts: ``foreachBatch`` writes each batch to its own folder of the
+  history (a replay overwrites it) and recomputes only the touched dates.
 * checks and feed health: stateful global or per-network aggregates in
   complete mode, republished after every batch.
 * current status: each batch is upserted into a versioned status table; an
@@ -109,22 +109,6 @@ def stream_ingest(spark: SparkSession, base_dir: str, networks: str = "") -> Dat
     return read_streamed_history(spark, f"{root}/history")
 
 
-class BatchLedger:
-    """Commit markers per micro-batch id, so a replayed batch is not appended
-    twice. Markers live next to the query's checkpoint."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def done(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.root}/batch={batch_id}")
-
-    def mark(self, batch_id: int) -> None:
-        self.spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode(
-            "overwrite").parquet(f"{self.root}/batch={batch_id}")
-
-
 def _batch_dates(batch: DataFrame) -> list[dt.date]:
     return sorted(r["date"] for r in batch.select("date").distinct().collect() if r["date"] is not None)
 
@@ -133,16 +117,19 @@ def start_stream_marts(readings: DataFrame, history_path: str, marts_root: str,
                        checkpoint: str, trigger: str = "30 minutes",
                        wait: bool = False) -> StreamingQuery:
     """Keep the marts and checks equal to a full rebuild as readings arrive:
-    append each batch to the history, recompute the marts for the batch's
-    dates (whole weeks for the weekly mart), then rerun the checks."""
+    store each batch in the history, recompute the marts for the batch's
+    dates (whole weeks for the weekly mart), then rerun the checks.
+
+    Each micro-batch is written to its own ``batch_id=N`` folder of the
+    history (then ``date``, ``city``) with overwrite, so a batch replayed
+    after a restart replaces its own earlier output instead of adding to it;
+    scans read all batch folders and prune on ``date`` as usual."""
     spark = readings.sparkSession
-    ledger = BatchLedger(spark, f"{checkpoint}/_appended")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schemas.READING_COLUMNS)
-        if not ledger.done(batch_id):
-            history.append_history(rows, history_path)
-            ledger.mark(batch_id)
+        (history.cluster_by_partition(rows).write.mode("overwrite")
+         .partitionBy(*history.PARTITION_COLUMNS).parquet(f"{history_path}/batch_id={batch_id}"))
         dates = _batch_dates(rows)
         if dates:
             refresh_jobs.refresh_touched(spark, history_path, marts_root, dates)

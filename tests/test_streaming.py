@@ -140,3 +140,27 @@ def test_stream_feed_health_equals_summary(spark, base):
 def test_stream_jobs_match_sql(spark, base, job, sql):
     from tests.conftest import assert_matches_sql
     assert_matches_sql(job(spark, base), sql, base)
+
+
+def test_stream_marts_replayed_batch_counts_once(spark, base):
+    root = scratch_path(spark, "t-stream-replay")
+    landing = f"{root}/landing"
+    readings, late = _split_readings(spark, base, landing)
+    _land(late, landing, "part3")
+    args = (f"{root}/history", f"{root}/marts", f"{root}/ckpt")
+    stream = S.landed_stream(spark, landing, schemas.READINGS, max_files_per_trigger=1, recursive=True)
+    S.start_stream_marts(stream, *args, trigger="once", wait=True)
+    # Simulate a crash after the last batch ran but before its commit was
+    # recorded: drop the newest commit entry this test's query wrote.
+    commits = f"{root}/ckpt/commits"
+    local = commits.replace("file:", "")
+    last = max((f for f in os.listdir(local) if f.isdigit()), key=int)
+    os.remove(os.path.join(local, last))
+    if os.path.exists(os.path.join(local, f".{last}.crc")):
+        os.remove(os.path.join(local, f".{last}.crc"))
+    stream = S.landed_stream(spark, landing, schemas.READINGS, max_files_per_trigger=1, recursive=True)
+    S.start_stream_marts(stream, *args, trigger="once", wait=True)
+    got = spark.read.parquet(f"{root}/marts/city_comparison").select(
+        *marts.city_comparison(staging.stage_readings(readings)).columns)
+    assert _rows(got) == _rows(marts.city_comparison(staging.stage_readings(readings)))
+    assert S.read_streamed_history(spark, f"{root}/history").count() == readings.count()
