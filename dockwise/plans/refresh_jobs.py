@@ -153,9 +153,9 @@ def run_cycle(spark: SparkSession, payloads: DataFrame, history_path: str, marts
     readings, quarantining rejects), record them in the ledger, rebuild the
     marts and run the checks. When nothing new survives the write is skipped
     but the marts are still refreshed. Returns the check report."""
-    fresh = feeds.distinct_documents(new_documents(payloads, ledger_path))
+    fresh = new_documents(payloads, ledger_path)
     run_ingest(spark, fresh, history_path, quarantine_path, networks)
-    document_keys(fresh).write.mode("append").parquet(ledger_path)
+    document_keys(fresh).distinct().write.mode("append").parquet(ledger_path)
     return refresh_history(spark, history_path, marts_root)
 
 

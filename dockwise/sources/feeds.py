@@ -77,24 +77,91 @@ def extra_checks(extra: Column) -> list[tuple[Column, str]]:
     return checks
 
 
-def station_checks(s: Column) -> list[tuple[Column, str]]:
-    empty = V.member(s, "empty_slots")
+# Station members read once per station, with their variant type, before
+# any rule is checked (lambdas get no common-subexpression elimination, so
+# each member and type is computed a single time this way).
+_STATION_MEMBERS = ["id", "name", "timestamp", "latitude", "longitude", "free_bikes",
+                    "empty_slots", "extra"]
+_EXTRA_MEMBERS = ["uid", *_INT_OR_TEXT_EXTRA, "has_ebikes", "payment-terminal",
+                  "payment_terminal", "payment", "rental_uris"]
+_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+
+
+def _field(k: str) -> str:
+    return k.replace("-", "_dash_")
+
+
+def station_facts(s: Column) -> Column:
+    """Each station member (and each known ``extra`` member) with its type."""
+    cols = []
+    for k in _STATION_MEMBERS:
+        m = V.member(s, k)
+        cols += [m.alias(_field(k)), V.vtype(m).alias(_field(k) + "__t")]
     extra = V.member(s, "extra")
-    extra_ok = V.is_missing(extra) | F.coalesce(
-        V.first_failure(extra_checks(extra)).isNull(), F.lit(False))
+    for k in _EXTRA_MEMBERS:
+        m = V.member(extra, k)
+        cols += [m.alias("x_" + _field(k)), V.vtype(m).alias("x_" + _field(k) + "__t")]
+    return F.struct(*cols)
+
+
+def _t(f: Column, k: str) -> Column:
+    return f[_field(k) + "__t"]
+
+
+def _ok(c: Column) -> Column:
+    return F.coalesce(c, F.lit(False))
+
+
+def _integral(m: Column, t: Column) -> Column:
+    numeric = t.rlike(_NUMBER) & (F.try_variant_get(m, "$", "double")
+                                  == F.try_variant_get(m, "$", "bigint").cast("double"))
+    text = (t == "STRING") & F.try_variant_get(m, "$", "string").rlike(r"^[+-]?[0-9]+$")
+    return _ok(numeric) | _ok(text)
+
+
+def _missing_t(t: Column) -> Column:
+    return t.isNull() | (t == "VOID")
+
+
+def station_checks_from_facts(f: Column) -> list[tuple[Column, str]]:
+    """The station rules of the feed schema over :func:`station_facts`."""
+    def x(k: str) -> tuple[Column, Column]:
+        return f["x_" + _field(k)], f["x_" + _field(k) + "__t"]
+
+    extra_rules = [_t(f, "extra").startswith("OBJECT")]
+    uid_t = x("uid")[1]
+    extra_rules.append(_missing_t(uid_t) | (uid_t == "STRING"))
+    for k in _INT_OR_TEXT_EXTRA:
+        m, t = x(k)
+        extra_rules.append(_missing_t(t) | (t == "STRING") | _integral(m, t))
+    for k in ("has_ebikes", "payment-terminal", "payment_terminal"):
+        t = x(k)[1]
+        extra_rules.append(_missing_t(t) | (t == "BOOLEAN"))
+    pay_m, pay_t = x("payment")
+    extra_rules.append(_missing_t(pay_t) | V.is_text_list(pay_m))
+    uris_t = x("rental_uris")[1]
+    extra_rules.append(_missing_t(uris_t) | uris_t.startswith("OBJECT"))
+    extra_ok = extra_rules[0]
+    for r in extra_rules[1:]:
+        extra_ok = extra_ok & _ok(r)
     return [
-        (V.is_object(s), "station is not an object"),
-        (V.is_text(V.member(s, "id")), "station id is not text"),
-        (V.is_text(V.member(s, "name")), "station name is not text"),
-        (V.is_text(V.member(s, "timestamp")), "station timestamp is not text"),
-        (V.is_number(V.member(s, "latitude")), "station latitude is not a number"),
-        (V.is_number(V.member(s, "longitude")), "station longitude is not a number"),
-        (V.is_integral(V.member(s, "free_bikes")), "station free_bikes is not an integer"),
-        (V.is_missing(empty) | V.is_integral(empty), "station empty_slots is not an integer"),
-        (extra_ok, "station extra is invalid"),
+        (_t(f, "id") == "STRING", "station id is not text"),
+        (_t(f, "name") == "STRING", "station name is not text"),
+        (_t(f, "timestamp") == "STRING", "station timestamp is not text"),
+        (_t(f, "latitude").rlike(_NUMBER), "station latitude is not a number"),
+        (_t(f, "longitude").rlike(_NUMBER), "station longitude is not a number"),
+        (_integral(f["free_bikes"], _t(f, "free_bikes")), "station free_bikes is not an integer"),
+        (_missing_t(_t(f, "empty_slots")) | _integral(f["empty_slots"], _t(f, "empty_slots")),
+         "station empty_slots is not an integer"),
+        (_missing_t(_t(f, "extra")) | _ok(extra_ok), "station extra is invalid"),
     ]
 
 
+def station_checks(s: Column) -> list[tuple[Column, str]]:
+    """Station rules of the feed schema (a non-object station fails the first)."""
+    return station_checks_from_facts(station_facts(s))
+
+
 def vehicle_checks(x: Column) -> list[tuple[Column, str]]:
     return [
         (V.is_object(x), "vehicle is not an object"),
@@ -126,7 +193,9 @@ def document_problem(doc: Column, net: Column) -> Column:
                            + [(stations.isNotNull(), "network.stations is not an array"),
                               (V.is_missing(vehicles_v) | vehicles.isNotNull(),
                                "network.vehicles is not an array")])
-    bad_station = _first_element_problem(stations, station_problem)
+    facts = F.transform(stations, station_facts)
+    bad_station = _first_element_problem(
+        facts, lambda f: V.first_failure(station_checks_from_facts(f)))
     bad_vehicle = _first_element_problem(vehicles, lambda x: V.first_failure(vehicle_checks(x)))
     return F.coalesce(head, bad_station, bad_vehicle)
 
