@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,8 +37,3 @@ def unit_cube_cells(lat: Column, lon: Column, radius_m: float) -> list[Column]:
 def neighbour_offsets() -> list[tuple[int, int, int]]:
     """The 27 cube offsets (including the cube itself)."""
     return [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
-
-
-def degrees_to_m() -> float:
-    """Metres per degree of arc on the reference sphere."""
-    return math.pi * EARTH_RADIUS_M / 180.0

@@ -221,10 +221,5 @@ def station_usage_clusters(readings: DataFrame, k: int = 3, seed: int = 7,
                     _daytime_shift().alias("daytime_shift")))
 
 
-def cluster_centres(model_output: DataFrame) -> DataFrame:
-    """Mean centred profile per cluster, for reporting."""
-    return model_output.groupBy("cluster", "usage_type").agg(F.count(F.lit(1)).alias("stations"))
-
-
 __all__ = ["availability_forecast", "evaluate_forecast", "station_usage_clusters",
            "weekday_rate_profiles"]

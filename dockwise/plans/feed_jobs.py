@@ -59,6 +59,10 @@ def flatten_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.flatten_vehicles(_payloads(spark, base_dir))
 
 
+def feed_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.feed_rejections(_payloads(spark, base_dir))
+
+
 def ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.ingest_summary(_payloads(spark, base_dir))
 

@@ -59,24 +59,6 @@ def network_summary_checks(net: Column) -> list[tuple[Column, str]]:
     ]
 
 
-def extra_checks(extra: Column) -> list[tuple[Column, str]]:
-    """Known keys of a station's ``extra`` object, each checked when not null."""
-    def opt(key: str, ok) -> tuple[Column, str]:
-        m = V.member(extra, key)
-        return V.is_missing(m) | ok(m), f"extra.{key} has the wrong type"
-    checks = [
-        (V.is_object(extra), "extra is not an object"),
-        opt("uid", V.is_text),
-        *[opt(k, lambda m: V.is_integral(m) | V.is_text(m)) for k in _INT_OR_TEXT_EXTRA],
-        opt("has_ebikes", V.is_bool),
-        opt("payment-terminal", V.is_bool),
-        opt("payment_terminal", V.is_bool),
-        opt("payment", V.is_text_list),
-        opt("rental_uris", V.is_object),
-    ]
-    return checks
-
-
 # Station members read once per station, with their variant type, before
 # any rule is checked (lambdas get no common-subexpression elimination, so
 # each member and type is computed a single time this way).
@@ -249,6 +231,17 @@ def rejected_documents(payloads: DataFrame) -> DataFrame:
         "network_id", "fetched_at", "payload", F.col("_reason").alias("reason"))
 
 
+def feed_rejections(payloads: DataFrame) -> DataFrame:
+    """Rejected documents per network, fetch day and reason, with the first
+    and last fetch time affected: where feeds break the schema, and since when."""
+    judged = judged_documents(payloads).where(F.col("_reason").isNotNull())
+    return (judged.groupBy("network_id", F.to_date("fetched_at").alias("date"),
+                           F.col("_reason").alias("reason"))
+            .agg(F.count(F.lit(1)).alias("documents"),
+                 F.min("fetched_at").alias("first_fetched_at"),
+                 F.max("fetched_at").alias("last_fetched_at")))
+
+
 def scan_payloads(payloads: DataFrame) -> DataFrame:
     """Unwrap the network envelope of every landed row (repeats kept)."""
     parsed = parse_documents(spread(payloads))

@@ -198,3 +198,11 @@ def test_load_catalogue_and_changes(spark):
     got_changes = {tuple(r) for r in catalogue.catalogue_changes(snaps).collect()}
     assert got_changes == want
     assert catalogue.catalogue_rejections(snaps).where(F.col("reason").isNull()).count() == 0
+
+
+def test_feed_rejections_count_rejected_documents(payloads):
+    df, rows = payloads
+    got = feeds.feed_rejections(df).collect()
+    rejected = [r for r in set(rows) if not ref.document_ok(r[2])]
+    assert sum(r.documents for r in got) == len(rejected)
+    assert all(r.reason for r in got)
