@@ -4,7 +4,7 @@ A feed document is ``{"network": {...details..., "stations": [...],
 "vehicles"?: [...]}}`` landed as ``(network_id, fetched_at, payload)``. The
 document is parsed once as a ``VARIANT``; the declared feed schema below is
 checked field by field (lax integers, strict text), and one bad station or
-vehicle rejects the whole document, as the ingest contract requires. The
+vehicle rejects the whole document, as the ingest rules require. The
 row-level variant (:func:`judge_stations`) quarantines single stations.
 
 All of this is expression work inside one narrow stage: no UDF, no shuffle

@@ -1,4 +1,4 @@
-"""A plain-Python statement of the feed rules, used as a brute-force reference
+"""A plain-Python statement of the feed rules, used as a brute-force check
 for the Spark feed operators on small inputs."""
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockwise.sources import catalogue, feeds
 from dockwise.sources.tables import read_catalogue_snapshots, read_feed_payloads
-from tests import feed_reference as ref
+from tests import feed_rules as ref
 from tests.conftest import data_root
 
 
