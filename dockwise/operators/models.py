@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from dockwise.functions.clock import slot_start
 from dockwise.functions.measures import is_weekend
+from dockwise.session import checkpoint_root
 
 DEFAULT_HORIZONS = (1, 2, 3, 6)
 _HOUR_US = 3_600_000_000
@@ -82,6 +83,7 @@ def all_pairs(slots: DataFrame, profiles: DataFrame, horizons: Sequence[int]) ->
 def forecast_features(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Slot values and station profiles, checkpointed once (reliable
     checkpoint) because fitting, scoring and evaluation all reuse them."""
+    checkpoint_root(readings.sparkSession)
     slots = station_slots(readings).checkpoint(eager=True)
     profiles = station_profiles(slots).checkpoint(eager=True)
     return slots, profiles

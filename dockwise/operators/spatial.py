@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.functions.geo import great_circle_m, neighbour_offsets, unit_cube_cells
+from dockwise.session import checkpoint_root
 
 _LONG_MAX = 9223372036854775807
 
@@ -72,6 +73,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint_every
     reliable checkpoint folder, which keeps the plan small and lets a lost
     executor recompute only the last round.
     """
+    checkpoint_root(vertices.sparkSession)
     labels = vertices.select("city", "station_id", F.col("station_id").alias("label"))
     both = edges.select("city", F.col("station_id_a").alias("src"), F.col("station_id_b").alias("dst")) \
         .unionByName(edges.select("city", F.col("station_id_b").alias("src"),
