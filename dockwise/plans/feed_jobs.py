@@ -98,6 +98,7 @@ class IngestResult:
     wrote: bool
     quarantine_path: str
     summary: DataFrame
+    dates: list
 
 
 def run_ingest(spark: SparkSession, payloads: DataFrame, history_path: str, quarantine_path: str,
@@ -116,9 +117,11 @@ def run_ingest(spark: SparkSession, payloads: DataFrame, history_path: str, quar
         ).write.mode("append").parquet(quarantine_path)
         readings = feeds.normalize_stations(judged.where(F.col("_reason").isNull()))
         wrote = history.append_history(readings, history_path)
+        dates = ([r["date"] for r in readings.select("date").distinct().collect()]
+                 if wrote else [])
     finally:
         judged.unpersist()
-    return IngestResult(wrote, quarantine_path, feeds.ingest_summary(kept))
+    return IngestResult(wrote, quarantine_path, feeds.ingest_summary(kept), sorted(dates))
 
 
 def ingest_feeds(spark: SparkSession, base_dir: str, networks: str = "") -> DataFrame:

@@ -18,7 +18,7 @@ from dockwise import schemas
 from dockwise.operators import marts, quality, staging
 from dockwise.plans.feed_jobs import run_ingest
 from dockwise.plans.history_jobs import MERGE_READING_BATCHES_SQL, store_history, winning_batches
-from dockwise.session import scratch_path, use_utc
+from dockwise.session import path_exists, scratch_path, use_utc
 from dockwise.sources import history
 from dockwise.sources.tables import read_feed_payloads, read_reading_batches, read_readings
 
@@ -147,14 +147,24 @@ def new_documents(payloads: DataFrame, ledger_path: str) -> DataFrame:
 
 
 def run_cycle(spark: SparkSession, payloads: DataFrame, history_path: str, marts_root: str,
-              ledger_path: str, quarantine_path: str, networks: str | None = None) -> DataFrame:
+              ledger_path: str, quarantine_path: str, networks: str | None = None,
+              incremental: bool = False) -> DataFrame:
     """One scheduled cycle: ingest documents not seen before (appending their
-    readings, quarantining rejects), record them in the ledger, rebuild the
+    readings, quarantining rejects), record them in the ledger, refresh the
     marts and run the checks. When nothing new survives the write is skipped
-    but the marts are still refreshed. Returns the check report."""
+    but the marts are still refreshed. Returns the check report.
+
+    By default the marts are rebuilt in full. With ``incremental`` (and marts
+    already built) only the dates that received readings are recomputed,
+    whole weeks for the weekly mart: the same marts, without rescanning a
+    long history every cycle."""
     fresh = new_documents(payloads, ledger_path)
-    run_ingest(spark, fresh, history_path, quarantine_path, networks)
+    result = run_ingest(spark, fresh, history_path, quarantine_path, networks)
     document_keys(fresh).distinct().write.mode("append").parquet(ledger_path)
+    if incremental and path_exists(spark, f"{marts_root}/city_comparison"):
+        refresh_touched(spark, history_path, marts_root, result.dates)
+        return run_checks(staging.stage_readings(history.scan_history(spark, history_path)),
+                          f"{marts_root}/_checks")
     return refresh_history(spark, history_path, marts_root)
 
 

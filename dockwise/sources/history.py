@@ -150,16 +150,21 @@ def create_history_table(spark: SparkSession, table: str, path: str) -> DataFram
         F.count(F.lit(1)).alias("readings_count"))
 
 
-def compact_partitions(spark: SparkSession, table: str, root: str) -> str:
-    """Rewrite every partition of a registered history table into few files.
-
-    The compacted copy is written to a new folder; each partition of the
-    table is then pointed at its new folder with one catalog update, so a
-    reader sees either the old or the new files of a partition. Old files are
-    left in place for a later clean-up. Returns the new folder.
+def compact_partitions(spark: SparkSession, table: str, root: str,
+                       dates: list | None = None) -> str:
+    """Rewrite the partitions of a registered history table into few files.
+
+    ``dates`` limits the work to those days (a daily job compacts yesterday);
+    by default every partition is rewritten. The compacted copy is written to
+    a new folder; each partition of the table is then pointed at its new
+    folder with one catalog update, so a reader sees either the old or the
+    new files of a partition. Old files are left in place for a later
+    clean-up. Returns the new folder.
     """
     target = f"{root}/compacted-{uuid.uuid4().hex[:12]}"
     rows = spark.table(table).select(*schemas.READING_COLUMNS)
+    if dates is not None:
+        rows = rows.where(F.col("date").isin(list(dates)))
     cluster_by_partition(rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
     new_parts = spark.read.schema(schemas.READINGS).parquet(target).select(
         "date", "city", F.input_file_name().alias("_f")).distinct()

@@ -169,3 +169,27 @@ def test_union_and_staging_view(spark, base):
     assert both.count() == 2 * readings.count()
     staging.register_staging_view(staging.stage_readings(readings), "stg_test")
     assert spark.table("stg_test").count() == readings.count()
+
+
+def test_incremental_cycle_equals_full_rebuild(spark, base):
+    root = scratch_path(spark, "cycle-incr")
+    readings = read_readings(spark, base)
+    path = history_jobs.store_history(spark, readings, "cycle-incr")
+    refresh_jobs.refresh_history(spark, path, f"{root}/marts")
+    payloads = spark.read.schema(schemas.FEED_PAYLOADS).parquet(f"{base}/feed_payloads.parquet")
+    refresh_jobs.run_cycle(spark, payloads, path, f"{root}/marts", f"{root}/ledger",
+                           f"{root}/quarantine", incremental=True)
+    staged = staging.stage_readings(history.scan_history(spark, path))
+    for name, (build, _) in refresh_jobs.MARTS.items():
+        want = build(staged)
+        got = spark.read.parquet(f"{root}/marts/{name}").select(*want.columns)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), name
+
+
+def test_compaction_of_selected_dates(spark, base):
+    readings = read_readings(spark, base)
+    path = history_jobs.store_history(spark, readings, "compact-dates")
+    table = "compact_dates_test"
+    history.create_history_table(spark, table, path)
+    history.compact_partitions(spark, table, scratch_path(spark, "compacted"), [dt.date(2024, 3, 10)])
+    assert _bag(spark.table(table)) == _bag(readings)
