@@ -206,3 +206,33 @@ def test_feed_rejections_count_rejected_documents(payloads):
     rejected = [r for r in set(rows) if not ref.document_ok(r[2])]
     assert sum(r.documents for r in got) == len(rejected)
     assert all(r.reason for r in got)
+
+
+def test_three_networks_one_failing(spark):
+    """Invented networks: two stations, a failing document, one station."""
+    def net(nid, stations):
+        return json.dumps({"network": {
+            "id": nid, "name": nid, "href": f"/{nid}", "company": ["A", "B"],
+            "location": {"city": nid.title(), "country": "DE", "latitude": 1.0, "longitude": 2.0},
+            "stations": stations}})
+
+    def st(sid, free=3, ts="2024-01-01T12:00:00Z"):
+        return {"id": sid, "name": sid, "latitude": 1.0, "longitude": 2.0, "timestamp": ts,
+                "free_bikes": free, "empty_slots": 1}
+    t = dt.datetime(2024, 1, 1, 12)
+    df = spark.createDataFrame(
+        [("a", t, net("a", [st("1"), st("2", ts="2024-01-01T11:59:00-05:00Z")])),
+         ("b", t, net("b", [st("1", free=None)])),
+         ("c", t, net("c", [st("9", ts="2024-01-01T11:58:00+00:00Z")]))],
+        "network_id string, fetched_at timestamp, payload string")
+    rows = feeds.normalize_readings(df).collect()
+    assert sorted((r.city, r.station_id) for r in rows) == [("A", "1"), ("A", "2"), ("C", "9")]
+    clocks = {r.station_id: r.timestamp for r in rows}
+    assert clocks["2"] == "2024-01-01T11:59:00-05:00Z"
+    assert clocks["9"] == "2024-01-01T11:58:00+00:00"
+    total = [r for r in feeds.ingest_summary(df).collect() if r.network_id is None][0]
+    assert (total.documents, total.succeeded, total.failed, total.stations) == (3, 2, 1, 3)
+    from dockwise.operators.staging import stage_readings
+    staged = {r.station_id: r.station_timestamp for r in stage_readings(feeds.normalize_readings(df)).collect()}
+    assert staged["2"] is None
+    assert staged["9"] == dt.datetime(2024, 1, 1, 11, 58)
