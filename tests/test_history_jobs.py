@@ -193,3 +193,14 @@ def test_compaction_of_selected_dates(spark, base):
     history.create_history_table(spark, table, path)
     history.compact_partitions(spark, table, scratch_path(spark, "compacted"), [dt.date(2024, 3, 10)])
     assert _bag(spark.table(table)) == _bag(readings)
+
+
+def test_scheduled_cycle_equals_batch_result(spark, base):
+    from dockwise.sources import feeds
+    got = refresh_jobs.scheduled_cycle(spark, base)
+    payloads = spark.read.schema(schemas.FEED_PAYLOADS).parquet(f"{base}/feed_payloads.parquet")
+    combined = read_readings(spark, base).unionByName(feeds.normalize_readings(payloads))
+    want = marts.city_comparison(staging.stage_readings(combined))
+    cols = refresh_jobs.CITY_COMPARISON_COLUMNS
+    assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, want.select(*cols).collect()), key=repr)
