@@ -67,7 +67,7 @@ def refresh_history(spark: SparkSession, history_path: str, marts_root: str) ->
     """Rebuild every mart from the stored history, then run the checks."""
     staged = staging.stage_readings(history.scan_history(spark, history_path))
     write_marts(staged, marts_root)
-    return run_checks(staged, f"{marts_root}/_checks")
+    return run_checks(staged, f"{marts_root}/not_null_checks")
 
 
 def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "marts")
     staged = staging.stage_readings(read_readings(spark, base_dir))
     write_marts(staged, root)
-    return run_checks(staged, f"{root}/_checks")
+    return run_checks(staged, f"{root}/not_null_checks")
 
 
 def touched_dates(new_rows: DataFrame) -> list[dt.date]:
@@ -126,7 +126,7 @@ def incremental_mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     dates = touched_dates(winners)
     history.replace_polls_in_place(spark, path, winners, scratch_path(spark, "merge-staging"))
     refresh_touched(spark, path, root, dates)
-    run_checks(staging.stage_readings(history.scan_history(spark, path)), f"{root}/_checks")
+    run_checks(staging.stage_readings(history.scan_history(spark, path)), f"{root}/not_null_checks")
     return read_mart(spark, root, "city_comparison", CITY_COMPARISON_COLUMNS)
 
 
@@ -164,7 +164,7 @@ def run_cycle(spark: SparkSession, payloads: DataFrame, history_path: str, marts
     if incremental and path_exists(spark, f"{marts_root}/city_comparison"):
         refresh_touched(spark, history_path, marts_root, result.dates)
         return run_checks(staging.stage_readings(history.scan_history(spark, history_path)),
-                          f"{marts_root}/_checks")
+                          f"{marts_root}/not_null_checks")
     return refresh_history(spark, history_path, marts_root)
 
 

@@ -135,7 +135,7 @@ def start_stream_marts(readings: DataFrame, history_path: str, marts_root: str,
             refresh_jobs.refresh_touched(spark, history_path, marts_root, dates)
         if path_exists(spark, history_path):
             refresh_jobs.run_checks(staging.stage_readings(history.scan_history(spark, history_path)),
-                                    f"{marts_root}/_checks")
+                                    f"{marts_root}/not_null_checks")
 
     q = _trigger(readings.writeStream.foreachBatch(per_batch)
                  .option("checkpointLocation", checkpoint), trigger).start()

@@ -204,3 +204,23 @@ def test_scheduled_cycle_equals_batch_result(spark, base):
     cols = refresh_jobs.CITY_COMPARISON_COLUMNS
     assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
         map(tuple, want.select(*cols).collect()), key=repr)
+
+
+def test_empty_history_registers_without_rows(spark):
+    empty = spark.createDataFrame([], schemas.READINGS)
+    path = history_jobs.store_history(spark, empty, "empty-register")
+    assert history.create_history_table(spark, "empty_history_test", path).count() == 0
+    assert spark.table("empty_history_test").count() == 0
+
+
+def test_failed_append_raises_and_keeps_rows(spark, base):
+    readings = read_readings(spark, base)
+    path = history_jobs.store_history(spark, readings, "failed-append")
+    before = _bag(history.scan_history(spark, path))
+    # A batch whose evaluation fails part-way through the write.
+    broken = readings.withColumn(
+        "free_bikes", F.when(F.col("station_id").isNotNull(),
+                             F.raise_error(F.lit("made-up failure for the test"))).cast("long"))
+    with pytest.raises(Exception):
+        history.append_history(broken, path)
+    assert _bag(history.scan_history(spark, path)) == before

@@ -58,7 +58,7 @@ def test_stream_marts_restart_equals_rebuild(spark, base):
         want = build(staged)
         got = spark.read.parquet(f"{root}/marts/{name}").select(*want.columns)
         assert _rows(got) == _rows(want), name
-    checks = spark.read.parquet(f"{root}/marts/_checks")
+    checks = spark.read.parquet(f"{root}/marts/not_null_checks")
     assert _rows(checks) == _rows(quality.not_null_checks(staged))
 
 
