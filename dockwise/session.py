@@ -42,9 +42,10 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only
-    when it is unset (a local session, a test) is a private folder created
-    and registered as the checkpoint directory.
+    On a cluster this setting must name storage every executor can reach; a
+    cluster session without it is an error. Only a local session (one
+    machine, e.g. tests) with the setting unset gets a private folder, which
+    is then registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage: jobs keep their "
+                               "checkpoints and intermediate tables there")
         configured = tempfile.mkdtemp(prefix="dockwise-ckpt-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
