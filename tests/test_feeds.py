@@ -159,8 +159,13 @@ def test_payload_cases(spark):
 _DROP = object()
 
 
-def test_load_catalogue_and_changes(spark):
-    d = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_load_catalogue_and_changes(spark, folder):
+    d = os.path.join(data_root(), folder)
+    if not os.path.isdir(d):
+        d = os.path.join(os.path.dirname(data_root().rstrip("/")), folder)
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} folder")
     snaps = read_catalogue_snapshots(spark, d)
     rows = set(tuple(r) for r in snaps.collect())
     accepted = {}
