@@ -47,7 +47,9 @@ def is_number(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return _true(vtype(v).startswith("OBJECT"))
+    """A JSON object. Tested by a cast to an empty struct, which looks at the
+    value's type only (no schema of a large document is built)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def as_array(v: Column) -> Column:

@@ -7,8 +7,9 @@ checked field by field (lax integers, strict text), and one bad station or
 vehicle rejects the whole document, as the ingest rules require. The
 row-level variant (:func:`judge_stations`) quarantines single stations.
 
-All of this is expression work inside one narrow stage: no UDF, no shuffle
-except the exact de-duplication of landed rows.
+All of this is expression work inside one narrow stage: no UDF, and no
+shuffle besides the exact de-duplication of landed rows and a round-robin
+spread of documents over the cores before parsing.
 """
 
 from __future__ import annotations
