@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.llm import quality_rules
+from dockwise.llm import bpe, license_scan, quality_rules, secret_scan
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -15,3 +15,18 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_rules_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measurements, failure bits and verdicts of every document."""
     return quality_rules.quality_report(read_documents(spark, sf_dir))
+
+
+def secret_scan_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document, by kind and position."""
+    return secret_scan.secret_report(read_documents(spark, sf_dir))
+
+
+def license_scan_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that every document carries or consists of."""
+    return license_scan.license_report(read_documents(spark, sf_dir))
+
+
+def encoding_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as digests."""
+    return bpe.encoding_report(read_documents(spark, sf_dir))
