@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.llm import bpe, license_scan, quality_rules, secret_scan
+from dockwise.llm import (bpe, decontamination, license_scan, long_matches, personal_data, quality_rules,
+                          secret_scan, substring_dedup)
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,3 +31,24 @@ def license_scan_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoding_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
     return bpe.encoding_report(read_documents(spark, sf_dir))
+
+
+def substring_dedup_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document without passages that earlier ones have."""
+    return substring_dedup.repeats_report(read_documents(spark, sf_dir))
+
+
+def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark passages in every document, and which are contaminated."""
+    return decontamination.contamination_report(
+        read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def long_matches_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes of every document without long strings that occur again."""
+    return long_matches.matches_report(read_documents(spark, sf_dir))
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal identifiers and telling terms in every document."""
+    return personal_data.personal_data_report(read_documents(spark, sf_dir))
