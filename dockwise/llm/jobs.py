@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.llm import (bpe, decontamination, license_scan, long_matches, personal_data, quality_rules,
-                          secret_scan, substring_dedup)
+from dockwise.llm import (bpe, decontamination, license_scan, long_matches, near_duplicates, personal_data,
+                          quality_rules, secret_scan, substring_dedup)
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,3 +52,8 @@ def long_matches_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal identifiers and telling terms in every document."""
     return personal_data.personal_data_report(read_documents(spark, sf_dir))
+
+
+def near_duplicates_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicates_report(read_documents(spark, sf_dir))

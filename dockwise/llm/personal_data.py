@@ -78,8 +78,8 @@ def _nearby_terms(located: DataFrame) -> DataFrame:
     """(doc_id, digest, entity, context, term, start, end): the terms around
     each identifier that are no part of an identifier themselves."""
     text = F.col("row.text")
-    one = (located.filter(F.size("spans") > 0)
-           .withColumn("s", F.explode("spans"))
+    one = (located.withColumn("s", F.explode(F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end")))))
            .withColumn("from", F.greatest(F.col("s.start") - REACH, F.lit(0)))
            .withColumn("around", F.substring(text, F.col("from") + 1,
                                              F.col("s.end") + REACH - F.col("from"))))

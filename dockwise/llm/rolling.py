@@ -55,9 +55,9 @@ def stretch_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def slices(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(text: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, row offsets into them) of slices of a text
-    column that hold about ``SLICE_BYTES`` each; null texts are empty."""
+    column that hold about ``most`` bytes each; null texts are empty."""
     if isinstance(text, pa.ChunkedArray):
         text = text.combine_chunks()
     if text.null_count:
@@ -70,7 +70,7 @@ def slices(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(text):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 

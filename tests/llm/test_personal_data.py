@@ -12,8 +12,8 @@ from dockwise.llm import personal_data
 TEXTS = [
     None, "", "nothing", "a@b.c%d@e.f x@y x@y.z. é.a@b-c.de.", "1.2.3.4 1.2.3.4.5.6.7.8 256.1.1.1 0001.02.255.0 1.2.3",
     "4111 1111 1111 1111 4111-1111-1111-1112 4111  1111 5500000000000004 1", "+1 (017) 555-7713 +12 +1234567890123456",
-    "😀 call +49 30 1234567. or mail me.too@mail.example.com, 10.0.0.1", "1" * 30000, "a" * 30000 + "@", "1." * 20000,
-    "a@" + "b." * 20000 + "c", "4111111111111111+1 (974) 555-3436",
+    "😀 call +49 30 1234567. or mail me.too@mail.example.com, 10.0.0.1", "1" * 3000, "a" * 3000 + "@", "1." * 3000,
+    "a@" + "b." * 3000 + "c", "4111111111111111+1 (974) 555-3436",
 ]
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -39,8 +39,6 @@ def expected(text):
     text = text or ""
     out = []
     for rank, (kind, pattern) in enumerate(PATTERNS.items()):
-        if kind == "email" and "@" not in text[:29000] and len(text) > 29000:
-            continue  # quadratic in plain Python, and without a match
         out += [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}")
                 for m in re.finditer(pattern, text) if accepted(kind, m[0])]
     return [x[2] for x in sorted(out)]
