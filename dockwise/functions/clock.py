@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # An ISO-8601 date-time: date, 'T' or a space, time with an optional fraction
 # of up to six digits, then an optional single zone ('Z' or +HH:MM / -HH:MM).
-ISO_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 SLOT_MINUTES = 30
 _MICROS_PER_MINUTE = 60_000_000

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def member(v: Column, key: str) -> Column:
@@ -73,11 +73,16 @@ def boolean(v: Column) -> Column:
     return F.when(is_bool(v), F.try_variant_get(v, "$", "boolean"))
 
 
+def is_integer_text(t: Column) -> Column:
+    """Digits with an optional sign that fit a 64-bit integer."""
+    return _true(t.rlike(_INTEGER_TEXT)) & t.try_cast("bigint").isNotNull()
+
+
 def is_integral(v: Column) -> Column:
     """An integral number (``7`` or ``7.0``) or integer text (``"7"``)."""
     as_long = F.try_variant_get(v, "$", "bigint")
     numeric_ok = is_number(v) & _true(F.try_variant_get(v, "$", "double") == as_long.cast("double"))
-    text_ok = is_text(v) & _true(F.try_variant_get(v, "$", "string").rlike(_INTEGER_TEXT))
+    text_ok = is_text(v) & is_integer_text(F.try_variant_get(v, "$", "string"))
     return numeric_ok | text_ok
 
 

@@ -3,6 +3,7 @@ ingest job that appends readings to the partitioned history."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,21 +31,24 @@ def select_networks(spark: SparkSession, base_dir: str, networks: str = DEFAULT_
     return feeds.select_networks(_payloads(spark, base_dir), networks)
 
 
-def validate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feeds.validate_payloads(_payloads(spark, base_dir))
+def validate_payloads(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Verdicts on all landed documents; the rejected ones are kept whole with
+    their reason in the quarantine folder."""
+    payloads = _payloads(spark, base_dir)
+    feeds.rejected_documents(payloads).write.parquet(quarantine or scratch_path(spark, "document-quarantine"))
+    return feeds.validate_payloads(payloads)
 
 
 def flatten_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.flatten_stations(_payloads(spark, base_dir))
 
 
-def isolate_bad_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Judge every station on its own; rejected stations are written to a
-    quarantine folder with their reason, and all verdicts are returned."""
+def isolate_bad_rows(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Judge every station on its own; rejected stations are kept with their
+    JSON and reason in the quarantine folder, and all verdicts are returned."""
     verdicts = feeds.judge_stations(_payloads(spark, base_dir))
-    quarantine = scratch_path(spark, "station-quarantine")
-    verdicts.where(~F.col("valid")).write.mode("overwrite").parquet(quarantine)
-    return verdicts
+    verdicts.where(~F.col("valid")).write.parquet(quarantine or scratch_path(spark, "station-quarantine"))
+    return verdicts.drop("station")
 
 
 def project_extra(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,9 +79,13 @@ def station_network_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.station_network_map(read_readings(spark, base_dir), _payloads(spark, base_dir))
 
 
-def load_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_catalogue(spark: SparkSession, base_dir: str, report: str | None = None) -> DataFrame:
+    """The networks of all accepted catalogue documents; the rejected documents
+    are reported with their reason in the report folder."""
     use_utc(spark)
-    return catalogue.load_catalogue(read_catalogue_snapshots(spark, base_dir))
+    snapshots = read_catalogue_snapshots(spark, base_dir)
+    catalogue.catalogue_rejections(snapshots).write.parquet(report or scratch_path(spark, "catalogue-report"))
+    return catalogue.load_catalogue(snapshots)
 
 
 def catalogue_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,35 +101,38 @@ def stations_outside_city(spark: SparkSession, base_dir: str, limit_km: float =
 
 @dataclass
 class IngestResult:
-    """What one ingest run did: whether readings were written, where rejected
-    documents went, and the per-network report."""
+    """What one ingest run did: whether readings were written, their dates, and
+    the stored report of documents and stations per network."""
     wrote: bool
-    quarantine_path: str
-    summary: DataFrame
     dates: list
+    summary: DataFrame
 
 
 def run_ingest(spark: SparkSession, payloads: DataFrame, history_path: str, quarantine_path: str,
-               networks: str | None = None) -> IngestResult:
+               networks: str | None = None, batch_id: str | None = None) -> IngestResult:
     """Ingest landed documents: keep allow-listed networks, reject invalid
     documents whole (quarantined with a reason), normalise the stations of the
-    rest and append them to the date- and city-partitioned history. Nothing
-    is written when no reading survives."""
+    rest and append them to the date- and city-partitioned history.
+
+    Quarantine and report (``_reports`` beside it) get one folder per batch. A
+    repeat with the same ``batch_id`` after a stop replaces these and adds to
+    the history only what is missing.
+    """
+    batch_id = batch_id or uuid.uuid4().hex
     kept = feeds.select_networks(payloads, networks)
-    # Parsed and judged once, kept for the three uses below (quarantine,
-    # readings, emptiness check); recomputed from lineage if an executor is lost.
+    # Parsed and judged once, kept for the uses below; recomputed from lineage
+    # if an executor is lost.
     judged = feeds.judged_documents(kept).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        judged.where(F.col("_reason").isNotNull()).select(
-            "network_id", "fetched_at", "payload", F.col("_reason").alias("reason")
-        ).write.mode("append").parquet(quarantine_path)
-        readings = feeds.normalize_stations(judged.where(F.col("_reason").isNull()))
-        wrote = history.append_history(readings, history_path)
-        dates = ([r["date"] for r in readings.select("date").distinct().collect()]
-                 if wrote else [])
+        report = f"{quarantine_path}/_reports/batch={batch_id}"
+        feeds.rejected(judged).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        feeds.summarise(judged).write.mode("overwrite").parquet(report)
+        valid = judged.where(F.col("_reason").isNull())
+        wrote = history.append_history(feeds.normalize_stations(valid), history_path, batch_id)
+        dates = [r["date"] for r in valid.select(F.to_date("fetched_at").alias("date")).distinct().collect()]
     finally:
         judged.unpersist()
-    return IngestResult(wrote, quarantine_path, feeds.ingest_summary(kept), sorted(dates))
+    return IngestResult(wrote, sorted(d for d in dates if d is not None) if wrote else [], spark.read.parquet(report))
 
 
 def ingest_feeds(spark: SparkSession, base_dir: str, networks: str = "") -> DataFrame:

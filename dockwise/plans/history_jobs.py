@@ -77,7 +77,7 @@ def merge_reading_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     touched date and city partitions, and read the history back."""
     path = store_history(spark, _readings(spark, base_dir), "merge")
     winners = winning_batches(read_reading_batches(spark, base_dir))
-    history.replace_polls_in_place(spark, path, winners, scratch_path(spark, "merge-staging"))
+    history.replace_polls_in_place(spark, path, winners)
     return history.scan_history(spark, path)
 
 
@@ -137,15 +137,16 @@ def run_backfill(spark: SparkSession, history_path: str, start, end, step_minute
                  ) -> DataFrame:
     """Expand the latest snapshot of a stored history over a grid and merge
     the rows into it, replacing polls of the same city and second. Returns
-    the one-row report (records, time points, cities)."""
+    the stored one-row report (records, time points, cities)."""
     stored = history.scan_history(spark, history_path)
     generated = backfill.expand_snapshot(stored, start, end, step_minutes)
     staged_rows = f"{scratch_path(spark, 'backfill-rows')}"
     generated.write.mode("overwrite").parquet(staged_rows)
     generated = spark.read.schema(schemas.READINGS).parquet(staged_rows)
-    history.replace_polls_in_place(spark, history_path, generated,
-                                   scratch_path(spark, "backfill-staging"))
-    return backfill.backfill_summary(generated)
+    history.replace_polls_in_place(spark, history_path, generated)
+    report = f"{staged_rows}-report"
+    backfill.backfill_summary(generated).write.parquet(report)
+    return spark.read.parquet(report)
 
 
 def backfill_history(spark: SparkSession, base_dir: str, start="2024-03-25T00:00:00",
@@ -164,7 +165,8 @@ def fill_missing_polls(spark: SparkSession, base_dir: str) -> DataFrame:
     rows_path = scratch_path(spark, "filled-rows")
     backfill.fill_missing_polls(history.scan_history(spark, path)).write.mode("overwrite").parquet(rows_path)
     generated = spark.read.schema(schemas.READINGS).parquet(rows_path)
-    history.replace_polls_in_place(spark, path, generated, scratch_path(spark, "fill-staging"))
+    # The slots are empty by definition, so the rows are new and only appended.
+    history.append_history(generated, path)
     return generated
 
 

@@ -10,6 +10,7 @@ them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from dockwise import schemas
 from dockwise.operators import marts, quality, staging
 from dockwise.plans.feed_jobs import run_ingest
 from dockwise.plans.history_jobs import MERGE_READING_BATCHES_SQL, store_history, winning_batches
-from dockwise.session import path_exists, scratch_path, use_utc
-from dockwise.sources import history
+from dockwise.session import list_folders, mark, path_exists, scratch_path, use_utc
+from dockwise.sources import feeds, history
 from dockwise.sources.tables import read_feed_payloads, read_reading_batches, read_readings
 
 # Mart name -> (builder over staged readings, partition column).
@@ -32,21 +33,24 @@ MARTS = {
 }
 
 
-def write_marts(staged: DataFrame, marts_root: str, only_touched: bool = False) -> None:
-    """Write the five marts. A full rebuild replaces each mart; with
-    ``only_touched`` only the partitions present in ``staged`` are replaced."""
-    spark = staged.sparkSession
+def _write_partitions(df: DataFrame, column: str, path: str, only_touched: bool) -> None:
+    """Write a table partitioned by one column, replacing it or, with
+    ``only_touched``, just the partitions present in ``df``."""
+    spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode",
-                   "dynamic" if only_touched else "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if only_touched else "static")
     try:
-        for name, (build, part) in MARTS.items():
-            (history.cluster_for_write(build(staged), [part]).write.mode("overwrite")
-             .partitionBy(part).parquet(f"{marts_root}/{name}"))
+        history.cluster_for_write(df, [column]).write.mode("overwrite").partitionBy(column).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def write_marts(staged: DataFrame, marts_root: str) -> None:
+    """Write the five marts in full."""
+    for name, (build, part) in MARTS.items():
+        _write_partitions(build(staged), part, f"{marts_root}/{name}", only_touched=False)
+
+
 def read_mart(spark: SparkSession, marts_root: str, name: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(f"{marts_root}/{name}").select(*columns)
 
@@ -55,19 +59,35 @@ CITY_COMPARISON_COLUMNS = ["city", "date", "total_stations", "avg_free_bikes", "
                            "avg_availability_rate", "pct_empty_readings", "pct_full_readings"]
 
 
-def run_checks(staged: DataFrame, report_path: str) -> DataFrame:
+def run_checks(staged: DataFrame, marts_root: str, dates: list[dt.date] | None = None) -> DataFrame:
     """Run the not-null checks and store the report; failures are reported,
-    not raised."""
-    report = quality.not_null_checks(staged)
-    report.write.mode("overwrite").parquet(report_path)
-    return staged.sparkSession.read.parquet(report_path)
+    not raised. Null counts are kept per day: with ``dates``, only those days
+    of the history are read and the rest comes from the kept counts."""
+    spark = staged.sparkSession
+    days, report = f"{marts_root}/null_counts", f"{marts_root}/not_null_checks"
+    if dates is not None and path_exists(spark, days):
+        if dates:
+            _write_partitions(quality.daily_null_counts(staged.where(F.col("date").isin(dates))), "day", days, True)
+    else:
+        _write_partitions(quality.daily_null_counts(staged), "day", days, False)
+    schema = ", ".join(f"{c} long" for c in quality.NOT_NULL_COLUMNS) + ", day string"
+    counts = quality.total_null_counts(spark.read.schema(schema).parquet(days))
+    quality.not_null_report(counts).write.mode("overwrite").parquet(report)
+    return spark.read.parquet(report)
+
+
+def stored_readings(spark: SparkSession, history_path: str) -> DataFrame:
+    """Staged readings of a history; one that does not exist yet is empty."""
+    if not path_exists(spark, history_path):
+        return staging.stage_readings(spark.createDataFrame([], schemas.READINGS))
+    return staging.stage_readings(history.scan_history(spark, history_path))
 
 
 def refresh_history(spark: SparkSession, history_path: str, marts_root: str) -> DataFrame:
     """Rebuild every mart from the stored history, then run the checks."""
-    staged = staging.stage_readings(history.scan_history(spark, history_path))
+    staged = stored_readings(spark, history_path)
     write_marts(staged, marts_root)
-    return run_checks(staged, f"{marts_root}/not_null_checks")
+    return run_checks(staged, marts_root)
 
 
 def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,7 +96,7 @@ def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "marts")
     staged = staging.stage_readings(read_readings(spark, base_dir))
     write_marts(staged, root)
-    return run_checks(staged, f"{root}/not_null_checks")
+    return run_checks(staged, root)
 
 
 def touched_dates(new_rows: DataFrame) -> list[dt.date]:
@@ -87,29 +107,20 @@ def touched_dates(new_rows: DataFrame) -> list[dt.date]:
 
 
 def refresh_touched(spark: SparkSession, history_path: str, marts_root: str,
-                    dates: list[dt.date]) -> None:
-    """Recompute the marts only for the touched dates (whole weeks for the
-    weekly mart) and overwrite just those partitions. The date list becomes a
-    partition filter, so only touched history partitions are scanned."""
-    if not dates:
-        return
-    weeks = {d - dt.timedelta(days=d.weekday()) for d in dates}
-    week_days = sorted({w + dt.timedelta(days=i) for w in weeks for i in range(7)})
-    staged = staging.stage_readings(history.scan_history(spark, history_path))
-    daily = staged.where(F.col("date").isin(dates))
-    weekly = staged.where(F.col("date").isin(week_days))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+                    dates: list[dt.date]) -> DataFrame:
+    """Recompute the marts and checks only for the touched dates (whole weeks
+    for the weekly mart) and overwrite just those partitions. The date list
+    becomes a partition filter, so only touched history partitions are scanned.
+    Returns the check report."""
+    staged = stored_readings(spark, history_path)
+    if dates:
+        weeks = {d - dt.timedelta(days=d.weekday()) for d in dates}
+        week_days = sorted({w + dt.timedelta(days=i) for w in weeks for i in range(7)})
+        daily, weekly = (staged.where(F.col("date").isin(d)) for d in (dates, week_days))
         for name, (build, part) in MARTS.items():
-            src = weekly if part == "week_start" else daily
-            out = build(src)
-            if part == "week_start":
-                out = out.where(F.col("week_start").isin(sorted(weeks)))
-            (history.cluster_for_write(out, [part]).write.mode("overwrite")
-             .partitionBy(part).parquet(f"{marts_root}/{name}"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            out = build(daily if part == "date" else weekly)
+            _write_partitions(out, part, f"{marts_root}/{name}", only_touched=True)
+    return run_checks(staged, marts_root, dates)
 
 
 def incremental_mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,48 +135,74 @@ def incremental_mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     winners.write.mode("overwrite").parquet(rows_path)
     winners = spark.read.schema(schemas.READINGS).parquet(rows_path)
     dates = touched_dates(winners)
-    history.replace_polls_in_place(spark, path, winners, scratch_path(spark, "merge-staging"))
+    history.replace_polls_in_place(spark, path, winners)
     refresh_touched(spark, path, root, dates)
-    run_checks(staging.stage_readings(history.scan_history(spark, path)), f"{root}/not_null_checks")
     return read_mart(spark, root, "city_comparison", CITY_COMPARISON_COLUMNS)
 
 
-def document_keys(payloads: DataFrame) -> DataFrame:
-    """Identity of a landed document: network, fetch time and payload digest."""
-    return payloads.select("network_id", "fetched_at", F.sha2("payload", 256).alias("digest"))
+LEDGER_SCHEMA = "network_id string, fetched_at timestamp, digest string, batch string"
 
 
-def new_documents(payloads: DataFrame, ledger_path: str) -> DataFrame:
-    """Landed documents not yet recorded in the ingest ledger."""
-    spark = payloads.sparkSession
-    try:
-        ledger = spark.read.parquet(ledger_path)
-    except Exception:  # no ledger yet: every document is new
-        return payloads
-    keyed = payloads.withColumn("digest", F.sha2("payload", 256))
-    return keyed.join(ledger, ["network_id", "fetched_at", "digest"], "left_anti").drop("digest")
+def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """Documents that cycles took on: network, fetch time, payload digest and
+    the batch they belong to. Without a ledger there are none."""
+    if not path_exists(spark, f"{ledger_path}/documents"):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{ledger_path}/documents")
+
+
+def _keyed(payloads: DataFrame) -> DataFrame:
+    return payloads.withColumn("digest", F.sha2("payload", 256))
+
+
+def claim_documents(payloads: DataFrame, ledger_path: str) -> str:
+    """Record the landed documents that no cycle took on yet as a new batch."""
+    batch = uuid.uuid4().hex
+    keys = ["network_id", "fetched_at", "digest"]
+    fresh = _keyed(payloads).select(*keys).distinct().join(
+        read_ledger(payloads.sparkSession, ledger_path), keys, "left_anti")
+    fresh.write.parquet(f"{ledger_path}/documents/batch={batch}")
+    return batch
+
+
+def open_batches(spark: SparkSession, ledger_path: str) -> list[str]:
+    """Recorded batches that no cycle has finished, oldest runs included."""
+    done = set(list_folders(spark, f"{ledger_path}/finished"))
+    folders = [f for f in list_folders(spark, f"{ledger_path}/documents")
+               if path_exists(spark, f"{ledger_path}/documents/{f}/_SUCCESS")]
+    return [f.removeprefix("batch=") for f in folders if f.removeprefix("batch=") not in done]
 
 
 def run_cycle(spark: SparkSession, payloads: DataFrame, history_path: str, marts_root: str,
               ledger_path: str, quarantine_path: str, networks: str | None = None,
               incremental: bool = False) -> DataFrame:
     """One scheduled cycle: ingest documents not seen before (appending their
-    readings, quarantining rejects), record them in the ledger, refresh the
-    marts and run the checks. When nothing new survives the write is skipped
-    but the marts are still refreshed. Returns the check report.
+    readings, quarantining rejects), refresh the marts and run the checks. When
+    nothing new survives, the marts are still refreshed. Returns the report.
+
+    New documents of the allowed networks are first recorded in the ledger as
+    one batch, which is marked as finished only after the refresh. A cycle that
+    follows a stop takes the open batch on again: its readings are added once,
+    and its dates are refreshed.
 
     By default the marts are rebuilt in full. With ``incremental`` (and marts
     already built) only the dates that received readings are recomputed,
     whole weeks for the weekly mart: the same marts, without rescanning a
     long history every cycle."""
-    fresh = new_documents(payloads, ledger_path)
-    result = run_ingest(spark, fresh, history_path, quarantine_path, networks)
-    document_keys(fresh).distinct().write.mode("append").parquet(ledger_path)
+    kept = feeds.select_networks(payloads, networks)
+    claim_documents(kept, ledger_path)
+    batches, dates = open_batches(spark, ledger_path), set()
+    for batch in batches:
+        taken = read_ledger(spark, ledger_path).where(F.col("batch") == batch)
+        documents = _keyed(payloads).join(taken, ["network_id", "fetched_at", "digest"], "left_semi").drop("digest")
+        dates |= set(run_ingest(spark, documents, history_path, quarantine_path, batch_id=batch).dates)
     if incremental and path_exists(spark, f"{marts_root}/city_comparison"):
-        refresh_touched(spark, history_path, marts_root, result.dates)
-        return run_checks(staging.stage_readings(history.scan_history(spark, history_path)),
-                          f"{marts_root}/not_null_checks")
-    return refresh_history(spark, history_path, marts_root)
+        report = refresh_touched(spark, history_path, marts_root, sorted(dates))
+    else:
+        report = refresh_history(spark, history_path, marts_root)
+    for batch in batches:
+        mark(spark, f"{ledger_path}/finished/{batch}/done")
+    return report
 
 
 def scheduled_cycle(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -35,8 +36,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All calendar logic (dates, hours, weekdays, slots) is defined in UTC."""
+    """All calendar logic (dates, hours, weekdays, slots) is defined in UTC.
+    JSON objects that repeat a key are read like most readers do: the last
+    value counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -85,3 +89,28 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> int:
+    """Move the data files under ``source`` to the same sub-folders of
+    ``target``, their names led by ``prefix``; returns how many were left to
+    move. Each file moves in one step, so a repeated call only finishes."""
+    src, fs = _fs_path(spark, source)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = fs.getFileStatus(src).getPath().toString()
+    found, files = [], fs.listFiles(src, True)
+    while files.hasNext():
+        found.append(files.next().getPath())
+    data = [f for f in found if f.getName().startswith("part-")]
+    for f in data:
+        folder = path(target + f.getParent().toString()[len(base):])
+        fs.mkdirs(folder)
+        if not fs.rename(f, path(folder, f"{prefix}-{f.getName()}")):
+            raise OSError(f"could not move {f} to {folder}")
+    return len(data)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, with its folder."""
+    p, fs = _fs_path(spark, path)
+    fs.create(p, True).close()

@@ -8,8 +8,7 @@ vehicle rejects the whole document, as the ingest rules require. The
 row-level variant (:func:`judge_stations`) quarantines single stations.
 
 All of this is expression work inside one narrow stage: no UDF, and no
-shuffle besides the exact de-duplication of landed rows and a round-robin
-spread of documents over the cores before parsing.
+shuffle besides the exact de-duplication of landed rows.
 """
 
 from __future__ import annotations
@@ -98,7 +97,7 @@ def _ok(c: Column) -> Column:
 def _integral(m: Column, t: Column) -> Column:
     numeric = t.rlike(_NUMBER) & (F.try_variant_get(m, "$", "double")
                                   == F.try_variant_get(m, "$", "bigint").cast("double"))
-    text = (t == "STRING") & F.try_variant_get(m, "$", "string").rlike(r"^[+-]?[0-9]+$")
+    text = (t == "STRING") & V.is_integer_text(F.try_variant_get(m, "$", "string"))
     return _ok(numeric) | _ok(text)
 
 
@@ -183,33 +182,18 @@ def document_problem(doc: Column, net: Column) -> Column:
     return F.coalesce(head, bad_station, bad_vehicle)
 
 
-def spread(payloads: DataFrame, force: bool = False) -> DataFrame:
-    """Spread documents over every core before the CPU-heavy parse.
-
-    A batch scan with fewer splits than cores (one large file), or a
-    de-duplicated set that adaptive execution would coalesce into one task
-    because it compresses well, is redistributed round-robin. Scans that
-    already use the cluster, and streams, are left as they are."""
-    if payloads.isStreaming:
-        return payloads
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if force or payloads.rdd.getNumPartitions() < cores:
-        return payloads.repartition(cores)
-    return payloads
-
-
 def distinct_documents(payloads: DataFrame) -> DataFrame:
     """Landed rows with exact repeats removed (a re-landed document counts once).
 
-    A hash aggregate with a partial step: copies collapse before the shuffle,
-    so a document landed many times cannot skew a task. The distinct set is
-    then spread for parsing."""
-    return spread(payloads.dropDuplicates(["network_id", "fetched_at", "payload"]), force=True)
+    A hash aggregate with a partial step: copies collapse before the payloads'
+    only shuffle, so a document landed many times cannot skew a task, and
+    adaptive execution sizes the tasks by their data."""
+    return payloads.dropDuplicates(["network_id", "fetched_at", "payload"])
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """One row per landed row: ``valid`` and the ``reason`` for a rejection."""
-    parsed = parse_documents(spread(payloads))
+    parsed = parse_documents(payloads)
     reason = document_problem(F.col("_doc"), F.col("_net"))
     return parsed.select("network_id", "fetched_at", reason.isNull().alias("valid"),
                          reason.alias("reason"))
@@ -228,7 +212,12 @@ def valid_documents(payloads: DataFrame) -> DataFrame:
 
 def rejected_documents(payloads: DataFrame) -> DataFrame:
     """Quarantine: rejected documents with their reason, payload kept."""
-    return judged_documents(payloads).where(F.col("_reason").isNotNull()).select(
+    return rejected(judged_documents(payloads))
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """The rejected ones of judged documents, as landed, with their reason."""
+    return judged.where(F.col("_reason").isNotNull()).select(
         "network_id", "fetched_at", "payload", F.col("_reason").alias("reason"))
 
 
@@ -245,7 +234,7 @@ def feed_rejections(payloads: DataFrame) -> DataFrame:
 
 def scan_payloads(payloads: DataFrame) -> DataFrame:
     """Unwrap the network envelope of every landed row (repeats kept)."""
-    parsed = parse_documents(spread(payloads))
+    parsed = parse_documents(payloads)
     net = F.col("_net")
     ok = V.is_object(F.col("_doc")) & V.is_object(net)
     vehicles = V.member(net, "vehicles")
@@ -405,7 +394,8 @@ def judge_stations(payloads: DataFrame) -> DataFrame:
     """Row-level validation: each station judged on its own rules only.
 
     Input documents need only be JSON with a network object holding a
-    stations array; the rest of the document never changes a verdict."""
+    stations array; the rest of the document never changes a verdict. The
+    station's own JSON comes along, to identify one without a text id."""
     parsed = parse_documents(distinct_documents(payloads))
     net = F.col("_net")
     stations = V.as_array(V.member(net, "stations"))
@@ -415,14 +405,19 @@ def judge_stations(payloads: DataFrame) -> DataFrame:
         parsed.where(V.is_object(net) & stations.isNotNull())
         .select("network_id", "fetched_at", F.posexplode(stations).alias("_pos", "_s"))
         .select("network_id", "fetched_at", V.text(V.member(s, "id")).alias("station_id"),
-                reason.isNull().alias("valid"), reason.alias("reason"))
+                reason.isNull().alias("valid"), reason.alias("reason"), F.to_json("_s").alias("station"))
     )
 
 
 def ingest_summary(payloads: DataFrame) -> DataFrame:
     """Documents, successes, failures and stations per network, plus a total
     row with a null network (one ROLLUP pass)."""
-    judged = judged_documents(payloads).select(
+    return summarise(judged_documents(payloads))
+
+
+def summarise(judged: DataFrame) -> DataFrame:
+    """:func:`ingest_summary` of documents that are judged already."""
+    judged = judged.select(
         "network_id", F.col("_reason").isNull().alias("_ok"),
         F.when(F.col("_reason").isNull(),
                F.size(V.as_array(V.member(F.col("_net"), "stations")))).alias("_n"))

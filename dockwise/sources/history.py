@@ -10,6 +10,7 @@ only the partitions they change, through dynamic partition overwrite.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from dockwise import schemas
 from dockwise.functions.clock import instant_from_epoch_nanos
+from dockwise.session import list_folders, mark, move_files, path_exists
 
 PARTITION_COLUMNS = ["date", "city"]
 
@@ -59,32 +61,60 @@ def cluster_by_partition(readings: DataFrame) -> DataFrame:
     return cluster_for_write(readings, PARTITION_COLUMNS)
 
 
-def append_history(readings: DataFrame, path: str) -> bool:
+def publish_batch(rows: DataFrame, path: str, batch_id: str) -> bool:
+    """Add a batch to the history exactly once, however often it is repeated.
+
+    The batch is first written complete in a folder beside the history, and
+    its files are then moved in under names that carry the batch id. A repeat after a stop finds the complete batch and only moves
+    what is left; a repeat after the end changes nothing. All writers use this
+    layout, so each can add to a history that another one built. Returns False
+    when the batch has no rows.
+    """
+    spark = rows.sparkSession
+    finish_replacements(spark, path)
+    stage = f"{path}-batches/{batch_id}"
+    repeated = path_exists(spark, f"{stage}/_SUCCESS")
+    if not repeated:
+        (cluster_by_partition(rows.select(*schemas.READING_COLUMNS)).write.mode("overwrite")
+         .partitionBy(*PARTITION_COLUMNS).parquet(stage))
+    return move_files(spark, stage, path, batch_id) > 0 or repeated
+
+
+def append_history(readings: DataFrame, path: str, batch_id: str | None = None) -> bool:
     """Append readings under their own date and city partitions.
 
-    Returns False (and writes nothing) when the batch is empty. A failed
-    write raises; files already committed by earlier appends stay readable.
+    Returns False when the batch is empty. A failed write raises and leaves
+    the history as it was. Give a ``batch_id`` to make a repeat harmless.
     """
-    batch = readings.select(*schemas.READING_COLUMNS)
-    if batch.isEmpty():
-        return False
-    (cluster_by_partition(batch).write.mode("append")
-     .partitionBy(*PARTITION_COLUMNS).parquet(path))
-    return True
-
-
-def _overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, staging: str) -> None:
-    """Replace exactly the partitions present in ``rows`` (dynamic overwrite),
-    staging the rows first because they may be derived from ``path``."""
-    cluster_by_partition(rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    staged = scan_history(spark, staging)
+    return publish_batch(readings, path, batch_id or uuid.uuid4().hex)
+
+
+def _overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace exactly the partitions present in ``rows``. The rows are first
+    written complete beside the history: they may be derived from it, and a replacement cut short is finished from there by the next writer."""
+    stage = f"{path}-replacements/{uuid.uuid4().hex}"
+    cluster_by_partition(rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(stage)
+    _apply_replacement(spark, path, stage)
+
+
+def _apply_replacement(spark: SparkSession, path: str, stage: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (cluster_by_partition(staged).write.mode("overwrite")
+        (cluster_by_partition(scan_history(spark, stage)).write.mode("overwrite")
          .partitionBy(*PARTITION_COLUMNS).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    mark(spark, f"{stage}/_APPLIED")
+
+
+def finish_replacements(spark: SparkSession, path: str) -> None:
+    """Finish partition replacements that a stop cut short. Every writer does
+    so first; call it before reading a history whose last writer failed."""
+    for name in list_folders(spark, f"{path}-replacements"):
+        stage = f"{path}-replacements/{name}"
+        if path_exists(spark, f"{stage}/_SUCCESS") and not path_exists(spark, f"{stage}/_APPLIED"):
+            _apply_replacement(spark, path, stage)
 
 
 def replacement_keys(rows: DataFrame) -> DataFrame:
@@ -124,18 +154,18 @@ def touched_partitions(new_rows: DataFrame) -> list[tuple]:
     return [(r["date"], r["city"]) for r in parts.collect()]
 
 
-def replace_polls_in_place(spark: SparkSession, path: str, new_rows: DataFrame,
-                           staging_root: str) -> None:
+def replace_polls_in_place(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     """Apply :func:`replace_polls` to a stored history, reading and rewriting
     only the touched date and city partitions. Running it twice with the same
     rows leaves the same history."""
+    finish_replacements(spark, path)
     new = new_rows.select(*schemas.READING_COLUMNS)
     parts = touched_partitions(new)
     if not parts:
         return
     in_touched = scan_history(spark, path).where(partitions_filter(parts))
     rewritten = replace_polls(in_touched, new)
-    _overwrite_partitions(spark, rewritten, path, f"{staging_root}/replace-{uuid.uuid4().hex[:12]}")
+    _overwrite_partitions(spark, rewritten, path)
 
 
 def create_history_table(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -166,17 +196,10 @@ def compact_partitions(spark: SparkSession, table: str, root: str,
     if dates is not None:
         rows = rows.where(F.col("date").isin(list(dates)))
     cluster_by_partition(rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
-    new_parts = spark.read.schema(schemas.READINGS).parquet(target).select(
-        "date", "city", F.input_file_name().alias("_f")).distinct()
-    # File names come back as URIs; decode them to the folder names on disk
-    # (a literal '+' is protected first, since URL decoding reads it as a space).
-    on_disk = F.url_decode(F.replace(F.col("_f"), F.lit("+"), F.lit("%2B")))
-    folders = (new_parts.select("date", "city",
-                                F.regexp_extract(on_disk, r"^(.*)/[^/]+$", 1).alias("_dir"))
-               .distinct().collect())
-    for r in folders:
-        spec = f"date = DATE'{r['date']}', city = '{_sql_text(r['city'])}'"
-        spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{r['_dir']}'")
+    for day in list_folders(spark, target):
+        for city in list_folders(spark, f"{target}/{day}"):
+            spec = ", ".join(f"{k} = '{_sql_text(unquote(v))}'" for k, v in (x.split("=", 1) for x in (day, city)))
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{_sql_text(f'{target}/{day}/{city}')}'")
     spark.catalog.refreshTable(table)
     return target
 

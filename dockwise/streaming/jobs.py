@@ -6,11 +6,10 @@ in each query's checkpoint, so a stopped job resumes where it left off. No
 watermark is set anywhere: late rows are never dropped; they are filed under
 their own date and the affected results are recomputed.
 
-* ingest: stateful de-duplication of landed documents, then the exactly-once
-  Parquet file sink into the partitioned history (and a second sink for the
-  quarantine).
-* marts: ``foreachBatch`` writes each batch to its own folder of the
-  history (a replay overwrites it) and recomputes only the touched dates.
+* ingest: stateful de-duplication of landed documents, then the batch ingest
+  per micro-batch, named so that a replay adds nothing twice.
+* marts: each micro-batch is published to the history in the same way, and
+  only the touched dates are recomputed.
 * checks and feed health: stateful global or per-network aggregates in
   complete mode, republished after every batch.
 * current status: each batch is upserted into a versioned status table; an
@@ -30,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwise import schemas
 from dockwise.operators import history as ops, quality, staging
-from dockwise.plans import refresh_jobs
+from dockwise.plans import feed_jobs, refresh_jobs
 from dockwise.session import list_folders, path_exists, scratch_path, use_utc
 from dockwise.sources import feeds, history
 
@@ -71,25 +70,30 @@ def distinct_landed_documents(payloads: DataFrame) -> DataFrame:
             .dropDuplicates(["network_id", "fetched_at", "_digest"]).drop("_digest"))
 
 
+def _batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that a replay repeats and no other query has:
+    the query's id, kept in its checkpoint, and the batch's number."""
+    query = spark.read.text(f"{checkpoint}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
+    return f"{query}-{batch_id}"
+
+
 def start_stream_ingest(payloads: DataFrame, history_path: str, quarantine_path: str,
-                        checkpoint_root: str, networks: str | None = None,
-                        trigger: str = "30 minutes", wait: bool = False) -> list[StreamingQuery]:
+                        checkpoint: str, networks: str | None = None,
+                        trigger: str = "30 minutes", wait: bool = False) -> StreamingQuery:
     """Ingest landed documents continuously into the partitioned history.
 
-    Readings go through the Parquet file sink (exactly-once across restarts);
-    rejected documents go to a quarantine sink with their reason."""
+    Each micro-batch runs the batch ingest under a name of its own, so a replay
+    after a restart adds nothing twice, and other jobs can append to, merge
+    into, register and compact the same history."""
+    spark = payloads.sparkSession
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        feed_jobs.run_ingest(spark, batch, history_path, quarantine_path,
+                             batch_id=_batch_name(spark, checkpoint, batch_id))
+
     docs = distinct_landed_documents(feeds.select_networks(payloads, networks))
-    judged = feeds.parse_documents(docs).withColumn(
-        "_reason", feeds.document_problem(F.col("_doc"), F.col("_net")))
-    readings = feeds.normalize_stations(judged.where(F.col("_reason").isNull()))
-    rejected = judged.where(F.col("_reason").isNotNull()).select(
-        "network_id", "fetched_at", "payload", F.col("_reason").alias("reason"))
-    q1 = _trigger(readings.writeStream.format("parquet").partitionBy(*history.PARTITION_COLUMNS)
-                  .option("path", history_path)
-                  .option("checkpointLocation", f"{checkpoint_root}/readings"), trigger).start()
-    q2 = _trigger(rejected.writeStream.format("parquet").option("path", quarantine_path)
-                  .option("checkpointLocation", f"{checkpoint_root}/quarantine"), trigger).start()
-    return [_run(q1, wait), _run(q2, wait)]
+    q = _trigger(docs.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint), trigger).start()
+    return _run(q, wait)
 
 
 def read_streamed_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -104,7 +108,7 @@ def stream_ingest(spark: SparkSession, base_dir: str, networks: str = "") -> Dat
     use_utc(spark)
     root = scratch_path(spark, "stream-ingest")
     payloads = landed_stream(spark, base_dir, schemas.FEED_PAYLOADS, "feed_payloads.parquet")
-    start_stream_ingest(payloads, f"{root}/history", f"{root}/quarantine", f"{root}/checkpoints",
+    start_stream_ingest(payloads, f"{root}/history", f"{root}/quarantine", f"{root}/checkpoint",
                         networks, trigger="once", wait=True)
     return read_streamed_history(spark, f"{root}/history")
 
@@ -120,22 +124,14 @@ def start_stream_marts(readings: DataFrame, history_path: str, marts_root: str,
     store each batch in the history, recompute the marts for the batch's
     dates (whole weeks for the weekly mart), then rerun the checks.
 
-    Each micro-batch is written to its own ``batch_id=N`` folder of the
-    history (then ``date``, ``city``) with overwrite, so a batch replayed
-    after a restart replaces its own earlier output instead of adding to it;
-    scans read all batch folders and prune on ``date`` as usual."""
+    A micro-batch is published under a name of its own, so one replayed after
+    a restart counts once. Only the touched dates are read again."""
     spark = readings.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schemas.READING_COLUMNS)
-        (history.cluster_by_partition(rows).write.mode("overwrite")
-         .partitionBy(*history.PARTITION_COLUMNS).parquet(f"{history_path}/batch_id={batch_id}"))
-        dates = _batch_dates(rows)
-        if dates:
-            refresh_jobs.refresh_touched(spark, history_path, marts_root, dates)
-        if path_exists(spark, history_path):
-            refresh_jobs.run_checks(staging.stage_readings(history.scan_history(spark, history_path)),
-                                    f"{marts_root}/not_null_checks")
+        history.publish_batch(rows, history_path, _batch_name(spark, checkpoint, batch_id))
+        refresh_jobs.refresh_touched(spark, history_path, marts_root, _batch_dates(rows))
 
     q = _trigger(readings.writeStream.foreachBatch(per_batch)
                  .option("checkpointLocation", checkpoint), trigger).start()
@@ -207,13 +203,17 @@ def stream_feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/report")
 
 
-def latest_version(spark: SparkSession, table_root: str) -> str | None:
-    versions = [v for v in list_folders(spark, table_root) if v.startswith("version=")]
+def latest_version(spark: SparkSession, table_root: str, before: int | None = None) -> str | None:
+    """The newest version whose write ended, optionally older than a batch: a
+    version that a stop cut short, or one being replayed, does not count."""
+    versions = [v for v in list_folders(spark, table_root) if v.startswith("version=")
+                and (before is None or int(v.removeprefix("version=")) < before)
+                and path_exists(spark, f"{table_root}/{v}/_SUCCESS")]
     return f"{table_root}/{versions[-1]}" if versions else None
 
 
-def read_status(spark: SparkSession, table_root: str, schema) -> DataFrame:
-    latest = latest_version(spark, table_root)
+def read_status(spark: SparkSession, table_root: str, schema, before: int | None = None) -> DataFrame:
+    latest = latest_version(spark, table_root, before)
     if latest is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(latest)
@@ -228,7 +228,7 @@ def start_stream_current_status(readings: DataFrame, status_root: str, checkpoin
     schema = staged.select(*ops.STATUS_COLUMNS).schema
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = read_status(spark, status_root, schema)
+        stored = read_status(spark, status_root, schema, before=batch_id)
         merged = ops.upsert_current_status(stored, batch)
         merged.write.mode("overwrite").parquet(f"{status_root}/version={batch_id:012d}")
 
@@ -264,7 +264,8 @@ def start_stream_city_hourly_counts(readings: DataFrame, table_root: str, checkp
     counts_path = f"{table_root}/hourly_counts"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        updated = batch.withColumn("day", F.to_date("window_start"))
+        # Evaluated once: the days, the merge and its check all read it.
+        updated = batch.withColumn("day", F.to_date("window_start")).persist()
         days = sorted(r["day"] for r in updated.select("day").distinct().collect())
         if not days:
             return
@@ -276,6 +277,7 @@ def start_stream_city_hourly_counts(readings: DataFrame, table_root: str, checkp
             merged = updated
         stage = f"{table_root}/_stage/batch={batch_id}"
         merged.write.mode("overwrite").partitionBy("day").parquet(stage)
+        updated.unpersist()
         _overwrite_days(spark, spark.read.schema(_STATION_WINDOW).parquet(stage), station_path)
         fresh = spark.read.schema(_STATION_WINDOW).parquet(station_path).where(F.col("day").isin(days))
         _overwrite_days(spark, hourly_from_station_windows(fresh).withColumn(

@@ -84,9 +84,9 @@ def test_replacement_is_idempotent(spark, base):
     readings = read_readings(spark, base)
     path = history_jobs.store_history(spark, readings, "idem")
     rows = backfill.expand_snapshot(readings, "2024-03-30", "2024-03-31", 60)
-    history.replace_polls_in_place(spark, path, rows, scratch_path(spark, "s1"))
+    history.replace_polls_in_place(spark, path, rows)
     once = _bag(history.scan_history(spark, path))
-    history.replace_polls_in_place(spark, path, rows, scratch_path(spark, "s2"))
+    history.replace_polls_in_place(spark, path, rows)
     assert _bag(history.scan_history(spark, path)) == once
 
 
