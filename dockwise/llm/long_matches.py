@@ -40,43 +40,57 @@ class RunLengthIndex:
         self.size = n
         stop = np.flatnonzero(text == END)
         room = stop[np.searchsorted(stop, np.arange(n))] - np.arange(n)
-        levels = self._ranks(text, longest)
-        order = np.argsort(levels[-1][1], kind="stable")
+        head, levels, order = self._sorted(text, longest)
         before = text[order - 1]  # the transform; the text is a cycle here
         change = before[1:] != before[:-1]
         # Closed parts are separate texts, so runs of END hold no neighbours.
         change |= (before[1:] == END)
         heads = np.flatnonzero(np.append(True, change))
         tails = np.flatnonzero(np.append(change, True))
-        self.samples = [self._sampled(order, heads, -1, levels, room), self._sampled(order, tails, 1, levels, room)]
+        self.samples = [self._sampled(order, at, side, head, levels, room)
+                        for at, side in ((heads, -1), (tails, 1))]
 
     @staticmethod
-    def _ranks(text: np.ndarray, longest: int) -> list[tuple[int, np.ndarray]]:
-        """(length, rank of each place by so many letters), doubling."""
-        width, rank = 1, text.astype(np.int64)
-        levels = [(width, rank)]
-        while width < longest:
-            ahead = np.full(len(text), -1, np.int64)
-            ahead[:-width] = rank[width:]
-            key = rank * (int(rank.max()) + 2) + ahead + 1
+    def _sorted(text: np.ndarray, longest: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]], np.ndarray]:
+        """The first 8 letters of each suffix as a number, its rank by 8 letters
+        and by multiples up to ``longest``, and the suffixes' order."""
+        padded = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64)
+        head = np.zeros(len(text), np.uint64)
+        for i in range(8):
+            head = head << np.uint64(8) | padded[i:len(text) + i]
+        width, key, levels = 8, head, []
+        while True:
             order = np.argsort(key)
-            fresh = np.ones(len(key), bool)
-            fresh[1:] = np.diff(key[order]) != 0
-            rank = np.empty_like(key)
-            rank[order] = np.cumsum(fresh) - 1
-            width *= 2
+            ranked = key[order]
+            rank = np.empty(len(key), np.int64)
+            rank[order] = np.cumsum(np.append(True, ranked[1:] != ranked[:-1]))
             levels.append((width, rank))
-        return levels
+            if width >= longest:
+                return head, levels, order
+            # As many ranks side by side as fit one number: 3 in usual blocks.
+            bits = int(rank.max()).bit_length()
+            parts = min(3, 63 // bits)
+            key = rank.copy()
+            for part in range(1, parts):
+                key <<= bits
+                key[:-part * width] |= rank[part * width:]
+            width *= parts
 
     @staticmethod
-    def _sampled(order: np.ndarray, at: np.ndarray, side: int, levels: list, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _sampled(order: np.ndarray, at: np.ndarray, side: int, head: np.ndarray, levels: list,
+                 room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Text places of the run ends, in order, with their shared lengths."""
-        has = (at + side >= 0) & (at + side < len(order))
+        last = len(order) - 1
+        has = (at + side >= 0) & (at + side <= last)
         place, other = order[at], order[np.where(has, at + side, at)]
         shared = np.zeros(len(place), np.int64)
         for width, rank in reversed(levels):
-            a, b = np.minimum(place + shared, len(order) - 1), np.minimum(other + shared, len(order) - 1)
-            shared += np.where(rank[a] == rank[b], width, 0)
+            for _ in range(2):
+                same = rank[np.minimum(place + shared, last)] == rank[np.minimum(other + shared, last)]
+                shared += np.where(same, width, 0)
+        differ = head[np.minimum(place + shared, last)] ^ head[np.minimum(other + shared, last)]
+        for letters in range(1, 8):
+            shared += differ < np.uint64(1 << 64 - 8 * letters)
         shared = np.where(has, np.minimum(shared, np.minimum(room[place], room[other])), 0)
         by_place = np.argsort(place)
         return place[by_place], shared[by_place]
@@ -84,10 +98,12 @@ class RunLengthIndex:
     def matching_lengths(self) -> np.ndarray:
         """For each place, the longest string from there that also starts
         elsewhere, streamed from the samples."""
-        longest = np.zeros(self.size, np.int64)
+        longest, here = np.zeros(self.size, np.int64), np.arange(self.size)
         for place, shared in self.samples:
-            last = np.searchsorted(place, np.arange(self.size), "right") - 1
-            length = np.where(last >= 0, shared[last] + place[last] - np.arange(self.size), 0)
+            last = np.full(self.size, -1)
+            last[place] = np.arange(len(place))
+            last = np.maximum.accumulate(last)
+            length = np.where(last >= 0, shared[last] + place[last] - here, 0)
             longest = np.maximum(longest, length)
         return longest
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.llm import rolling
+from dockwise.session import scratch_path
 
 #: Items of one text that are searched for anchors at once.
 BLOCK_ITEMS = 1 << 23
@@ -101,14 +102,18 @@ def met_again(found: DataFrame) -> DataFrame:
     document (``first_doc``) and whether it branches.
 
     Both sides are plain aggregates and equi-joins, so Spark combines copies
-    before the shuffle and splits anchors that many documents share.
+    before the shuffle and splits anchors that many documents share. The result
+    is a small part of all paths and is read several times, so it is written
+    to the session's shared folder and read back.
     """
     anchors = (found.groupBy("anchor")
                .agg(F.count("*").alias("n_paths"), F.min("doc_id").alias("first_doc"),
                     F.min("content").alias("lowest"), F.max("content").alias("highest"))
                .filter("n_paths > 1")
                .select("anchor", "first_doc", (F.col("lowest") != F.col("highest")).alias("branches")))
-    return found.join(anchors, "anchor")
+    path = scratch_path(found.sparkSession, "repeated-paths")
+    found.join(anchors, "anchor").write.parquet(path)
+    return found.sparkSession.read.parquet(path)
 
 
 def branch_contents(again: DataFrame) -> DataFrame:
