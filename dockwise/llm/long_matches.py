@@ -23,81 +23,97 @@ from dockwise.llm.substring_dedup import joined, text_array
 UNIT = repeats.Unit(width=200, part=32, of_words=False)
 
 #: Bytes of text in one index, unless a single group is larger.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 #: Ends every text in an index; the byte never occurs in UTF-8.
 END = 0xFF
 
 
+#: Letters that the first sort compares at once.
+LETTERS = 5
+
+
 class RunLengthIndex:
     """The run ends of a text's Burrows-Wheeler transform as samples.
 
     ``text`` consists of parts that END closes; shared lengths stop there.
+    Strings up to ``longest`` are told apart, and those under ``least`` count
+    as not shared at all, which spares measuring them.
     """
 
-    def __init__(self, text: np.ndarray, longest: int):
+    def __init__(self, text: np.ndarray, longest: int, least: int = 1):
         n = len(text)
         self.size = n
         stop = np.flatnonzero(text == END)
-        room = stop[np.searchsorted(stop, np.arange(n))] - np.arange(n)
-        head, levels, order = self._sorted(text, longest)
+        room = np.repeat(stop, np.diff(stop, prepend=-1)) - np.arange(n)
+        levels, order = self._sorted(text, longest)
         before = text[order - 1]  # the transform; the text is a cycle here
         change = before[1:] != before[:-1]
         # Closed parts are separate texts, so runs of END hold no neighbours.
         change |= (before[1:] == END)
         heads = np.flatnonzero(np.append(True, change))
         tails = np.flatnonzero(np.append(change, True))
-        self.samples = [self._sampled(order, at, side, head, levels, room)
+        self.samples = [self._sampled(text, order, at, side, levels, room, least)
                         for at, side in ((heads, -1), (tails, 1))]
 
     @staticmethod
-    def _sorted(text: np.ndarray, longest: int) -> tuple[np.ndarray, list[tuple[int, np.ndarray]], np.ndarray]:
-        """The first 8 letters of each suffix as a number, its rank by 8 letters
-        and by multiples up to ``longest``, and the suffixes' order."""
-        padded = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64)
-        head = np.zeros(len(text), np.uint64)
-        for i in range(8):
-            head = head << np.uint64(8) | padded[i:len(text) + i]
-        width, key, levels = 8, head, []
+    def _sorted(text: np.ndarray, longest: int) -> tuple[list[tuple[int, np.ndarray]], np.ndarray]:
+        """(length, rank of each suffix by so many letters), the length doubling
+        up to ``longest``, and the suffixes' order."""
+        n = len(text)
+        bits = n.bit_length()
+        place = np.arange(n, dtype=np.uint64)
+        padded = np.append(text, np.zeros(LETTERS, np.uint8)).astype(np.uint64)
+        key = np.zeros(n, np.uint64)
+        for i in range(LETTERS):
+            key = key << np.uint64(8) | padded[i:n + i]
+        width, size, levels = LETTERS, 8 * LETTERS, []
         while True:
-            order = np.argsort(key)
-            ranked = key[order]
-            rank = np.empty(len(key), np.int64)
+            if size + bits <= 64:  # key and place fit one number, which sorts much faster
+                both = np.sort(key << np.uint64(bits) | place)
+                order, ranked = (both & np.uint64((1 << bits) - 1)).astype(np.int64), both >> np.uint64(bits)
+            else:
+                order = np.argsort(key)
+                ranked = key[order]
+            rank = np.empty(n, np.uint64)
             rank[order] = np.cumsum(np.append(True, ranked[1:] != ranked[:-1]))
             levels.append((width, rank))
             if width >= longest:
-                return head, levels, order
-            # As many ranks side by side as fit one number: 3 in usual blocks.
-            bits = int(rank.max()).bit_length()
-            parts = min(3, 63 // bits)
-            key = rank.copy()
-            for part in range(1, parts):
-                key <<= bits
-                key[:-part * width] |= rank[part * width:]
-            width *= parts
+                return levels, order
+            size = 2 * bits
+            key = rank << np.uint64(bits)
+            key[:-width] |= rank[width:]
+            width *= 2
 
     @staticmethod
-    def _sampled(order: np.ndarray, at: np.ndarray, side: int, head: np.ndarray, levels: list,
-                 room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _sampled(text: np.ndarray, order: np.ndarray, at: np.ndarray, side: int, levels: list,
+                 room: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
         """Text places of the run ends, in order, with their shared lengths."""
         last = len(order) - 1
         has = (at + side >= 0) & (at + side <= last)
         place, other = order[at], order[np.where(has, at + side, at)]
-        shared = np.zeros(len(place), np.int64)
+
+        def equal(rank: np.ndarray, some: np.ndarray, ahead: np.ndarray | int) -> np.ndarray:
+            return rank[np.minimum(place[some] + ahead, last)] == rank[np.minimum(other[some] + ahead, last)]
+
+        some = np.flatnonzero(has)
+        if fitting := [x for x in levels if x[0] <= least]:
+            width, rank = fitting[-1]
+            some = some[equal(rank, some, 0)]
+            some = some[equal(rank, some, least - width)]
+        length = np.zeros(len(some), np.int64)
         for width, rank in reversed(levels):
-            for _ in range(2):
-                same = rank[np.minimum(place + shared, last)] == rank[np.minimum(other + shared, last)]
-                shared += np.where(same, width, 0)
-        differ = head[np.minimum(place + shared, last)] ^ head[np.minimum(other + shared, last)]
-        for letters in range(1, 8):
-            shared += differ < np.uint64(1 << 64 - 8 * letters)
-        shared = np.where(has, np.minimum(shared, np.minimum(room[place], room[other])), 0)
+            length += np.where(equal(rank, some, length), width, 0)
+        for _ in range(LETTERS - 1):
+            length += equal(text, some, length)
+        shared = np.zeros(len(place), np.int64)
+        shared[some] = np.minimum(length, np.minimum(room[place[some]], room[other[some]]))
         by_place = np.argsort(place)
         return place[by_place], shared[by_place]
 
     def matching_lengths(self) -> np.ndarray:
-        """For each place, the longest string from there that also starts
-        elsewhere, streamed from the samples."""
+        """For each place, the length of the longest string from there that
+        also starts elsewhere, streamed from the samples."""
         longest, here = np.zeros(self.size, np.int64), np.arange(self.size)
         for place, shared in self.samples:
             last = np.full(self.size, -1)
@@ -113,7 +129,7 @@ def _repeated(anchor: np.ndarray, content: np.ndarray, n: np.ndarray, segments:
     text = np.frombuffer(b"".join(s + bytes([END]) for s in segments), np.uint8)
     size = n + width
     begin = np.cumsum(size) - size
-    lengths = RunLengthIndex(text, 2 * width).matching_lengths()
+    lengths = RunLengthIndex(text, 2 * width, width).matching_lengths()
     again = np.concatenate(([False], lengths >= width, [False]))
     low, high = np.flatnonzero(again[1:] & ~again[:-1]), np.flatnonzero(again[:-1] & ~again[1:])
     path = np.searchsorted(begin, low, "right") - 1

@@ -54,9 +54,11 @@ def test_index_gives_all_matching_lengths():
     for _ in range(40):
         parts = ["".join(rng.choice("ab") for _ in range(rng.randrange(1, 25))).encode() for _ in range(5)]
         text = b"".join(p + b"\xff" for p in parts)
-        got = long_matches.RunLengthIndex(np.frombuffer(text, np.uint8), 64).matching_lengths()
+        got, long = (long_matches.RunLengthIndex(np.frombuffer(text, np.uint8), 64, least).matching_lengths()
+                     for least in (1, 7))
         for i in range(len(text)):
             tail = text[i:text.index(b"\xff", i)]
             want = max(k for k in range(len(tail) + 1)
                        if not k or any(text.startswith(tail[:k], j) for j in range(len(text)) if j != i))
             assert got[i] == want, (text, i)
+            assert (long[i] >= 7) == (want >= 7), (text, i)
