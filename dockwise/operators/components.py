@@ -19,7 +19,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     session's reliable folder.
     """
     checkpoint_root(links.sparkSession)
-    pairs = _downward(links)
+    pairs = _downward(links).checkpoint()
     known = None
     while True:
         pairs = _to_smallest(_downward(_to_smallest(pairs, larger=True)), larger=False).checkpoint()
