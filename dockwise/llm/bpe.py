@@ -17,9 +17,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Stands for the end-of-word suffix as a single symbol.
@@ -171,10 +173,13 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _shared_encoder(content)
         for batch in batches:
-            ids = pa.array([encoder.encode(t or "") for t in batch.column("text").to_pylist()], pa.list_(pa.int32()))
+            each = [encoder.encode(t.as_py() or "") for t in batch.column("text")]
+            values = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(i, np.int32) for i in each)])
+            offsets = np.cumsum([0, *map(len, each)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], ids], [*kept, "ids"])
 
-    schema = docs.select(*kept).schema.add("ids", "array<int>")
+    schema = docs.select(*kept, F.array().cast("array<int>").alias("ids")).schema
     return docs.select(*kept, "text").mapInArrow(encode, schema)
 
 

@@ -101,19 +101,21 @@ def met_again(found: DataFrame) -> DataFrame:
     """The paths whose anchor occurs twice or more, with the anchor's first
     document (``first_doc``) and whether it branches.
 
-    Both sides are plain aggregates and equi-joins, so Spark combines copies
-    before the shuffle and splits anchors that many documents share. The result
-    is a small part of all paths and is read several times, so it is written
-    to the session's shared folder and read back.
+    Copies are combined before the first shuffle. The anchors met again are few
+    and are written to the session's shared folder first: as both sides of the
+    join are then plain scans, Spark can split anchors that many documents
+    share. The result is read several times, so it is written there too.
     """
-    anchors = (found.groupBy("anchor")
-               .agg(F.count("*").alias("n_paths"), F.min("doc_id").alias("first_doc"),
-                    F.min("content").alias("lowest"), F.max("content").alias("highest"))
-               .filter("n_paths > 1")
-               .select("anchor", "first_doc", (F.col("lowest") != F.col("highest")).alias("branches")))
-    path = scratch_path(found.sparkSession, "repeated-paths")
-    found.join(anchors, "anchor").write.parquet(path)
-    return found.sparkSession.read.parquet(path)
+    spark = found.sparkSession
+    anchors, again = scratch_path(spark, "repeated-anchors"), scratch_path(spark, "repeated-paths")
+    (found.groupBy("anchor")
+     .agg(F.count("*").alias("n_paths"), F.min("doc_id").alias("first_doc"),
+          F.min("content").alias("lowest"), F.max("content").alias("highest"))
+     .filter("n_paths > 1")
+     .select("anchor", "first_doc", (F.col("lowest") != F.col("highest")).alias("branches"))
+     .write.parquet(anchors))
+    found.join(spark.read.parquet(anchors), "anchor").write.parquet(again)
+    return spark.read.parquet(again)
 
 
 def branch_contents(again: DataFrame) -> DataFrame:
