@@ -108,14 +108,23 @@ def _instants(first: dt.datetime, n: int, step_us: int):
                        lambda i: F.timestamp_micros(F.lit(start_us) + i.cast("long") * F.lit(step_us)))
 
 
+#: Grid instants that one row of the dealt-out snapshot stands for.
+STRETCH = 48
+
+
 def latest_snapshot(readings: DataFrame) -> DataFrame:
     """Rows of the last poll: ingestion at or after the start of the 30-minute
-    slot holding the table's latest ingestion (repeats kept)."""
+    slot holding the table's latest ingestion (repeats kept).
+
+    The latest date is found first and filters the rest, so a partitioned
+    history is opened at that date only (rows without a date are looked at too)."""
+    day = readings.agg(F.max("date").alias("d")).first()["d"]
+    if day is not None:
+        readings = readings.where((F.col("date") >= F.lit(day)) | F.col("date").isNull())
     latest = readings.agg(F.max("ingestion_timestamp").alias("m")).first()["m"]
     if latest is None:
         return readings.limit(0)
-    cut = readings.sparkSession.range(1).select(slot_start(F.lit(latest).cast("timestamp")).alias("c")).first()["c"]
-    return readings.where(F.col("ingestion_timestamp") >= F.lit(cut).cast("timestamp"))
+    return readings.where(F.col("ingestion_timestamp") >= slot_start(F.lit(latest).cast("timestamp")))
 
 
 def shape_rows(rows: DataFrame, instant: str, major_cities: Sequence[str] = DEFAULT_MAJOR_CITIES
@@ -136,13 +145,23 @@ def expand_snapshot(readings: DataFrame, start=None, end=None, step_minutes: int
                     now: dt.datetime | None = None,
                     major_cities: Sequence[str] = DEFAULT_MAJOR_CITIES) -> DataFrame:
     """Repeat the last poll's snapshot at every grid instant, splitting each
-    station's capacity into bikes and docks by the time-of-day profile."""
+    station's capacity into bikes and docks by the time-of-day profile.
+
+    The snapshot may lie in one small file. It is first repeated per stretch of
+    the grid, dealt out, and only then expanded to single instants, so that
+    the large result is made by many tasks."""
     if now is None:
         now = history_now(readings) or dt.datetime.now(UTC)
     s, e = resolve_window(start, end, now)
     n = grid_size(s, e, step_minutes)
     snap = latest_snapshot(readings)
-    expanded = snap.withColumn("_t", F.explode(_instants(s, n, step_minutes * 60_000_000)))
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (snap.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(n - 1), F.lit(STRETCH))))
+             .repartition(tasks, "station_id", "_i"))
+    places = F.sequence(F.col("_i"), F.least(F.col("_i") + STRETCH, F.lit(n)) - 1)
+    start_us, step_us = int(s.timestamp() * 1_000_000), step_minutes * 60_000_000
+    expanded = dealt.withColumn("_t", F.explode(F.transform(
+        places, lambda i: F.timestamp_micros(F.lit(start_us) + i.cast("long") * F.lit(step_us)))))
     return shape_rows(expanded, "_t", major_cities).select(*schemas.READING_COLUMNS)
 
 

@@ -137,19 +137,26 @@ def station_dimension_history(readings: DataFrame) -> DataFrame:
     return station_dimension(readings).select(*DIMENSION_COLUMNS)
 
 
-def merge_station_dimension(stored: DataFrame, readings: DataFrame) -> DataFrame:
+def merge_station_dimension(stored: DataFrame, readings: DataFrame,
+                            history: DataFrame | None = None) -> DataFrame:
     """Merge new readings into a stored dimension (with ``last_seen``).
 
-    Every stored version stands for a run of equal tuples; its first and last
-    instants represent it exactly, so re-deriving versions from those two
-    tuples plus the new tuples closes replaced versions and also places late
-    readings correctly."""
-    edges = stored.select("city", "station_id", F.col("valid_from").alias("ingestion_timestamp"),
-                          *_ATTRS).unionByName(
-        stored.select("city", "station_id", F.col("last_seen").alias("ingestion_timestamp"),
-                      *_ATTRS))
-    tuples = edges.unionByName(station_attribute_tuples(readings)).distinct()
-    return _versions_from_tuples(tuples)
+    A stored version stands for a run of equal tuples by its first and last
+    instants, which is enough to close it and to add later versions. A reading
+    older than what the dimension has seen of its station can split a run in
+    the middle; such stations are derived anew from ``history``, which then
+    must hold all their readings, the new ones included."""
+    tuples = station_attribute_tuples(readings)
+    edges = stored.select("city", "station_id", F.explode(F.array("valid_from", "last_seen")).alias(
+        "ingestion_timestamp"), *_ATTRS)
+    if history is None:
+        return _versions_from_tuples(edges.unionByName(tuples).distinct())
+    key = ["city", "station_id"]
+    seen = stored.groupBy(*key).agg(F.max("last_seen").alias("_seen"))
+    late = tuples.join(seen, key).where(F.col("ingestion_timestamp") < F.col("_seen")).select(*key).distinct()
+    known = edges.unionByName(tuples).join(late, key, "left_anti")
+    anew = station_attribute_tuples(history).join(late, key, "left_semi")
+    return _versions_from_tuples(known.unionByName(anew).distinct())
 
 
 def station_hourly_profile(readings: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ then filters them. No city-wide product of stations is ever built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.functions.geo import great_circle_m, neighbour_offsets, unit_cube_cells
-from dockwise.session import checkpoint_root
+from dockwise.operators.components import component_labels
 
 _LONG_MAX = 9223372036854775807
 
@@ -62,39 +62,16 @@ def nearby_stations(readings: DataFrame, radius_m: float = 300.0) -> DataFrame:
     return nearby_pairs(station_positions(readings), radius_m)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, checkpoint_every: int = 1
-                         ) -> DataFrame:
-    """Smallest member id of each vertex's component (``city, station_id,
-    label``) by min-label propagation.
-
-    Every round joins labels over the (undirected) edges and keeps the
-    minimum; it stops when no label changes, so the result is exact for any
-    component size. Each round's labels are checkpointed to the session's
-    reliable checkpoint folder, which keeps the plan small and lets a lost
-    executor recompute only the last round.
-    """
-    checkpoint_root(vertices.sparkSession)
-    labels = vertices.select("city", "station_id", F.col("station_id").alias("label"))
-    both = edges.select("city", F.col("station_id_a").alias("src"), F.col("station_id_b").alias("dst")) \
-        .unionByName(edges.select("city", F.col("station_id_b").alias("src"),
-                                  F.col("station_id_a").alias("dst"))).checkpoint(eager=True)
-    rounds = 0
-    while True:
-        offered = (both.join(labels.withColumnRenamed("station_id", "src"), ["city", "src"])
-                   .groupBy("city", F.col("dst").alias("station_id"))
-                   .agg(F.min("label").alias("_offer")))
-        updated = (labels.join(offered, ["city", "station_id"], "left")
-                   .select("city", "station_id",
-                           F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label")))
-                           .alias("label"),
-                           (F.col("_offer") < F.col("label")).alias("_changed")))
-        rounds += 1
-        if checkpoint_every and rounds % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+def connected_stations(stations: DataFrame, links: DataFrame) -> DataFrame:
+    """Smallest station id of each station's chain of links (``city,
+    station_id, label``); a station without links is its own."""
+    def node(column: str) -> Column:
+        return F.struct("city", F.col(column).alias("station_id"))
+
+    labels = component_labels(links.select(node("station_id_a").alias("a"), node("station_id_b").alias("b"))).select(
+        "node.city", "node.station_id", F.col("label.station_id").alias("label"))
+    return stations.select("city", "station_id").join(labels, ["city", "station_id"], "left").withColumn(
+        "label", F.coalesce("label", "station_id"))
 
 
 def station_neighbourhoods(readings: DataFrame, radius_m: float = 300.0) -> DataFrame:
@@ -103,7 +80,7 @@ def station_neighbourhoods(readings: DataFrame, radius_m: float = 300.0) -> Data
     and the component's size; a station without links is its own."""
     positions = station_positions(readings)
     links = nearby_pairs(positions, radius_m)
-    labels = connected_components(positions.select("city", "station_id"), links)
+    labels = connected_stations(positions, links)
     sizes = labels.groupBy("city", "label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, ["city", "label"])
             .select("city", "station_id", F.col("label").alias("neighbourhood"), "size"))

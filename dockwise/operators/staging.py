@@ -47,7 +47,7 @@ FROM readings
 TIMED_READINGS_SQL = f"SELECT * FROM ({STAGED_READINGS_SQL}) WHERE station_timestamp IS NOT NULL"
 
 
-def register_staging_view(staged: DataFrame, name: str = "stg_stations") -> None:
+def register_staging_view(staged: DataFrame, name: str = "staged_readings") -> None:
     """Expose staged readings as a temporary view: staging stays lazy (a
     view), while marts are written as tables rebuilt in full."""
     staged.createOrReplaceTempView(name)

@@ -114,7 +114,7 @@ def station_dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:
     readings = _readings(spark, base_dir)
     path = scratch_path(spark, "station-dimension")
     fresh = ops.station_dimension(readings.limit(0))
-    ops.merge_station_dimension(fresh, readings).write.mode("overwrite").parquet(path)
+    ops.merge_station_dimension(fresh, readings, readings).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*ops.DIMENSION_COLUMNS)
 
 

@@ -36,6 +36,10 @@ STAGED_COLUMNS = [
     "slots", "extra", "station_timestamp", "ingestion_timestamp", "city", "date",
 ]
 
+# Readings that keep their network: station ids are unique within one.
+NETWORK_READINGS = T.StructType([T.StructField("network_id", T.StringType())] + [
+    f for f in READINGS.fields if f.name not in ("name", "extra", "timestamp")])
+
 # Landed feed documents, one per network per poll (or per page of a poll).
 FEED_PAYLOADS = T.StructType([
     T.StructField("network_id", T.StringType()),

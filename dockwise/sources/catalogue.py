@@ -99,14 +99,14 @@ def stations_outside_city(readings: DataFrame, snapshots: DataFrame,
                           limit_km: float = 25.0) -> DataFrame:
     """Station positions more than ``limit_km`` from their city's centre.
 
-    The centre table has one row per catalogue city (the catalogue is a small
-    dimension that does not grow with readings), so it is broadcast."""
+    The centre table has one row per catalogue city; Spark broadcasts it when
+    its size allows."""
     centres = latest_city_centres(snapshots)
     positions = readings.select("city", "station_id", "latitude", "longitude").distinct()
     dist_km = great_circle_m(F.col("latitude"), F.col("longitude"), F.col("_clat"),
                              F.col("_clon")) / F.lit(1000.0)
     return (
-        positions.join(F.broadcast(centres), "city")
+        positions.join(centres, "city")
         .select("city", "station_id", "latitude", "longitude", dist_km.alias("distance_km"))
         .where(F.col("distance_km") > F.lit(float(limit_km)))
     )

@@ -61,6 +61,13 @@ def cluster_by_partition(readings: DataFrame) -> DataFrame:
     return cluster_for_write(readings, PARTITION_COLUMNS)
 
 
+def _write_complete(rows: DataFrame, folder: str) -> None:
+    """Write rows by partition into a folder of their own. Its success marker,
+    which dynamic overwrites don't leave, tells a complete folder."""
+    (cluster_by_partition(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*PARTITION_COLUMNS).parquet(folder))
+
+
 def publish_batch(rows: DataFrame, path: str, batch_id: str) -> bool:
     """Add a batch to the history exactly once, however often it is repeated.
 
@@ -75,8 +82,7 @@ def publish_batch(rows: DataFrame, path: str, batch_id: str) -> bool:
     stage = f"{path}-batches/{batch_id}"
     repeated = path_exists(spark, f"{stage}/_SUCCESS")
     if not repeated:
-        (cluster_by_partition(rows.select(*schemas.READING_COLUMNS)).write.mode("overwrite")
-         .partitionBy(*PARTITION_COLUMNS).parquet(stage))
+        _write_complete(rows.select(*schemas.READING_COLUMNS), stage)
     return move_files(spark, stage, path, batch_id) > 0 or repeated
 
 
@@ -93,7 +99,7 @@ def _overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str) -> No
     """Replace exactly the partitions present in ``rows``. The rows are first
     written complete beside the history: they may be derived from it, and a replacement cut short is finished from there by the next writer."""
     stage = f"{path}-replacements/{uuid.uuid4().hex}"
-    cluster_by_partition(rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(stage)
+    _write_complete(rows, stage)
     _apply_replacement(spark, path, stage)
 
 

@@ -28,3 +28,8 @@ def read_feed_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_catalogue_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(schemas.CATALOGUE_SNAPSHOTS).parquet(
         table_path(base_dir, "catalogue_snapshots"))
+
+
+def read_network_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.schema(schemas.NETWORK_READINGS).parquet(
+        table_path(base_dir, "network_readings"))

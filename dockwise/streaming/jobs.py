@@ -22,6 +22,7 @@ their own date and the affected results are recomputed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockwise import schemas
 from dockwise.operators import history as ops, quality, staging
-from dockwise.plans import feed_jobs, refresh_jobs
+from dockwise.plans import feed_jobs, history_jobs, refresh_jobs
 from dockwise.session import list_folders, path_exists, scratch_path, use_utc
 from dockwise.sources import feeds, history
+from dockwise.sources.tables import read_reading_batches, read_readings
 
 
 def landed_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -113,6 +115,24 @@ def stream_ingest(spark: SparkSession, base_dir: str, networks: str = "") -> Dat
     return read_streamed_history(spark, f"{root}/history")
 
 
+def shared_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One history that every writer adds to in turn: loaded in bulk, fed by the
+    document stream, corrected by re-landed batches, compacted and registered.
+    Returns the registered table. Each step can be repeated after a stop."""
+    use_utc(spark)
+    path = history_jobs.store_history(spark, read_readings(spark, base_dir), "shared")
+    work = scratch_path(spark, "shared-work")
+    payloads = landed_stream(spark, base_dir, schemas.FEED_PAYLOADS, "feed_payloads.parquet")
+    start_stream_ingest(payloads, path, f"{work}/quarantine", f"{work}/checkpoint",
+                        trigger="once", wait=True)
+    batches = read_reading_batches(spark, base_dir)
+    history.replace_polls_in_place(spark, path, history_jobs.winning_batches(batches))
+    table = f"reading_history_{uuid.uuid4().hex[:8]}"
+    history.create_history_table(spark, table, path)
+    history.compact_partitions(spark, table, f"{work}/compacted")
+    return spark.table(table).select(*schemas.READING_COLUMNS)
+
+
 def _batch_dates(batch: DataFrame) -> list[dt.date]:
     return sorted(r["date"] for r in batch.select("date").distinct().collect() if r["date"] is not None)
 

@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from dockwise.operators import backfill
 from dockwise.plans import feed_jobs, history_jobs, reading_jobs
 from dockwise.sources import history
 from dockwise.sources.tables import read_reading_batches, read_readings
@@ -54,3 +55,17 @@ def test_poll_replacement_prunes_partitions(spark, base):
     line = next(x for x in _plan(scan).split("\n") if "FileScan" in x)
     assert "PartitionFilters: [struct(" in line
     assert scan.count() < read_readings(spark, base).count()
+
+
+def test_documents_are_shuffled_once(spark, base):
+    plan = _plan(feed_jobs.normalize_readings(spark, base))
+    exchanges = [x for x in plan.split("\n") if "Exchange" in x]
+    assert len(exchanges) == 1 and "hashpartitioning" in exchanges[0]
+
+
+def test_latest_snapshot_prunes_dates(spark, base):
+    path = history_jobs.store_history(spark, read_readings(spark, base), "plan-snapshot")
+    plan = _plan(backfill.latest_snapshot(history.scan_history(spark, path)))
+    assert "PartitionFilters: [((date" in plan
+    snapshot = history_jobs.expand_snapshot(spark, base)
+    assert "REPARTITION_BY_NUM" in _plan(snapshot)
