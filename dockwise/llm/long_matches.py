@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.llm import repeats
-from dockwise.llm.substring_dedup import joined, text_array
+from dockwise.llm.substring_dedup import branch_edges, joined, text_array
 
 UNIT = repeats.Unit(width=200, part=32, of_words=False)
 
 #: Bytes of text in one index, unless a single group is larger.
 BLOCK_BYTES = 1 << 20
 
+#: Different texts around one anchor that an index takes in.
+CROWD = 20_000
+
 #: Ends every text in an index; the byte never occurs in UTF-8.
 END = 0xFF
 
@@ -175,6 +178,15 @@ def branch_matches(docs: DataFrame, contents: DataFrame, unit: repeats.Unit) ->
             .mapInArrow(index, "anchor long, content long, low int, high int"))
 
 
+def crowd_matches(docs: DataFrame, contents: DataFrame, unit: repeats.Unit) -> DataFrame:
+    """The same as :func:`branch_matches` for groups too large for one task:
+    their strings meet one by one in an aggregate."""
+    edges = branch_edges(docs, contents, unit)
+    again = edges.groupBy("anchor", "edge").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    return edges.join(again, ["anchor", "edge"]).select(
+        "anchor", "content", F.col("place").alias("low"), (F.col("place") + 1).alias("high"))
+
+
 def repeated_ranges(docs: DataFrame, unit: repeats.Unit = UNIT) -> DataFrame:
     """(doc_id, digest, start, end): byte ranges covered by strings of the
     unit's width that also start anywhere else, in the same document too."""
@@ -183,7 +195,10 @@ def repeated_ranges(docs: DataFrame, unit: repeats.Unit = UNIT) -> DataFrame:
     straight = again.filter(~F.col("branches")).select("doc_id", "digest", "start", end.alias("end"))
 
     contents = repeats.branch_contents(again)
-    matches = (branch_matches(docs, contents, unit).groupBy("anchor", "content")
+    crowds = contents.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > CROWD).select("anchor")
+    matches = (branch_matches(docs, contents.join(crowds, "anchor", "left_anti"), unit)
+               .unionByName(crowd_matches(docs, contents.join(crowds, "anchor", "left_semi"), unit))
+               .groupBy("anchor", "content")
                .agg(F.collect_list(F.struct("low", "high")).alias("matches")))
     known = contents.select("anchor", "content", (F.col("n_paths") > 1).alias("copied")).join(
         matches, ["anchor", "content"], "left")

@@ -42,8 +42,10 @@ def test_removed_bytes_match_all_strings(spark, monkeypatch):
         texts.append(text)
     rows = [*enumerate(texts), (8, texts[8]), (None, texts[9]), (10, texts[11]), (60, fresh(30000))]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, low string").repartition(4)
-    for block in (long_matches.BLOCK_BYTES, 3000):  # in one index and in many
+    # In one index and in many; with all groups in an index and with few.
+    for block, crowd in ((long_matches.BLOCK_BYTES, long_matches.CROWD), (3000, 4)):
         monkeypatch.setattr(long_matches, "BLOCK_BYTES", block)
+        monkeypatch.setattr(long_matches, "CROWD", crowd)
         got = sorted((tuple(r) for r in long_matches.matches_report(docs).collect()), key=str)
         assert got == expected(rows)
     assert long_matches.matches_report(docs.limit(0)).count() == 0
