@@ -62,9 +62,9 @@ def forecast_backtest(readings: DataFrame, days: int = 7) -> DataFrame:
     levels = slot_levels(readings)
     last = F.to_date(F.lit(readings.agg(F.max("ingestion_timestamp").alias("m")).first()["m"]).cast("timestamp"))
     ahead = F.explode(F.sequence(F.lit(1), F.lit(WEEKS_BACK))).alias("_weeks")
+    later = F.timestamp_micros(F.unix_micros("slot") + F.col("_weeks").cast("long") * WEEK_MICROS)
     past = (levels.select(*STATION, "slot", "level", ahead)
-            .select(*STATION, F.timestamp_micros(F.unix_micros("slot") + F.col("_weeks").cast("long") * WEEK_MICROS).alias("slot"),
-                    "level", "_weeks")
+            .select(*STATION, later.alias("slot"), "level", "_weeks")
             .groupBy(*STATION, "slot").agg(F.avg("level").alias("_forecast"),
                                            F.max(F.when(F.col("_weeks") == 1, F.col("level"))).alias("_naive")))
     tested = levels.where(F.to_date("slot") > F.date_sub(last, days))

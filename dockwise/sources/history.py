@@ -97,7 +97,8 @@ def append_history(readings: DataFrame, path: str, batch_id: str | None = None)
 
 def _overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Replace exactly the partitions present in ``rows``. The rows are first
-    written complete beside the history: they may be derived from it, and a replacement cut short is finished from there by the next writer."""
+    written complete beside the history: they may be derived from it, and a
+    replacement cut short is finished from there by the next writer."""
     stage = f"{path}-replacements/{uuid.uuid4().hex}"
     _write_complete(rows, stage)
     _apply_replacement(spark, path, stage)
