@@ -1,11 +1,11 @@
 """Personal data: direct identifiers, and terms that give them away.
 
 Identifiers (mail addresses, IP addresses, payment cards, phone numbers) are
-found by form. Masking them is not enough where the words around them occur
-with hardly anybody else, so the corpus tells how much each nearby term
-reveals: with ``p = documents with both / documents with the term``, a term
-leaves ``-log2(p)`` bits of doubt about the identifier. Terms that leave less
-than ``DOUBT_BITS`` are masked as well.
+found by form. Masking them is not enough where other words of their texts
+occur with hardly anybody else, so the corpus tells how much each term reveals:
+with ``p`` the estimated share of the term's texts that hold the identifier, it
+leaves ``-log2(p)`` bits of doubt. Terms that leave less than ``DOUBT_BITS``
+are masked as well, wherever they stand in a text with that identifier.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.llm import spans
+from dockwise.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -28,10 +29,6 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"[\p{L}\p{N}]{3,}"
 TERM_KIND = "term"
 
-#: Characters of context on each side of an identifier.
-REACH = 60
-#: Different contexts in which a term must accompany an identifier.
-SUPPORT = 3
 #: Doubt about the identifier that a term must leave to be kept.
 DOUBT_BITS = 1.0
 
@@ -67,76 +64,107 @@ def identifier_spans(text: Column) -> Column:
 
 
 def _located(docs: DataFrame) -> DataFrame:
-    """(row, doc_id, digest, spans); rows with equal id and text are alike."""
+    """(row, digest, spans); rows with equal text are alike."""
     text = F.coalesce(F.col("row.text"), F.lit(""))
     return (docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-            .select("row", F.col("row.doc_id").alias("doc_id"), F.xxhash64(text).alias("digest"),
-                    identifier_spans(text).alias("spans")))
-
-
-def _nearby_terms(located: DataFrame) -> DataFrame:
-    """(doc_id, digest, entity, context, term, start, end): the terms around
-    each identifier that are no part of an identifier themselves."""
-    text = F.col("row.text")
-    one = (located.withColumn("s", F.explode(F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end")))))
-           .withColumn("from", F.greatest(F.col("s.start") - REACH, F.lit(0)))
-           .withColumn("around", F.substring(text, F.col("from") + 1,
-                                             F.col("s.end") + REACH - F.col("from"))))
-    edge = F.length("around")
-    cut = ((F.col("t.start") == 0) & (F.col("from") > 0)) | (
-        (F.col("t.end") == edge) & (F.col("from") + edge < F.length(text)))
-    begin, end = F.col("from") + F.col("t.start"), F.col("from") + F.col("t.end")
-    return (one.withColumn("t", F.explode(spans.find_spans(F.col("around"), TERM, TERM_KIND, len(KINDS))))
-            .filter(~cut & ~F.exists("spans", lambda s: (s["start"] < end) & (begin < s["end"])))
-            .select("doc_id", "digest",
-                    F.substring(text, F.col("s.start") + 1, F.col("s.end") - F.col("s.start")).alias("entity"),
-                    F.xxhash64("around").alias("context"),
-                    F.lower(F.substring(text, begin + 1, end - begin)).alias("term"),
-                    begin.alias("start"), end.alias("end")))
-
-
-def _term_documents(docs: DataFrame) -> DataFrame:
-    """How many different texts of the corpus hold each term."""
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    return (docs.select(F.explode(terms).alias("term"))
-            .groupBy("term").agg(F.count("*").alias("n_term")))
-
-
-def disclosing_terms(docs: DataFrame, nearby: DataFrame | None = None) -> DataFrame:
-    """(entity, term, doubt_bits) of the terms that give an identifier away.
-
-    Copies of one passage are one context, so they don't make its words look
-    telling; a term needs ``SUPPORT`` contexts.
+            .select("row", F.xxhash64(text).alias("digest"), identifier_spans(text).alias("spans")))
+
+
+def _terms(text: Column) -> Column:
+    """The different terms of a text, in lower case."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+    return F.array_distinct(F.transform(found, F.lower))
+
+
+def _different_texts(docs: DataFrame) -> DataFrame:
+    """(digest, text): copies count once, so they don't make words look telling."""
+    return (docs.select(F.xxhash64("text").alias("digest"), "text").filter(F.length("text") > 0)
+            .dropDuplicates(["digest"]))
+
+
+def _holders(docs: DataFrame) -> DataFrame:
+    """(digest, text, spans, entities) of the different texts with identifiers.
+    Others are left out before texts are dealt out to find the copies."""
+    entity = F.transform("spans", lambda s: F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]))
+    with_some = docs.filter(F.size(identifier_spans(F.col("text"))) > 0)
+    return (_different_texts(with_some).withColumn("spans", identifier_spans(F.col("text")))
+            .withColumn("entities", F.array_distinct(entity)))
+
+
+def _parties(held: DataFrame) -> DataFrame:
+    """(entity, party, n_entity): identifiers of exactly the same texts are one
+    party, since the same terms give them away."""
+    one = held.select("digest", F.explode("entities").alias("entity"))
+    return (one.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor("digest").alias("x"),
+                                      F.bit_xor(F.xxhash64("digest")).alias("y"))
+            .select("entity", F.xxhash64("n_entity", "x", "y").alias("party"), "n_entity"))
+
+
+def _telling(texts: DataFrame, held: DataFrame, parties: DataFrame) -> DataFrame:
+    """(digest, party, term, doubt_bits) for each telling term of each text.
+
+    The estimate is Laplace's rule of succession, so that few texts count as
+    weak evidence, less the share of all texts that hold the identifier anyway.
+    Terms too common to pass even if all the identifier's texts have them are
+    left out beforehand.
     """
-    nearby = _nearby_terms(_located(docs)) if nearby is None else nearby
-    together = (nearby.groupBy("entity", "term", "context").agg(F.count_distinct("doc_id", "digest").alias("n"))
-                .groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("n").alias("n_both"))
-                .filter(F.col("contexts") >= SUPPORT))
-    doubt = F.log2(F.col("n_term") / F.least("n_both", "n_term"))
-    return (_term_documents(docs).join(together, "term")
-            .select("entity", "term", doubt.alias("doubt_bits"))
-            .filter(F.col("doubt_bits") < DOUBT_BITS))
+    n_terms = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("n_term"))
+    around = spans.replace_spans(F.col("text"), F.col("spans"), lambda s: F.lit(" "))
+    terms = held.select("digest", F.explode(_terms(around)).alias("term")).join(n_terms, "term")
+    present = (held.select("digest", F.explode("entities").alias("entity")).join(parties, "entity")
+               .select("digest", "party", "n_entity").distinct())
+    together = (terms.join(present, "digest").filter(F.col("n_term") + 2 < 2 ** DOUBT_BITS * (F.col("n_entity") + 1))
+                .select("digest", "party", "term", "n_term", "n_entity").checkpoint())
+    share = ((F.col("n_both") + 1) / (F.col("n_term") + 2)
+             - F.col("n_entity") / F.lit(max(1, texts.select("digest").count())))
+    telling = (together.groupBy("party", "term", "n_term", "n_entity").agg(F.count("*").alias("n_both"))
+               .withColumn("share", share).filter(F.col("share") > 2 ** -DOUBT_BITS)
+               .select("party", "term", (-F.log2("share")).alias("doubt_bits")))
+    return together.select("digest", "party", "term").join(telling, ["party", "term"])
+
+
+def _judged(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts with identifiers, their parties and their telling terms."""
+    checkpoint_root(docs.sparkSession)
+    held = _holders(docs).checkpoint()
+    parties = _parties(held)
+    return held, parties, _telling(_different_texts(docs), held, parties)
+
+
+def disclosing_terms(docs: DataFrame) -> DataFrame:
+    """(entity, term, doubt_bits) of the terms that give an identifier away."""
+    _, parties, telling = _judged(docs)
+    return (telling.select("party", "term", "doubt_bits").distinct().join(parties, "party")
+            .select("entity", "term", "doubt_bits"))
+
+
+def _term_spans(held: DataFrame, telling: DataFrame) -> DataFrame:
+    """(text_digest, terms): where the telling terms of each text stand, except
+    for those that are part of an identifier."""
+    own = telling.groupBy("digest").agg(F.collect_set("term").alias("own"))
+    found = spans.find_spans(F.col("text"), TERM, TERM_KIND, len(KINDS),
+                             lambda hit: F.array_contains("own", F.lower(hit)))
+    apart = F.filter("found", lambda t: ~F.exists(
+        "spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return (held.join(own, "digest").withColumn("found", found)
+            .select(F.col("digest").alias("text_digest"), apart.alias("terms")))
 
 
 def scan(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """(row, spans): identifiers and disclosing terms of every document.
 
-    Null text counts as empty. Rows with the same id and text get the same
-    spans; a null id is an id like any other. Without ``keep_text``, ``row``
-    holds only the id, which keeps texts out of the shuffle.
+    Null text counts as empty. Rows with the same text get the same spans.
+    Without ``keep_text``, ``row`` holds only the id, which keeps texts out of
+    the shuffle.
     """
-    nearby = _nearby_terms(_located(docs))
-    telling = disclosing_terms(docs, nearby).select("entity", "term")
-    extra = (nearby.join(telling, ["entity", "term"])
-             .groupBy(F.col("doc_id").alias("id"), F.col("digest").alias("text_digest"))
-             .agg(F.collect_set(F.struct("start", "end", F.lit(len(KINDS)).alias("rank"),
-                                         F.lit(TERM_KIND).alias("kind"))).alias("terms")))
+    held, _, telling = _judged(docs)
+    # Stored, so that the join below can split a text with very many copies.
+    extra = _term_spans(held, telling).checkpoint()
     rows = _located(docs)
     if not keep_text:
         rows = rows.withColumn("row", F.struct("row.doc_id"))
-    return (rows.join(extra, rows["doc_id"].eqNullSafe(extra["id"])
-                      & (rows["digest"] == extra["text_digest"]), "left")
+    return (rows.join(extra, rows["digest"] == extra["text_digest"], "left")
             .select("row", spans.ordered(
                 F.col("spans"), F.coalesce(F.col("terms"), F.array().cast(spans.SPAN_TYPE))).alias("spans")))
 

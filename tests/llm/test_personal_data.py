@@ -67,3 +67,15 @@ def test_telling_terms_are_found_and_removed(spark):
     assert clean[3] == "note 3 from  writes <email> about the item3"
     assert clean[12] == rows[7][1]
     assert personal_data.sanitise(docs.limit(0)).count() == 0
+
+
+def test_terms_of_identifiers_seen_once_are_masked_everywhere(spark):
+    # An invented person: one address in one text, the name also far from it.
+    far = "the note writes about that thing " * 10
+    rows = [(0, f"Quillfeather {far} zed@mail.example.com {far} quillfeather"), (1, "other@mail.example.com the note")]
+    rows += [(10 + i, f"{far} and thing{i}") for i in range(20)]
+    docs = spark.createDataFrame(rows + [(90 + i, rows[1][1]) for i in range(60)], "doc_id long, text string")
+    told = {(r.entity, r.term) for r in personal_data.disclosing_terms(docs).collect()}
+    assert told == {("zed@mail.example.com", "quillfeather")}
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(docs).collect()}
+    assert clean[0] == f" {far} <email> {far} " and clean[1] == clean[95] == "<email> the note"
