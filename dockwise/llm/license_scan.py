@@ -1,13 +1,16 @@
 """Licence detection by digests of canonical texts.
 
-Case, punctuation, copyright lines and equivalent spellings are normalised
-away; what is left is hashed and joined with the digests of known licences.
-The whole text of a document is looked up, and so is each of its paragraphs
-and lines, since a notice often stands inside a longer text.
+Case, punctuation, titles, copyright lines and equivalent spellings are
+normalised away; what is left is hashed and joined with the digests of known
+licences. The whole text of a document is looked up, and so is each of its
+lines, paragraphs and runs of paragraphs, since a notice or a full licence
+often stands inside a longer text.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,20 @@ EQUIVALENT_SPELLINGS = {
     "honour": "honor", "noncommercial": "non commercial", "merchantibility": "merchantability",
 }
 
-#: Known licences: identifier and a text or notice that stands for it.
+#: Titles that may stand above a licence or be left out.
+TITLE = (r"(?m)^[\W_&&[^\n]]*+(?:the )?(?:mit|isc|apache|mozilla public|gnu (?:lesser |library )?general public|"
+         r"(?:(?:new|revised|modified|simplified) )?bsd(?: [23][- ]clause)?)(?: [\"'][a-z0-9 -]+[\"'])? licen[sc]e"
+         r"(?: \((?:mit|isc|x11|expat)\))?(?:,? version [0-9.]+)?[\W_&&[^\n]]*$")
+
+#: A number before a list item, which starts a paragraph of its own.
+ITEM = r"(?m)^[\W_&&[^\n]]*+[0-9]{1,2}[.)][\x20\t]+"
+
+#: Full texts, named by their licence.
+TEXTS = Path(__file__).with_name("licenses")
+#: What follows this line explains how to apply the licence; many copies lack it.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+#: Known notices and short licences: identifier and a text that stands for it.
 KNOWN_LICENSES = (
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -60,36 +76,54 @@ ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFT
 )
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """(license, text) of the full texts, with and without what follows the terms."""
+    texts = [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    return texts + [(name, text.split(END_OF_TERMS)[0] + END_OF_TERMS) for name, text in texts if END_OF_TERMS in text]
+
+
 def _canonical(text: Column) -> Column:
     """Lower-case words and single spaces; line ends stay, for the parts."""
     plain = F.regexp_replace(F.lower(text), r"(?m)^[\W_&&[^\n]]*+(?:copyright|©|\(c\)|all rights reserved).*$", "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]++", " ")
+    plain = F.regexp_replace(F.regexp_replace(plain, TITLE, ""), r"[^\p{L}\p{N}\n]++", " ")
     for other, usual in EQUIVALENT_SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(usual))
     return plain
 
 
 def _digests(text: Column) -> Column:
-    """Digests of the whole text, its paragraphs and its lines, with the
-    first marked. Empty parts have none."""
+    """Digests of the whole text, its lines and its paragraphs. Paragraphs have
+    their place ``at`` and their number ``n``. Empty parts have no digest."""
     def joined(part: Column) -> Column:
         return F.trim(F.regexp_replace(part, r"[ \n]+", " "))
 
-    def digests(plain: Column) -> Column:
-        parts = F.array_distinct(F.concat(F.split(plain, r"\n *\n"), F.split(plain, "\n")))
-        units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), joined(plain).alias("part"))),
-                         F.transform(parts, lambda p: F.struct(F.lit(False).alias("whole"), joined(p).alias("part"))))
-        return F.transform(F.filter(units, lambda u: u["part"] != ""), lambda u: F.struct(
-            u["whole"].alias("whole"), F.sha2(u["part"], 256).alias("digest")))
+    def filled(parts: Column) -> Column:
+        return F.filter(F.transform(parts, joined), lambda p: p != "")
+
+    def unit(part: Column, whole: bool, at: Column, n: Column) -> Column:
+        return F.struct(F.lit(whole).alias("whole"), at.cast("int").alias("at"), n.cast("int").alias("n"),
+                        F.sha2(part, 256).alias("digest"))
 
-    return bind(_canonical(text), digests)
+    none = F.lit(None)
+    singles = bind(_canonical(text), lambda plain: F.concat(
+        F.transform(filled(F.array(plain)), lambda p: unit(p, True, none, none)),
+        F.transform(F.array_distinct(filled(F.split(plain, "\n"))), lambda p: unit(p, False, none, none))))
+    blocks = F.split(_canonical(F.regexp_replace(text, ITEM, "\n")), r"\n *\n")
+    paragraphs = bind(filled(blocks), lambda parts: F.transform(
+        parts, lambda p, i: unit(p, False, i, F.size(parts))))
+    return F.concat(singles, paragraphs)
 
 
 def known_digests(spark: SparkSession, known: DataFrame | None = None) -> DataFrame:
-    """(license, known_digest) of a table (license, text), by default the list above."""
-    known = known if known is not None else spark.createDataFrame(KNOWN_LICENSES, "license string, text string")
-    return (known.select("license", F.filter(_digests(F.col("text")), lambda d: d["whole"]).alias("d"))
-            .select("license", F.explode("d.digest").alias("known_digest")).distinct())
+    """(license, entry, place, length, known_digest) of a table (license, text),
+    by default the texts above: each whole text, and the paragraphs of those
+    with several, which count only together."""
+    known = known if known is not None else spark.createDataFrame(
+        [*KNOWN_LICENSES, *full_texts()], "license string, text string")
+    one = known.select("license", F.sha2("text", 256).alias("entry"), F.explode(_digests(F.col("text"))).alias("d"))
+    return (one.filter(F.col("d.whole") | (F.col("d.n") > 1))
+            .select("license", "entry", F.coalesce("d.at", F.lit(0)).alias("place"),
+                    F.coalesce("d.n", F.lit(1)).alias("length"), F.col("d.digest").alias("known_digest")).distinct())
 
 
 def license_report(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -102,10 +136,18 @@ def license_report(docs: DataFrame, known: DataFrame | None = None) -> DataFrame
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", F.xxhash64(text).alias("text_digest"))
     parts = docs.select("doc_id", F.xxhash64(text).alias("text_digest"), F.explode(_digests(text)).alias("d"))
-    found = (parts.join(known_digests(docs.sparkSession, known), F.col("d.digest") == F.col("known_digest"))
-             .groupBy(F.col("doc_id").alias("id"), F.col("text_digest").alias("digest"))
+    # The paragraphs of a licence stand in its order, without others between
+    # them, if all are as far from their places in the licence.
+    runs = (parts.join(known_digests(docs.sparkSession, known), F.col("d.digest") == F.col("known_digest"))
+            .filter((F.col("length") == 1) | F.col("d.at").isNotNull())
+            .withColumn("shift", F.col("d.at") - F.col("place"))
+            .groupBy("doc_id", "text_digest", "license", "entry", "length", "shift")
+            .agg(F.size(F.collect_set("place")).alias("places"),
+                 F.max(F.col("d.whole") | F.coalesce(F.col("d.n") == F.col("length"), F.lit(False))).alias("whole"))
+            .filter(F.col("places") == F.col("length")))
+    found = (runs.groupBy(F.col("doc_id").alias("id"), F.col("text_digest").alias("digest"))
              .agg(F.array_sort(F.collect_set("license")).alias("found"),
-                  F.min(F.when(F.col("d.whole"), F.col("license"))).alias("whole_license")))
+                  F.min(F.when(F.col("whole"), F.col("license"))).alias("whole_license")))
     return (rows.join(found, rows["doc_id"].eqNullSafe(found["id"]) & (rows["text_digest"] == found["digest"]), "left")
             .select("doc_id", F.coalesce(F.array_join("found", ","), F.lit("")).alias("licenses"),
                     F.coalesce(F.size("found"), F.lit(0)).cast("long").alias("n_licenses"), "whole_license"))

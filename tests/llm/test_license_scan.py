@@ -29,3 +29,17 @@ def test_known_texts_and_notices(spark):
         assert (r.licenses, r.whole_license) == want[1:], r
         assert r.n_licenses == len([x for x in want[1].split(",") if x])
     assert license_scan.license_report(docs.limit(0)).count() == 0
+
+
+def test_full_texts_with_titles_and_inside_longer_texts(spark):
+    full = dict(license_scan.full_texts()[::-1])
+    bulleted = full["BSD-3-Clause"].replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")
+    texts = [("MIT License\n\nCopyright (c) 2020 Some Body\n\n" + MIT, "MIT", "MIT"),
+             ("# Read me\n\nSome words.\n\nThe MIT License (MIT)\n\n" + MIT + "\n\nMore words.", "MIT", None),
+             ("BSD 3-Clause License\n\n" + bulleted, "BSD-3-Clause", "BSD-3-Clause"),
+             (MIT.replace("\n\n", "\n\nNot so.\n\n"), "", None)]
+    texts += [(text, name, name) for name, text in full.items()]
+    texts += [(f"Before.\n\n{text}\n\nAfter.", name, None) for name, text in full.items()]
+    docs = spark.createDataFrame([(i, t[0]) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: (r.licenses, r.whole_license) for r in license_scan.license_report(docs).collect()}
+    assert rows == {i: t[1:] for i, t in enumerate(texts)}
