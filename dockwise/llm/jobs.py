@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.llm import (bpe, decontamination, license_scan, long_matches, near_duplicates, personal_data,
-                          quality_rules, secret_scan, substring_dedup)
+from dockwise.llm import (bpe, decontamination, lexical_search, license_scan, long_matches, near_duplicates,
+                          personal_data, quality_rules, secret_scan, set_join, substring_dedup, token_alignment)
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,3 +57,18 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicates_report(read_documents(spark, sf_dir))
+
+
+def alignment_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return token_alignment.alignment_report(read_documents(spark, sf_dir))
+
+
+def similar_sets_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word shingles."""
+    return set_join.similar_groups(read_documents(spark, sf_dir))
+
+
+def search_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    return lexical_search.search(read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
