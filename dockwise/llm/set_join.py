@@ -85,19 +85,21 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def described(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """One row per document: the digest and size of its shingle set, and the
-    rarest shingles, one of which every text that links to it has as well."""
+    """One row per document: the digest, size and bitmap of its shingle set, and
+    its rarest shingles, one of which every text that links to it has as well."""
     rank = docs.sparkSession.sparkContext.broadcast(np.argsort(np.argsort(counts, kind="stable")).astype(np.int32))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, keys = np.zeros(len(batch), np.int64), np.zeros((len(batch), 2), np.uint64), []
-            taken = np.zeros(len(batch), np.int64)
+            taken, bits = np.zeros(len(batch), np.int64), np.zeros((len(batch), BITMAP), np.uint64)
             for first, n_rows, row, shingle in shingle_sets(batch.column("text")):
                 size = np.bincount(row, minlength=n_rows)
                 start = np.cumsum(size) - size
                 rows = slice(first, first + n_rows)
                 sizes[rows] = size
+                bit = (shingle >> np.uint64(40)).astype(np.int64) % (64 * BITMAP)
+                np.bitwise_or.at(bits[rows], (row, bit // 64), np.uint64(1) << (bit % 64).astype(np.uint64))
                 for side, factor in enumerate((rolling.BASE, rolling.INVERSE)):
                     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(rolling.mix(shingle * factor), dtype=np.uint64)))
                     digests[rows, side] = sums[start + size] - sums[start]
@@ -111,11 +113,13 @@ def described(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             chosen = pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("row", "doc_id", "name")), pa.array(sizes),
-                 pa.array([d.tobytes() for d in digests], pa.binary()), pa.ListArray.from_arrays(offsets, chosen)],
-                ["row", "doc_id", "name", "n_shingles", "digest", "keys"])
+                 *(pa.array([d.tobytes() for d in x], pa.binary()) for x in (digests, bits)),
+                 pa.ListArray.from_arrays(offsets, chosen)],
+                ["row", "doc_id", "name", "n_shingles", "digest", "bits", "keys"])
 
     return _named(docs).select(F.monotonically_increasing_id().alias("row"), "*").mapInArrow(
-        describe, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, name string, n_shingles long, digest binary, keys array<long>")
+        describe, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, name string, n_shingles long, digest binary, "
+                  "bits binary, keys array<long>")
 
 
 def shared_keys(entries: DataFrame) -> DataFrame:
@@ -152,22 +156,14 @@ class Level:
 
 
 class Forest:
-    """Signature trees over the texts of some groups, walked in pairs."""
+    """Signature trees over the sets of some groups, walked in pairs. Nodes
+    whose sets all bear one label are not walked again."""
 
-    def __init__(self, tree: np.ndarray, block: np.ndarray, text: pa.Array):
-        parts = [(first + row, shingle) for first, _, row, shingle in shingle_sets(text)]
-        row, shingle = (np.concatenate(x) for x in zip(*parts))
-        size = np.bincount(row, minlength=len(text))
+    def __init__(self, members: pa.Table):
+        tree, block, size = (members[c].to_numpy() for c in ("tree", "block", "n_shingles"))
         self.rows = np.lexsort((size, block, tree))
         tree, block, self.size = tree[self.rows], block[self.rows], size[self.rows]
-        start = (np.cumsum(size) - size)[self.rows]
-        place, owner = _spread(start, self.size)
-        bit = (shingle[place] >> np.uint64(40)).astype(np.int64) % (64 * BITMAP)
-        self.start = np.cumsum(self.size) - self.size
-        self.shingle = np.unique(shingle[place], return_inverse=True)[1]
-
-        bits = np.zeros((len(tree), BITMAP), np.uint64)
-        np.bitwise_or.at(bits, (owner, bit // 64), np.uint64(1) << (bit % 64).astype(np.uint64))
+        bits = np.frombuffer(b"".join(members["bits"].to_pylist()), np.uint64).reshape(-1, BITMAP)[self.rows]
         spare = self.size - -(-self.size * PERCENT // 100)
         none = np.zeros(0, np.int64)
         self.levels = [Level(bits, self.size, self.size, np.bitwise_count(bits).sum(1, dtype=np.int64) - spare, none, none)]
@@ -186,11 +182,11 @@ class Forest:
         heads = np.flatnonzero(np.append(True, root[1:] != root[:-1]))
         first = np.flatnonzero(np.append(True, tree[heads][1:] != tree[heads][:-1]))
         self.roots = first, np.append(first[1:], len(heads)) - 1
-        self.label = np.arange(len(tree))
-        self.links: list[tuple[int, int]] = []
+        self.label = np.arange(1, len(tree) + 1)
 
-    def linked_rows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of rows that connect all texts which similar pairs connect."""
+    def walk(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of sets that can be similar, some at a time. Labels may change
+        in between."""
         waiting = [(len(self.levels) - 1, *self.roots)]
         while waiting:
             height, p, q = waiting.pop()
@@ -200,7 +196,7 @@ class Forest:
             keep = self._may_link(height, p, q)
             p, q = p[keep], q[keep]
             if not height:
-                self._compare(p, q)
+                yield p, q
             elif len(p):
                 level = self.levels[height]
                 place, of = _spread(np.zeros(len(p), np.int64), level.children[p] * level.children[q])
@@ -208,8 +204,6 @@ class Forest:
                 b = level.first[q][of] + place % level.children[q][of]
                 half = (p != q)[of] | (a < b) | ((a == b) & (height > 1))
                 waiting.append((height - 1, a[half], b[half]))
-        a, b = np.array(self.links, np.int64).reshape(-1, 2).T
-        return self.rows[a], self.rows[b]
 
     def _may_link(self, height: int, p: np.ndarray, q: np.ndarray) -> np.ndarray:
         """Whether texts below two nodes can be similar and are not all linked."""
@@ -222,6 +216,27 @@ class Forest:
                 & (100 * level.high[p] >= PERCENT * level.low[q]) & (100 * level.high[q] >= PERCENT * level.low[p])
                 & (np.minimum(low[p], low[q]) < np.maximum(high[p], high[q])))
 
+
+class Comparison:
+    """Compares the texts of a forest exactly, and links similar ones."""
+
+    def __init__(self, members: pa.Table):
+        self.forest = Forest(members)
+        self.label, self.size = self.forest.label, self.forest.size
+        parts = [(first + row, shingle) for first, _, row, shingle in shingle_sets(members["text"].combine_chunks())]
+        row, shingle = (np.concatenate(x) for x in zip(*parts))
+        size = np.bincount(row, minlength=len(members))
+        self.start = (np.cumsum(size) - size)[self.forest.rows]
+        self.shingle = np.unique(shingle, return_inverse=True)[1]
+        self.links: list[tuple[int, int]] = []
+
+    def linked_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of rows that connect all texts which similar pairs connect."""
+        for a, b in self.forest.walk():
+            self._compare(a, b)
+        a, b = np.array(self.links, np.int64).reshape(-1, 2).T
+        return self.forest.rows[a], self.forest.rows[b]
+
     def _compare(self, a: np.ndarray, b: np.ndarray) -> None:
         """Compares texts exactly, each with one other at first, then with four
         times as many: most are soon linked and need no further comparison."""
@@ -246,20 +261,22 @@ class Forest:
         return 100 * common >= PERCENT * (self.size[a] + self.size[b] - common)
 
     def _link(self, a: np.ndarray, b: np.ndarray) -> None:
-        parent = self.label
+        """Gives linked texts one label: that of their first one, whose place
+        it names, counted from 1."""
+        label = self.label
 
-        def root(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = x = parent[parent[x]]
+        def first(x: int) -> int:
+            while label[x] != x + 1:
+                x = int(label[x]) - 1
             return x
 
         for x, y in zip(a.tolist(), b.tolist()):
-            x_root, y_root = root(x), root(y)
-            if x_root != y_root:
-                parent[max(x_root, y_root)] = min(x_root, y_root)
+            one, other = first(x), first(y)
+            if one != other:
+                label[max(one, other)] = min(one, other) + 1
                 self.links.append((x, y))
-        while (parent[parent] != parent).any():
-            parent[:] = parent[parent]
+        while (label[label - 1] != label).any():
+            label[:] = label[label - 1]
 
 
 def _spread(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -283,22 +300,37 @@ def _whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held
 
 
+def candidates(nodes: DataFrame) -> DataFrame:
+    """The sets that may be similar to another one of their tree, judged by
+    sizes and bitmaps alone, so that no other texts need to move."""
+    entries = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
+    members = tree_rows(entries).join(nodes.select("node", "name", "n_shingles", "bits"), "node")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_trees(batches):
+            forest = Forest(table)
+            for a, b in forest.walk():
+                forest.label[a] = forest.label[b] = 0
+            kept = np.zeros(len(table), bool)
+            kept[forest.rows[forest.label == 0]] = True
+            yield from table.filter(pa.array(kept)).combine_chunks().to_batches()
+
+    grouped = members.repartition("tree").sortWithinPartitions("tree")
+    return grouped.mapInArrow(judge, members.schema)
+
+
 def similar_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links (a, b) that connect the sets which pairs of similar ones connect."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "set-trees")
-    tree_rows(nodes.select("node", "n_shingles", F.explode("keys").alias("key"))).write.parquet(path)
-    rows = spark.read.parquet(path)
-    wanted = nodes.join(rows.select("node").distinct(), "node").select("node", "name")
-    texts = _named(docs).join(wanted, "name").select("node", "text").dropDuplicates(["node"])
+    candidates(nodes).write.parquet(path)
+    members = spark.read.parquet(path).join(_named(docs).select("name", "text"), "name").drop("name")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_trees(batches):
-            forest = Forest(table["tree"].to_numpy(), table["block"].to_numpy(), table["text"].combine_chunks())
-            a, b = forest.linked_rows()
+            a, b = Comparison(table).linked_rows()
             yield pa.RecordBatch.from_arrays([pa.array(table["node"].to_numpy()[x]) for x in (a, b)], ["a", "b"])
 
-    grouped = rows.join(texts, "node").repartition("tree").sortWithinPartitions("tree")
-    return grouped.select("tree", "block", "node", "text").mapInArrow(link, "a long, b long")
+    return members.repartition("tree").sortWithinPartitions("tree").mapInArrow(link, "a long, b long")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -314,7 +346,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     stored = spark.read.parquet(path)
     firsts = stored.filter("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least"))
     nodes = stored.join(firsts.select(F.col("node").alias("row")), "row").select(
-        F.col("row").alias("node"), "name", "n_shingles", "keys")
+        F.col("row").alias("node"), "name", "n_shingles", "bits", "keys")
     labels = component_labels(similar_sets(docs, nodes))
     labelled = firsts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     ids = labelled.groupBy("label").agg(F.min("least").alias("component_id"))
