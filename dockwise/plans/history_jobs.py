@@ -28,9 +28,7 @@ def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_history(spark: SparkSession, readings: DataFrame, label: str) -> str:
     """Write readings as a new partitioned history; returns its location."""
     path = f"{scratch_path(spark, label)}/history"
-    if not history.append_history(readings, path):
-        spark.createDataFrame([], schemas.READINGS).write.mode("overwrite").partitionBy(
-            *history.PARTITION_COLUMNS).parquet(path)
+    history.write_batch(readings, path, "first")
     return path
 
 
@@ -88,13 +86,14 @@ def dedup_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compact_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the history, register it, compact every partition into few
-    files with a per-partition location swap, and read the table back."""
+    """Store the history, register it, compact every partition into few files,
+    and read the table back."""
     readings = _readings(spark, base_dir)
     path = store_history(spark, readings, "compact")
     table = f"reading_history_{uuid.uuid4().hex[:8]}"
     history.create_history_table(spark, table, path)
-    history.compact_partitions(spark, table, scratch_path(spark, "compacted"))
+    history.compact_partitions(spark, path)
+    history.refresh_history_table(spark, table, path)
     return spark.table(table).select(*schemas.READING_COLUMNS)
 
 

@@ -91,23 +91,10 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def move_files(spark: SparkSession, source: str, target: str, prefix: str) -> int:
-    """Move the data files under ``source`` to the same sub-folders of
-    ``target``, their names led by ``prefix``; returns how many were left to
-    move. Each file moves in one step, so a repeated call only finishes."""
-    src, fs = _fs_path(spark, source)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    base = fs.getFileStatus(src).getPath().toString()
-    found, files = [], fs.listFiles(src, True)
-    while files.hasNext():
-        found.append(files.next().getPath())
-    data = [f for f in found if f.getName().startswith("part-")]
-    for f in data:
-        folder = path(target + f.getParent().toString()[len(base):])
-        fs.mkdirs(folder)
-        if not fs.rename(f, path(folder, f"{prefix}-{f.getName()}")):
-            raise OSError(f"could not move {f} to {folder}")
-    return len(data)
+def list_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern of the file system."""
+    p, fs = _fs_path(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(p) or []]
 
 
 def mark(spark: SparkSession, path: str) -> None:

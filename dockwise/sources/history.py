@@ -1,16 +1,21 @@
-"""The reading history: Parquet partitioned by ``date`` then ``city``.
+"""The reading history: Parquet partitioned by ``batch``, ``date`` and ``city``.
+
+Every write adds one batch with Spark's own partitioned write; its success file
+makes the batch visible, all at once, and files never change afterwards. A batch
+that takes the place of earlier partitions (corrected polls, compacted files)
+names them in a small table beside the history, and readers leave those out from
+the moment it is complete. So rows added in the meantime stay, a stop at any
+point leaves the history as it was, and a repeated batch adds nothing.
 
 Writes cluster rows by partition with a REBALANCE hint and an explicit task
 count, so each date and city gets few files, writes use every core, and
 adaptive execution still splits an outsized partition (one hot city-day
-cannot pin a single task). Replacements touch
-only the partitions they change, through dynamic partition overwrite.
+cannot pin a single task).
 """
 
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +23,51 @@ from pyspark.sql import types as T
 
 from dockwise import schemas
 from dockwise.functions.clock import instant_from_epoch_nanos
-from dockwise.session import list_folders, mark, move_files, path_exists
+from dockwise.session import list_folders, list_matches, path_exists
 
 PARTITION_COLUMNS = ["date", "city"]
 
 
+#: Names a stored partition in one text.
+PARTITION_NAME = "concat_ws('\\n', batch, cast(date AS string), city)"
+
+
+def _batches(spark: SparkSession, path: str) -> tuple[set[str], set[str]]:
+    """The names of all batches, and of those that are complete."""
+    names = {f.removeprefix("batch=") for f in list_folders(spark, path) if f.startswith("batch=")}
+    return names, {f.split("/")[-2].removeprefix("batch=") for f in list_matches(spark, f"{path}/batch=*/_SUCCESS")}
+
+
+def replaced_partitions(spark: SparkSession, path: str) -> list[str]:
+    """Stored partitions whose place a complete batch has taken, by name. Their
+    files are no longer read and may be removed when no reader uses them."""
+    if not path_exists(spark, f"{path}-replaced"):
+        return []
+    records = spark.read.schema("name string, by string").parquet(f"{path}-replaced")
+    return sorted(r["name"] for r in records.where(F.col("by").isin(sorted(_batches(spark, path)[1]))).distinct().collect())
+
+
+def _visible(spark: SparkSession, path: str) -> str:
+    """The SQL condition on partition columns that visible rows fulfil."""
+    names, complete = _batches(spark, path)
+    hidden = {"batch": sorted(names - complete), PARTITION_NAME: replaced_partitions(spark, path)}
+    return " AND ".join(["true", *(f"{column} NOT IN ({', '.join(map(_sql_text, values))})"
+                                   for column, values in hidden.items() if values)])
+
+
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The visible rows of a history, with the batch that holds each."""
+    schema = T.StructType([*schemas.READINGS.fields, T.StructField("batch", T.StringType())])
+    return spark.read.schema(schema).parquet(path).where(_visible(spark, path))
+
+
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored row with the declared twelve-column schema; ``date`` and
-    ``city`` come from the partition folders (or the file, for a flat table)."""
-    return spark.read.schema(schemas.READINGS).parquet(path).select(*schemas.READING_COLUMNS)
+    """Every visible row with the declared twelve-column schema; ``date`` and
+    ``city`` come from the partition folders, or from the files of a table that
+    is stored without batches."""
+    if not any(f.startswith("batch=") for f in list_folders(spark, path)):
+        return spark.read.schema(schemas.READINGS).parquet(path).select(*schemas.READING_COLUMNS)
+    return stored_rows(spark, path).select(*schemas.READING_COLUMNS)
 
 
 def write_parallelism(spark: SparkSession) -> int:
@@ -61,29 +102,25 @@ def cluster_by_partition(readings: DataFrame) -> DataFrame:
     return cluster_for_write(readings, PARTITION_COLUMNS)
 
 
-def _write_complete(rows: DataFrame, folder: str) -> None:
-    """Write rows by partition into a folder of their own. Its success marker,
-    which dynamic overwrites don't leave, tells a complete folder."""
-    (cluster_by_partition(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*PARTITION_COLUMNS).parquet(folder))
+def write_batch(rows: DataFrame, path: str, batch_id: str) -> None:
+    """Write rows as a batch of their own; files that a stopped attempt left
+    under its name are replaced."""
+    (cluster_by_partition(rows.select(*schemas.READING_COLUMNS)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(*PARTITION_COLUMNS).parquet(f"{path}/batch={batch_id}"))
 
 
 def publish_batch(rows: DataFrame, path: str, batch_id: str) -> bool:
     """Add a batch to the history exactly once, however often it is repeated.
 
-    The batch is first written complete in a folder beside the history, and
-    its files are then moved in under names that carry the batch id. A repeat after a stop finds the complete batch and only moves
-    what is left; a repeat after the end changes nothing. All writers use this
-    layout, so each can add to a history that another one built. Returns False
-    when the batch has no rows.
+    Batches can be added while others are written, replaced or compacted.
+    Returns False when the batch has no rows.
     """
-    spark = rows.sparkSession
-    finish_replacements(spark, path)
-    stage = f"{path}-batches/{batch_id}"
-    repeated = path_exists(spark, f"{stage}/_SUCCESS")
-    if not repeated:
-        _write_complete(rows.select(*schemas.READING_COLUMNS), stage)
-    return move_files(spark, stage, path, batch_id) > 0 or repeated
+    spark, folder = rows.sparkSession, f"{path}/batch={batch_id}"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        if not path_exists(spark, path) and rows.isEmpty():
+            return False
+        write_batch(rows, path, batch_id)
+    return bool(list_folders(spark, folder))
 
 
 def append_history(readings: DataFrame, path: str, batch_id: str | None = None) -> bool:
@@ -95,33 +132,13 @@ def append_history(readings: DataFrame, path: str, batch_id: str | None = None)
     return publish_batch(readings, path, batch_id or uuid.uuid4().hex)
 
 
-def _overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Replace exactly the partitions present in ``rows``. The rows are first
-    written complete beside the history: they may be derived from it, and a
-    replacement cut short is finished from there by the next writer."""
-    stage = f"{path}-replacements/{uuid.uuid4().hex}"
-    _write_complete(rows, stage)
-    _apply_replacement(spark, path, stage)
-
-
-def _apply_replacement(spark: SparkSession, path: str, stage: str) -> None:
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (cluster_by_partition(scan_history(spark, stage)).write.mode("overwrite")
-         .partitionBy(*PARTITION_COLUMNS).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    mark(spark, f"{stage}/_APPLIED")
-
-
-def finish_replacements(spark: SparkSession, path: str) -> None:
-    """Finish partition replacements that a stop cut short. Every writer does
-    so first; call it before reading a history whose last writer failed."""
-    for name in list_folders(spark, f"{path}-replacements"):
-        stage = f"{path}-replacements/{name}"
-        if path_exists(spark, f"{stage}/_SUCCESS") and not path_exists(spark, f"{stage}/_APPLIED"):
-            _apply_replacement(spark, path, stage)
+def put_in_place(old: DataFrame, rows: DataFrame, path: str) -> None:
+    """Publish ``rows`` in place of the partitions that ``old`` was read from
+    (see :func:`stored_rows`). Readers see either the old rows or the new ones.
+    One history takes one replacement or compaction at a time."""
+    batch_id = uuid.uuid4().hex
+    old.selectExpr(f"{PARTITION_NAME} AS name").distinct().coalesce(1).write.parquet(f"{path}-replaced/by={batch_id}")
+    write_batch(rows, path, batch_id)
 
 
 def replacement_keys(rows: DataFrame) -> DataFrame:
@@ -164,52 +181,48 @@ def touched_partitions(new_rows: DataFrame) -> list[tuple]:
 def replace_polls_in_place(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     """Apply :func:`replace_polls` to a stored history, reading and rewriting
     only the touched date and city partitions. Running it twice with the same
-    rows leaves the same history."""
-    finish_replacements(spark, path)
+    rows leaves the same history, and so does a repeat after a stop."""
     new = new_rows.select(*schemas.READING_COLUMNS)
     parts = touched_partitions(new)
-    if not parts:
-        return
-    in_touched = scan_history(spark, path).where(partitions_filter(parts))
-    rewritten = replace_polls(in_touched, new)
-    _overwrite_partitions(spark, rewritten, path)
+    if parts:
+        old = stored_rows(spark, path).where(partitions_filter(parts))
+        put_in_place(old, replace_polls(old, new), path)
+
+
+def compact_partitions(spark: SparkSession, path: str, dates: list | None = None) -> None:
+    """Rewrite the partitions of a history into few files each.
+
+    ``dates`` limits the work to those days (a daily job compacts yesterday);
+    by default every partition is rewritten. Old files are left in place for a
+    later clean-up.
+    """
+    old = stored_rows(spark, path)
+    if dates is not None:
+        old = old.where(F.col("date").isin(list(dates)))
+    put_in_place(old, old, path)
 
 
 def create_history_table(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Register the partitioned history as an external table and discover
-    its partitions. Returns the partitions with their row counts."""
+    """Register the history by name: an external table over its files, and over
+    it a view of the visible rows. Returns its dates and cities with their row
+    counts. Call :func:`refresh_history_table` after later writes."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.READINGS.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet "
-              f"PARTITIONED BY (date, city) LOCATION '{path}'")
-    spark.catalog.recoverPartitions(table)
+    spark.sql(f"DROP TABLE IF EXISTS {table}_files")
+    spark.sql(f"CREATE TABLE {table}_files ({cols}, batch string) USING parquet "
+              f"PARTITIONED BY (batch, date, city) LOCATION {_sql_text(path)}")
+    refresh_history_table(spark, table, path)
     return spark.table(table).groupBy("date", "city").agg(
         F.count(F.lit(1)).alias("readings_count"))
 
 
-def compact_partitions(spark: SparkSession, table: str, root: str,
-                       dates: list | None = None) -> str:
-    """Rewrite the partitions of a registered history table into few files.
-
-    ``dates`` limits the work to those days (a daily job compacts yesterday);
-    by default every partition is rewritten. The compacted copy is written to
-    a new folder; each partition of the table is then pointed at its new
-    folder with one catalog update, so a reader sees either the old or the
-    new files of a partition. Old files are left in place for a later
-    clean-up. Returns the new folder.
-    """
-    target = f"{root}/compacted-{uuid.uuid4().hex[:12]}"
-    rows = spark.table(table).select(*schemas.READING_COLUMNS)
-    if dates is not None:
-        rows = rows.where(F.col("date").isin(list(dates)))
-    cluster_by_partition(rows).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
-    for day in list_folders(spark, target):
-        for city in list_folders(spark, f"{target}/{day}"):
-            spec = ", ".join(f"{k} = '{_sql_text(unquote(v))}'" for k, v in (x.split("=", 1) for x in (day, city)))
-            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{_sql_text(f'{target}/{day}/{city}')}'")
-    spark.catalog.refreshTable(table)
-    return target
+def refresh_history_table(spark: SparkSession, table: str, path: str) -> None:
+    """Show what was added, replaced or compacted since, in one step: queries
+    see the table either as before or with all of it."""
+    visible = _visible(spark, path)
+    spark.catalog.recoverPartitions(f"{table}_files")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {', '.join(f'`{c}`' for c in schemas.READING_COLUMNS)} "
+              f"FROM {table}_files WHERE {visible}")
 
 
 def _sql_text(s: str) -> str:
-    return s.replace("\\", "\\\\").replace("'", "\\'")
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"

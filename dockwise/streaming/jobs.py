@@ -128,8 +128,8 @@ def shared_history(spark: SparkSession, base_dir: str) -> DataFrame:
     batches = read_reading_batches(spark, base_dir)
     history.replace_polls_in_place(spark, path, history_jobs.winning_batches(batches))
     table = f"reading_history_{uuid.uuid4().hex[:8]}"
+    history.compact_partitions(spark, path)
     history.create_history_table(spark, table, path)
-    history.compact_partitions(spark, table, f"{work}/compacted")
     return spark.table(table).select(*schemas.READING_COLUMNS)
 
 

@@ -191,7 +191,8 @@ def test_compaction_of_selected_dates(spark, base):
     path = history_jobs.store_history(spark, readings, "compact-dates")
     table = "compact_dates_test"
     history.create_history_table(spark, table, path)
-    history.compact_partitions(spark, table, scratch_path(spark, "compacted"), [dt.date(2024, 3, 10)])
+    history.compact_partitions(spark, path, [dt.date(2024, 3, 10)])
+    history.refresh_history_table(spark, table, path)
     assert _bag(spark.table(table)) == _bag(readings)
 
 

@@ -54,31 +54,62 @@ def stations(spark, path):
     return sorted(r.station_id for r in history.scan_history(spark, path).collect())
 
 
-def test_published_batch_counts_once(spark, monkeypatch):
+def test_published_batch_counts_once(spark):
     path = f"{scratch_path(spark, 't-publish')}/history"
     rows = readings(spark, reading("a"), reading("b", city="Bonn"), reading("a"))
-    with monkeypatch.context() as m:
-        m.setattr(history, "move_files", stop)
-        with pytest.raises(Stopped):
-            history.publish_batch(rows, path, "batch-1")
+    # An attempt that was stopped: some files, no success file.
+    rows.limit(1).write.partitionBy("date", "city").option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batch=one")
+    assert stations(spark, path) == []
     for _ in range(2):
-        assert history.publish_batch(rows, path, "batch-1")
+        assert history.publish_batch(rows, path, "one")
         assert stations(spark, path) == ["a", "a", "b"]
 
 
-def test_cut_short_replacement_is_finished(spark, monkeypatch):
+def test_stopped_replacement_changes_nothing(spark, monkeypatch):
     path = f"{scratch_path(spark, 't-replace')}/history"
     history.append_history(readings(spark, reading("a"), reading("b", city="Bonn")), path)
+    new = readings(spark, reading("c"), reading("d"))
     with monkeypatch.context() as m:
-        m.setattr(history, "_apply_replacement", stop)
+        m.setattr(history, "write_batch", stop)
         with pytest.raises(Stopped):
-            history.replace_polls_in_place(spark, path, readings(spark, reading("c"), reading("d")))
-    history.finish_replacements(spark, path)
-    assert stations(spark, path) == ["b", "c", "d"]
+            history.replace_polls_in_place(spark, path, new)
+    assert stations(spark, path) == ["a", "b"]
+    for _ in range(2):
+        history.replace_polls_in_place(spark, path, new)
+        assert stations(spark, path) == ["b", "c", "d"]
     history.append_history(readings(spark, reading("e")), path)
     assert stations(spark, path) == ["b", "c", "d", "e"]
 
 
+def test_rows_added_during_and_after_rewrites_stay(spark, monkeypatch):
+    """A batch arrives while polls are replaced, another while files are
+    compacted, and one afterwards: the table shows each row once."""
+    path = f"{scratch_path(spark, 't-meanwhile')}/history"
+    history.append_history(readings(spark, reading("a"), reading("b", when=NOON.replace(hour=1))), path)
+    history.create_history_table(spark, "meanwhile", path)
+    write = history.write_batch
+
+    def rewrite_while(new_station, rewrite):
+        def write_after_another(rows, *args):
+            write(readings(spark, reading(new_station)), path, new_station)
+            write(rows, *args)
+        with monkeypatch.context() as m:
+            m.setattr(history, "write_batch", write_after_another)
+            rewrite()
+        history.refresh_history_table(spark, "meanwhile", path)
+        return sorted(r.station_id for r in spark.table("meanwhile").collect())
+
+    replaced = rewrite_while("x", lambda: history.replace_polls_in_place(spark, path, readings(spark, reading("c"))))
+    assert replaced == ["b", "c", "x"] == stations(spark, path)
+    assert rewrite_while("y", lambda: history.compact_partitions(spark, path)) == ["b", "c", "x", "y"]
+    history.append_history(readings(spark, reading("z")), path)
+    history.refresh_history_table(spark, "meanwhile", path)
+    assert sorted(r.station_id for r in spark.table("meanwhile").collect()) == ["b", "c", "x", "y", "z"] == stations(spark, path)
+    assert history.publish_batch(readings(spark, reading("x")), path, "x")  # repeated after the compaction
+    assert stations(spark, path) == ["b", "c", "x", "y", "z"]
+
+
 @pytest.mark.parametrize("step", ["run_ingest", "refresh_history", "mark"])
 def test_cycle_stopped_at_any_step_ingests_once(spark, monkeypatch, step):
     root = scratch_path(spark, "t-cycle")
