@@ -34,9 +34,12 @@ def select_networks(spark: SparkSession, base_dir: str, networks: str = DEFAULT_
 def validate_payloads(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Verdicts on all landed documents; the rejected ones are kept whole with
     their reason in the quarantine folder."""
-    payloads = _payloads(spark, base_dir)
-    feeds.rejected_documents(payloads).write.parquet(quarantine or scratch_path(spark, "document-quarantine"))
-    return feeds.validate_payloads(payloads)
+    path = scratch_path(spark, "document-verdicts")
+    feeds.validate_payloads(_payloads(spark, base_dir)).write.parquet(path)
+    verdicts = spark.read.parquet(path)
+    verdicts.where(~F.col("valid")).distinct().select("network_id", "fetched_at", "payload", "reason").write.parquet(
+        quarantine or scratch_path(spark, "document-quarantine"))
+    return verdicts.drop("payload")
 
 
 def flatten_stations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,7 +49,9 @@ def flatten_stations(spark: SparkSession, base_dir: str) -> DataFrame:
 def isolate_bad_rows(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Judge every station on its own; rejected stations are kept with their
     JSON and reason in the quarantine folder, and all verdicts are returned."""
-    verdicts = feeds.judge_stations(_payloads(spark, base_dir))
+    path = scratch_path(spark, "station-verdicts")
+    feeds.judge_stations(_payloads(spark, base_dir)).write.parquet(path)
+    verdicts = spark.read.parquet(path)
     verdicts.where(~F.col("valid")).write.parquet(quarantine or scratch_path(spark, "station-quarantine"))
     return verdicts.drop("station")
 
@@ -63,6 +68,11 @@ def flatten_vehicles(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.flatten_vehicles(_payloads(spark, base_dir))
 
 
+def feed_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields each feed sends, with which types and since when."""
+    return feeds.feed_schema_drift(_payloads(spark, base_dir))
+
+
 def feed_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.feed_rejections(_payloads(spark, base_dir))
 

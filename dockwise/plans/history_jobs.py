@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise import schemas
-from dockwise.operators import backfill, history as ops, quality, staging
+from dockwise.operators import backfill, details, history as ops, quality, staging
 from dockwise.session import scratch_path, use_utc
 from dockwise.sources import history
-from dockwise.sources.tables import read_reading_batches, read_readings
+from dockwise.sources.tables import read_catalogue_snapshots, read_feed_payloads, read_reading_batches, read_readings
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,6 +79,24 @@ def merge_reading_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.scan_history(spark, path)
 
 
+def migrate_history(spark: SparkSession, old_path: str) -> DataFrame:
+    """Take over the files of an earlier ingestion and read the history back."""
+    use_utc(spark)
+    path = f"{scratch_path(spark, 'migrated')}/history"
+    history.migrate_files(spark, old_path, path)
+    return history.scan_history(spark, path)
+
+
+def readings_with_network_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name the network of each reading and who ran it then, stored by date and
+    city and read back."""
+    found = details.with_network_details(_readings(spark, base_dir), read_feed_payloads(spark, base_dir),
+                                         read_catalogue_snapshots(spark, base_dir))
+    path = scratch_path(spark, "readings-with-networks")
+    history.cluster_by_partition(found).write.partitionBy(*history.PARTITION_COLUMNS).parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
 def dedup_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct readings written as a partitioned history and read back."""
     path = store_history(spark, quality.dedup_readings(_readings(spark, base_dir)), "dedup")

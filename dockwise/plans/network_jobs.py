@@ -20,3 +20,21 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Errors of the availability forecast over the last week, by network and day."""
     use_utc(spark)
     return networks.forecast_backtest(read_network_readings(spark, base_dir))
+
+
+def rebalancing_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bike moves between near stations, planned on tomorrow's forecast."""
+    use_utc(spark)
+    return networks.rebalancing_moves(read_network_readings(spark, base_dir))
+
+
+def usage_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The day on which each station's use shifted most."""
+    use_utc(spark)
+    return networks.usage_changes(read_network_readings(spark, base_dir))
+
+
+def stations_empty_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often near stations run out of bikes at the same time."""
+    use_utc(spark)
+    return networks.stations_empty_together(read_network_readings(spark, base_dir))

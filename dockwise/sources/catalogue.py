@@ -60,6 +60,19 @@ def load_catalogue(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def networks_by_snapshot(snapshots: DataFrame) -> DataFrame:
+    """Name and companies of each network in every accepted snapshot; of one
+    listed twice, the last entry. A snapshot without networks has one null row."""
+    n = F.col("_n")
+    listed = (_judged(snapshots).where(F.col("_reason").isNull())
+              .select("snapshot_id", "fetched_at", F.posexplode_outer("_nets").alias("_pos", "_n"))
+              .select("snapshot_id", "fetched_at", "_pos", V.text(V.member(n, "id")).alias("network_id"),
+                      V.text(V.member(n, "name")).alias("network_name"), _company(V.member(n, "company")).alias("company")))
+    return listed.groupBy("snapshot_id", "fetched_at", "network_id").agg(
+        F.max_by(F.struct("network_name", "company"), "_pos").alias("_d")).select(
+        "snapshot_id", "fetched_at", "network_id", "_d.*")
+
+
 def catalogue_changes(snapshots: DataFrame) -> DataFrame:
     """Networks added, removed or changed between consecutive accepted
     snapshots (ordered by fetch time, then id). The first accepted snapshot

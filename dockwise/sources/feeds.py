@@ -192,11 +192,12 @@ def distinct_documents(payloads: DataFrame) -> DataFrame:
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per landed row: ``valid`` and the ``reason`` for a rejection."""
+    """One row per landed row: ``valid``, and for a rejected one the ``reason``
+    and its payload."""
     parsed = parse_documents(payloads)
     reason = document_problem(F.col("_doc"), F.col("_net"))
-    return parsed.select("network_id", "fetched_at", reason.isNull().alias("valid"),
-                         reason.alias("reason"))
+    return parsed.select("network_id", "fetched_at", reason.isNull().alias("valid"), reason.alias("reason"),
+                         F.when(reason.isNotNull(), F.col("payload")).alias("payload"))
 
 
 def judged_documents(payloads: DataFrame) -> DataFrame:
@@ -395,7 +396,7 @@ def judge_stations(payloads: DataFrame) -> DataFrame:
 
     Input documents need only be JSON with a network object holding a
     stations array; the rest of the document never changes a verdict. The
-    station's own JSON comes along, to identify one without a text id."""
+    JSON of a rejected one comes along, to identify it without a text id."""
     parsed = parse_documents(distinct_documents(payloads))
     net = F.col("_net")
     stations = V.as_array(V.member(net, "stations"))
@@ -405,7 +406,8 @@ def judge_stations(payloads: DataFrame) -> DataFrame:
         parsed.where(V.is_object(net) & stations.isNotNull())
         .select("network_id", "fetched_at", F.posexplode(stations).alias("_pos", "_s"))
         .select("network_id", "fetched_at", V.text(V.member(s, "id")).alias("station_id"),
-                reason.isNull().alias("valid"), reason.alias("reason"), F.to_json("_s").alias("station"))
+                reason.isNull().alias("valid"), reason.alias("reason"),
+                F.when(reason.isNotNull(), F.to_json("_s")).alias("station"))
     )
 
 
@@ -465,3 +467,48 @@ def station_network_map(readings: DataFrame, payloads: DataFrame) -> DataFrame:
                 F.coalesce(F.col("_nets"), F.array().cast("array<string>")).alias("networks"))
         .withColumn("ambiguous", F.size("networks") > 1)
     )
+
+
+def json_type(v: Column) -> Column:
+    """What a JSON value is; a number of whole value is an integer, however it
+    is written. Objects and arrays are told without a look at their members."""
+    kind, digits = V.vtype(v), F.try_variant_get(v, "$", "string")
+    number = F.try_variant_get(v, "$", "double")
+    whole = digits.rlike(r"^-?[0-9]+(\.0*)?\z") | ((kind == "DOUBLE") & (number == F.rint(number)))
+    scalar = (F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+              .when(whole, "integer").otherwise("decimal"))
+    return F.when(V.is_object(v), "object").when(V.is_array(v), "array").otherwise(scalar)
+
+
+def feed_schema_drift(payloads: DataFrame) -> DataFrame:
+    """The fields that each network's feed sends: at which level, with which
+    JSON types, in how many objects, and when first and last.
+
+    All documents with a network object count, also those that the ingest
+    rejects. Nothing is assumed about the fields: each object is read as a map."""
+    net = F.col("_net")
+
+    def elements(key: str) -> Column:
+        return F.coalesce(V.as_array(V.member(net, key)), F.array().cast("array<variant>"))
+
+    def at(level: str, v: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), F.try_variant_get(v, "$", "map<string,variant>").alias("fields"))
+
+    objects = F.concat(
+        F.array(at("network", net)), F.transform(elements("stations"), lambda s: at("station", s)),
+        F.transform(elements("stations"), lambda s: at("extra", V.member(s, "extra"))),
+        F.transform(elements("vehicles"), lambda x: at("vehicle", x)))
+    fields = (parse_documents(distinct_documents(payloads)).where(V.is_object(net))
+              .select("network_id", "fetched_at", F.explode(objects).alias("_o"))
+              .select("network_id", "fetched_at", "_o.level", F.explode("_o.fields").alias("field", "_v")))
+    return fields.groupBy("network_id", "level", "field", json_type(F.col("_v")).alias("json_type")).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"))
+
+
+def sighted_positions(payloads: DataFrame) -> DataFrame:
+    """Where valid documents place each station of each network."""
+    s = F.col("_s")
+    return _stations(valid_documents(payloads)).select(
+        "city", V.text(V.member(s, "id")).alias("station_id"), "network_id",
+        V.number(V.member(s, "latitude")).alias("latitude"), V.number(V.member(s, "longitude")).alias("longitude")).distinct()

@@ -70,6 +70,29 @@ def scan_history(spark: SparkSession, path: str) -> DataFrame:
     return stored_rows(spark, path).select(*schemas.READING_COLUMNS)
 
 
+def migrate_files(spark: SparkSession, old_path: str, path: str) -> None:
+    """Take over a history of plain Parquet files that a single-machine
+    ingestion wrote, as one batch; a repeat after a stop starts it again.
+
+    Each file holds all twelve columns, and rows go by their own date and city,
+    whatever the file's folder is called. Instants are stored in nanoseconds and
+    dates as text; ``extra`` has no type in files without any value. Only
+    Spark's row reader takes such a column for text, so it is used here."""
+    stored = {"ingestion_timestamp": T.LongType(), "date": T.StringType()}
+    schema = T.StructType([T.StructField(f.name, stored.get(f.name, f.dataType)) for f in schemas.READINGS.fields])
+    settings = {"spark.sql.parquet.enableVectorizedReader": "false", "spark.sql.legacy.parquet.nanosAsLong": "true"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(old_path)
+        publish_batch(rows.withColumns({"ingestion_timestamp": instant_from_epoch_nanos("ingestion_timestamp"),
+                                        "date": F.to_date("date")}), path, "migrated")
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+
+
 def write_parallelism(spark: SparkSession) -> int:
     """Tasks a partitioned write is spread over: the larger of the cluster's
     cores and the configured shuffle partitions."""
