@@ -132,14 +132,15 @@ def shared_keys(entries: DataFrame) -> DataFrame:
         "key", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
 
 
-def tree_rows(entries: DataFrame) -> DataFrame:
-    """(node, tree, block): each set in all trees that it belongs to. A group of
-    one block is joined with itself; of a larger one, each pair of blocks."""
+def in_blocks(members: DataFrame) -> DataFrame:
+    """(node, tree, block) from (key, node, blocks): each set in all trees that
+    it belongs to. A group of one block is joined with itself; of a larger one,
+    each pair of blocks."""
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    members = entries.join(shared_keys(entries), "key").select("key", "node", block.alias("block"), F.explode(
+    spread = members.select("key", "node", block.alias("block"), F.explode(
         F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    return members.select("node", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tree"),
-                          "block")
+    return spread.select("node", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tree"),
+                         "block")
 
 
 @dataclass
@@ -304,7 +305,7 @@ def candidates(nodes: DataFrame) -> DataFrame:
     """The sets that may be similar to another one of their tree, judged by
     sizes and bitmaps alone, so that no other texts need to move."""
     entries = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
-    members = tree_rows(entries).join(nodes.select("node", "name", "n_shingles", "bits"), "node")
+    members = in_blocks(entries.join(shared_keys(entries), "key")).join(nodes.select("node", "name", "n_shingles", "bits"), "node")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_trees(batches):
@@ -319,11 +320,25 @@ def candidates(nodes: DataFrame) -> DataFrame:
     return grouped.mapInArrow(judge, members.schema)
 
 
+def families(candidates: DataFrame) -> DataFrame:
+    """(node, tree, block) of the candidates in new trees: those of trees that
+    share sets are put together, so that each text moves once, or once for each
+    block of a family that is too large for one."""
+    first = candidates.groupBy("tree").agg(F.min("node").alias("b"))
+    labels = component_labels(candidates.join(first, "tree").select(F.col("node").alias("a"), "b"))
+    sized = labels.join(candidates.select("node", "n_shingles").distinct(), "node")
+    blocks = sized.groupBy("label").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    return in_blocks(sized.join(blocks, "label").select(F.col("label").alias("key"), "node", "blocks"))
+
+
 def similar_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links (a, b) that connect the sets which pairs of similar ones connect."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "set-trees")
     candidates(nodes).write.parquet(path)
-    members = spark.read.parquet(path).join(_named(docs).select("name", "text"), "name").drop("name")
+    found = spark.read.parquet(path)
+    texts = (found.select("node", "name", "n_shingles", "bits").dropDuplicates(["node"])
+             .join(_named(docs).select("name", "text"), "name").drop("name"))
+    members = families(found).join(texts, "node")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_trees(batches):
