@@ -32,8 +32,9 @@ PERCENT = 90
 #: They only order the shingles: results don't depend on them.
 CLASSES = 1 << 18
 
-#: Shingles of the texts that one block of a tree holds.
-BLOCK_SHINGLES = 1 << 21
+#: Shingles of the texts that one block of a tree holds, and that are compared
+#: at once: what bounds a task's memory.
+BLOCK_SHINGLES = 1 << 20
 
 #: 64-bit words of a bitmap, and children of a node.
 BITMAP, FANOUT = 16, 8
@@ -245,8 +246,7 @@ class Comparison:
         a, b, most = a[order], b[order], 1
         while len(a):
             now = np.arange(len(b)) - np.searchsorted(b, b) < most
-            for at in range(0, int(now.sum()), 1 << 12):
-                left, right = a[now][at:at + (1 << 12)], b[now][at:at + (1 << 12)]
+            for left, right in zip(*(_portions(self.size[a[now]] + self.size[b[now]], x[now]) for x in (a, b))):
                 similar = self._similar(left, right)
                 self._link(left[similar], right[similar])
             rest = ~now & (self.label[a] != self.label[b])
@@ -286,8 +286,21 @@ def _spread(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n) + start[of], of
 
 
+def _portions(size: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """The values in portions whose sizes add up to about a block's."""
+    return np.split(values, np.flatnonzero(np.diff(np.cumsum(size) // BLOCK_SHINGLES)) + 1)
+
+
 def _whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of sorted batches, cut only between trees."""
+    """The rows of sorted batches in portions, cut only between trees."""
+    def portions(rows: pa.Table) -> Iterator[pa.Table]:
+        tree = rows["tree"].to_numpy()
+        first = np.flatnonzero(np.append(True, tree[1:] != tree[:-1]))
+        size = np.add.reduceat(rows["n_shingles"].to_numpy(), first)
+        starts = [p[0] for p in _portions(size, first)]
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            yield rows.slice(start, end - start)
+
     held = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -295,10 +308,10 @@ def _whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         tree = held["tree"].to_numpy()
         last = int(np.searchsorted(tree, tree[-1]))
         if last:
-            yield held.slice(0, last)
+            yield from portions(held.slice(0, last))
             held = held.slice(last)
     if held is not None:
-        yield held
+        yield from portions(held)
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
