@@ -349,9 +349,8 @@ def similar_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "set-trees")
     candidates(nodes).write.parquet(path)
     found = spark.read.parquet(path)
-    texts = (found.select("node", "name", "n_shingles", "bits").dropDuplicates(["node"])
-             .join(_named(docs).select("name", "text"), "name").drop("name"))
-    members = families(found).join(texts, "node")
+    sets = found.select("node", "name", "n_shingles", "bits").dropDuplicates(["node"])
+    members = families(found).join(sets, "node").join(_named(docs).select("name", "text"), "name").drop("name")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_trees(batches):
