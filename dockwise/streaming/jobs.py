@@ -14,6 +14,8 @@ their own date and the affected results are recomputed.
   complete mode, republished after every batch.
 * current status: each batch is upserted into a versioned status table; an
   upsert is idempotent, so a replayed batch changes nothing.
+* stock-out alerts: each batch works out the empty spells since its first day
+  again; the latest instant of all stations is the clock that makes alerts due.
 * hourly counts: a stateful per-(city, hour, station) aggregate in update
   mode, merged by key into a station-window table; published windows are
   recomputed from it for the touched days.
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockwise import schemas
-from dockwise.operators import history as ops, quality, staging
+from dockwise.operators import history as ops, quality, staging, stockouts
 from dockwise.plans import feed_jobs, history_jobs, refresh_jobs
 from dockwise.session import list_folders, path_exists, scratch_path, use_utc
 from dockwise.sources import feeds, history
@@ -267,6 +269,30 @@ def stream_current_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_status(spark, f"{root}/status", schema)
 
 
+def start_stockout_alerts(readings: DataFrame, root: str, checkpoint: str, minutes: int = stockouts.ALERT_MINUTES,
+                          trigger: str = "30 minutes", wait: bool = False) -> StreamingQuery:
+    """Report stations that stay without bikes, while readings stream in.
+
+    After each micro-batch, ``root/changes/batch=N`` lists the alerts that it
+    raised, closed, amended or withdrew, and ``stockouts.read_alerts`` gives all
+    alerts so far. A batch replayed after a restart writes the same files."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        stockouts.add_readings(batch, root, batch_id, minutes)
+
+    q = _trigger(readings.writeStream.foreachBatch(per_batch)
+                 .option("checkpointLocation", checkpoint), trigger).start()
+    return _run(q, wait)
+
+
+def stockout_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations that stood without bikes for an hour, from the streamed readings."""
+    use_utc(spark)
+    root = scratch_path(spark, "stockouts")
+    readings = landed_stream(spark, base_dir, schemas.NETWORK_READINGS, "network_readings.parquet")
+    start_stockout_alerts(readings, root, f"{root}/_checkpoint", trigger="once", wait=True)
+    return stockouts.read_alerts(spark, root)
+
+
 _STATION_WINDOW = "city string, window_start timestamp, station_id string, n long, sf long, day date"
 
 
