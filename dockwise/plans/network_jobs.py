@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.operators import networks
+from dockwise.operators import networks, similar_demand as rhythms
 from dockwise.session import use_utc
 from dockwise.sources.tables import read_catalogue_snapshots, read_network_readings
 
@@ -38,3 +38,9 @@ def stations_empty_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often near stations run out of bikes at the same time."""
     use_utc(spark)
     return networks.stations_empty_together(read_network_readings(spark, base_dir))
+
+
+def similar_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stations anywhere whose daily rhythm is most like each station's."""
+    use_utc(spark)
+    return rhythms.similar_demand(read_network_readings(spark, base_dir))
