@@ -21,18 +21,6 @@ def not_null_counts(staged: DataFrame) -> DataFrame:
                         for c in NOT_NULL_COLUMNS])
 
 
-def daily_null_counts(staged: DataFrame) -> DataFrame:
-    """:func:`not_null_counts` per ``day`` (text; ``none`` without a date), so
-    that counts of days that don't change can be kept."""
-    day = F.coalesce(F.col("date").cast("string"), F.lit("none")).alias("day")
-    return staged.groupBy(day).agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in NOT_NULL_COLUMNS])
-
-
-def total_null_counts(daily: DataFrame) -> DataFrame:
-    """One row like :func:`not_null_counts`, from the counts of all days."""
-    return daily.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in NOT_NULL_COLUMNS])
-
-
 def not_null_report(counts: DataFrame) -> DataFrame:
     """Unpivot a one-row count table into ``(column_name, failures, passed)``."""
     return (

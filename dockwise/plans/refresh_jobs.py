@@ -3,8 +3,10 @@
 
 Marts are stored partitioned by their date column (``week_start`` for the
 weekly mart) so an incremental refresh overwrites only the partitions it
-recomputed. Checks always run after the marts are written and never block
-them.
+recomputed. A refresh reads the history twice: for the hourly mart, and for the
+daily sums of each station, which are stored beside the marts and give all the
+others and the checks. Checks always run after the marts are written and never
+block them.
 """
 
 from __future__ import annotations
@@ -16,20 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise import schemas
-from dockwise.operators import marts, quality, staging
+from dockwise.operators import marts, quality, staging, station_days
 from dockwise.plans.feed_jobs import run_ingest
 from dockwise.plans.history_jobs import MERGE_READING_BATCHES_SQL, store_history, winning_batches
 from dockwise.session import list_folders, mark, path_exists, scratch_path, use_utc
 from dockwise.sources import feeds, history
 from dockwise.sources.tables import read_feed_payloads, read_reading_batches, read_readings
 
-# Mart name -> (builder over staged readings, partition column).
+# Marts built from station days: name -> (builder, partition column).
 MARTS = {
-    "station_utilization": (marts.station_utilization, "date"),
-    "city_hourly_trends": (marts.city_hourly_trends, "date"),
-    "city_comparison": (marts.city_comparison, "date"),
-    "station_ranking": (marts.station_ranking, "date"),
-    "weekly_trends": (marts.weekly_trends, "week_start"),
+    "station_utilization": (station_days.station_utilization, "date"),
+    "city_comparison": (station_days.city_comparison, "date"),
+    "station_ranking": (station_days.station_ranking, "date"),
+    "weekly_trends": (station_days.weekly_trends, "week_start"),
 }
 
 
@@ -45,10 +46,25 @@ def _write_partitions(df: DataFrame, column: str, path: str, only_touched: bool)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def write_marts(staged: DataFrame, marts_root: str) -> None:
-    """Write the five marts in full."""
+def write_marts(staged: DataFrame, marts_root: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Write the five marts in full or, with ``dates``, for those days and their
+    weeks only. Returns the stored station days of the whole history."""
+    spark, some = staged.sparkSession, dates is not None
+    if some:
+        staged = staged.where(F.col("date").isin(dates))
+    path = f"{marts_root}/station_days"
+    fresh = station_days.station_days(staged)
+    _write_partitions(fresh, "date", path, some)
+    _write_partitions(marts.city_hourly_trends(staged), "date", f"{marts_root}/city_hourly_trends", some)
+    stored = spark.read.schema(fresh.schema).parquet(path)
     for name, (build, part) in MARTS.items():
-        _write_partitions(build(staged), part, f"{marts_root}/{name}", only_touched=False)
+        days = stored
+        if some:
+            weeks = {d - dt.timedelta(days=d.weekday()) for d in dates}
+            week_days = sorted({w + dt.timedelta(days=i) for w in weeks for i in range(7)})
+            days = stored.where(F.col("date").isin(dates if part == "date" else week_days))
+        _write_partitions(build(days), part, f"{marts_root}/{name}", some)
+    return stored
 
 
 def read_mart(spark: SparkSession, marts_root: str, name: str, columns: list[str]) -> DataFrame:
@@ -59,21 +75,12 @@ CITY_COMPARISON_COLUMNS = ["city", "date", "total_stations", "avg_free_bikes", "
                            "avg_availability_rate", "pct_empty_readings", "pct_full_readings"]
 
 
-def run_checks(staged: DataFrame, marts_root: str, dates: list[dt.date] | None = None) -> DataFrame:
-    """Run the not-null checks and store the report; failures are reported,
-    not raised. Null counts are kept per day: with ``dates``, only those days
-    of the history are read and the rest comes from the kept counts."""
-    spark = staged.sparkSession
-    days, report = f"{marts_root}/null_counts", f"{marts_root}/not_null_checks"
-    if dates is not None and path_exists(spark, days):
-        if dates:
-            _write_partitions(quality.daily_null_counts(staged.where(F.col("date").isin(dates))), "day", days, True)
-    else:
-        _write_partitions(quality.daily_null_counts(staged), "day", days, False)
-    schema = ", ".join(f"{c} long" for c in quality.NOT_NULL_COLUMNS) + ", day string"
-    counts = quality.total_null_counts(spark.read.schema(schema).parquet(days))
-    quality.not_null_report(counts).write.mode("overwrite").parquet(report)
-    return spark.read.parquet(report)
+def run_checks(days: DataFrame, marts_root: str) -> DataFrame:
+    """Run the not-null checks on the readings behind the station days and store
+    the report; failures are reported, not raised."""
+    report = f"{marts_root}/not_null_checks"
+    quality.not_null_report(station_days.null_counts(days)).write.mode("overwrite").parquet(report)
+    return days.sparkSession.read.parquet(report)
 
 
 def stored_readings(spark: SparkSession, history_path: str) -> DataFrame:
@@ -85,9 +92,7 @@ def stored_readings(spark: SparkSession, history_path: str) -> DataFrame:
 
 def refresh_history(spark: SparkSession, history_path: str, marts_root: str) -> DataFrame:
     """Rebuild every mart from the stored history, then run the checks."""
-    staged = stored_readings(spark, history_path)
-    write_marts(staged, marts_root)
-    return run_checks(staged, marts_root)
+    return run_checks(write_marts(stored_readings(spark, history_path), marts_root), marts_root)
 
 
 def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,8 +100,7 @@ def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     root = scratch_path(spark, "marts")
     staged = staging.stage_readings(read_readings(spark, base_dir))
-    write_marts(staged, root)
-    return run_checks(staged, root)
+    return run_checks(write_marts(staged, root), root)
 
 
 def touched_dates(new_rows: DataFrame) -> list[dt.date]:
@@ -111,16 +115,10 @@ def refresh_touched(spark: SparkSession, history_path: str, marts_root: str,
     """Recompute the marts and checks only for the touched dates (whole weeks
     for the weekly mart) and overwrite just those partitions. The date list
     becomes a partition filter, so only touched history partitions are scanned.
-    Returns the check report."""
-    staged = stored_readings(spark, history_path)
-    if dates:
-        weeks = {d - dt.timedelta(days=d.weekday()) for d in dates}
-        week_days = sorted({w + dt.timedelta(days=i) for w in weeks for i in range(7)})
-        daily, weekly = (staged.where(F.col("date").isin(d)) for d in (dates, week_days))
-        for name, (build, part) in MARTS.items():
-            out = build(daily if part == "date" else weekly)
-            _write_partitions(out, part, f"{marts_root}/{name}", only_touched=True)
-    return run_checks(staged, marts_root, dates)
+    Marts that were never built are built in full. Returns the check report."""
+    if not all(path_exists(spark, f"{marts_root}/{name}/_SUCCESS") for name in ("station_days", "not_null_checks")):
+        return refresh_history(spark, history_path, marts_root)
+    return run_checks(write_marts(stored_readings(spark, history_path), marts_root, dates), marts_root)
 
 
 def incremental_mart_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,7 +194,7 @@ def run_cycle(spark: SparkSession, payloads: DataFrame, history_path: str, marts
         taken = read_ledger(spark, ledger_path).where(F.col("batch") == batch)
         documents = _keyed(payloads).join(taken, ["network_id", "fetched_at", "digest"], "left_semi").drop("digest")
         dates |= set(run_ingest(spark, documents, history_path, quarantine_path, batch_id=batch).dates)
-    if incremental and path_exists(spark, f"{marts_root}/city_comparison"):
+    if incremental:
         report = refresh_touched(spark, history_path, marts_root, sorted(dates))
     else:
         report = refresh_history(spark, history_path, marts_root)

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockwise import schemas
-from dockwise.operators import backfill, history as ops, marts, staging
+from dockwise.operators import backfill, history as ops, marts, quality, staging
 from dockwise.plans import history_jobs, refresh_jobs
 from dockwise.session import scratch_path
 from dockwise.sources import history
 from dockwise.sources.tables import read_reading_batches, read_readings
-from tests.conftest import data_root
+from tests.conftest import data_root, rows_match
 
 
 @pytest.fixture(scope="module")
@@ -180,12 +180,34 @@ def test_incremental_cycle_equals_full_rebuild(spark, base):
     refresh_jobs.run_cycle(spark, payloads, path, f"{root}/marts", f"{root}/ledger",
                            f"{root}/quarantine", incremental=True)
     staged = staging.stage_readings(history.scan_history(spark, path))
-    for name, (build, _) in refresh_jobs.MARTS.items():
-        want = build(staged)
+    for name in (*refresh_jobs.MARTS, "city_hourly_trends"):
+        want = getattr(marts, name)(staged)
         got = spark.read.parquet(f"{root}/marts/{name}").select(*want.columns)
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), name
 
 
+def test_marts_read_the_history_twice(spark, base):
+    readings = read_readings(spark, base)
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    rows = readings.mapInArrow(counted, readings.schema)
+    root = scratch_path(spark, "two-scans")
+    staged = staging.stage_readings(readings)
+    report = refresh_jobs.run_checks(refresh_jobs.write_marts(staging.stage_readings(rows), root), root)
+    assert passed.value == 2 * readings.count()
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, quality.not_null_checks(staged).collect()))
+    for name in (*refresh_jobs.MARTS, "city_hourly_trends"):
+        want = getattr(marts, name)(staged)
+        ok, why = rows_match(map(tuple, spark.read.parquet(f"{root}/{name}").select(*want.columns).collect()),
+                             map(tuple, want.collect()))
+        assert ok, f"{name}: {why}"
+
+
 def test_compaction_of_selected_dates(spark, base):
     readings = read_readings(spark, base)
     path = history_jobs.store_history(spark, readings, "compact-dates")
