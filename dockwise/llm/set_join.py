@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dockwise.llm import rolling
 from dockwise.operators.components import component_labels
-from dockwise.session import scratch_path
+from dockwise.session import scratch_path, shuffles_freed
 
 WIDTH = 3
 
@@ -369,12 +369,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     (null) id only to a group in which nobody has one.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "shingle-sets")
-    described(docs, class_counts(docs)).write.parquet(path)
-    stored = spark.read.parquet(path)
-    firsts = stored.filter("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least"))
-    nodes = stored.join(firsts.select(F.col("node").alias("row")), "row").select(
-        F.col("row").alias("node"), "name", "n_shingles", "bits", "keys")
-    labels = component_labels(similar_sets(docs, nodes))
+    with shuffles_freed(spark):
+        described(docs, class_counts(docs)).write.parquet(path)
+        stored = spark.read.parquet(path)
+        firsts = stored.filter("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least"))
+        nodes = stored.join(firsts.select(F.col("node").alias("row")), "row").select(
+            F.col("row").alias("node"), "name", "n_shingles", "bits", "keys")
+        labels = component_labels(similar_sets(docs, nodes))
     labelled = firsts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     ids = labelled.groupBy("label").agg(F.min("least").alias("component_id"))
     by_digest = labelled.join(ids, "label").select("digest", "component_id")
