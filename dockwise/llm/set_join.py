@@ -36,7 +36,9 @@ CLASSES = 1 << 18
 #: at once: what bounds a task's memory.
 BLOCK_SHINGLES = 1 << 20
 
-#: 64-bit words of a bitmap, and children of a node.
+#: 64-bit words of a bitmap, and children of a node. Beside the bits that shingles
+#: set, each text has as many that shingles flip: every shingle that only one of two
+#: texts has makes these differ in one bit at most, which also tells long texts apart.
 BITMAP, FANOUT = 16, 8
 
 LOWER = rolling.BYTE_CODE.copy()
@@ -93,14 +95,16 @@ def described(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, keys = np.zeros(len(batch), np.int64), np.zeros((len(batch), 2), np.uint64), []
-            taken, bits = np.zeros(len(batch), np.int64), np.zeros((len(batch), BITMAP), np.uint64)
+            taken, bits = np.zeros(len(batch), np.int64), np.zeros((len(batch), 2 * BITMAP), np.uint64)
             for first, n_rows, row, shingle in shingle_sets(batch.column("text")):
                 size = np.bincount(row, minlength=n_rows)
                 start = np.cumsum(size) - size
                 rows = slice(first, first + n_rows)
                 sizes[rows] = size
                 bit = (shingle >> np.uint64(40)).astype(np.int64) % (64 * BITMAP)
-                np.bitwise_or.at(bits[rows], (row, bit // 64), np.uint64(1) << (bit % 64).astype(np.uint64))
+                mask = np.uint64(1) << (bit % 64).astype(np.uint64)
+                np.bitwise_or.at(bits[rows], (row, bit // 64), mask)
+                np.bitwise_xor.at(bits[rows], (row, BITMAP + bit // 64), mask)
                 for side, factor in enumerate((rolling.BASE, rolling.INVERSE)):
                     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(rolling.mix(shingle * factor), dtype=np.uint64)))
                     digests[rows, side] = sums[start + size] - sums[start]
@@ -165,7 +169,8 @@ class Forest:
         tree, block, size = (members[c].to_numpy() for c in ("tree", "block", "n_shingles"))
         self.rows = np.lexsort((size, block, tree))
         tree, block, self.size = tree[self.rows], block[self.rows], size[self.rows]
-        bits = np.frombuffer(b"".join(members["bits"].to_pylist()), np.uint64).reshape(-1, BITMAP)[self.rows]
+        bits = np.frombuffer(b"".join(members["bits"].to_pylist()), np.uint64).reshape(-1, 2 * BITMAP)[self.rows]
+        bits, self.flipped = bits[:, :BITMAP], bits[:, BITMAP:]
         spare = self.size - -(-self.size * PERCENT // 100)
         none = np.zeros(0, np.int64)
         self.levels = [Level(bits, self.size, self.size, np.bitwise_count(bits).sum(1, dtype=np.int64) - spare, none, none)]
@@ -198,7 +203,9 @@ class Forest:
             keep = self._may_link(height, p, q)
             p, q = p[keep], q[keep]
             if not height:
-                yield p, q
+                different = np.bitwise_count(self.flipped[p] ^ self.flipped[q]).sum(1, dtype=np.int64)
+                near = (100 + PERCENT) * different <= (100 - PERCENT) * (self.size[p] + self.size[q])
+                yield p[near], q[near]
             elif len(p):
                 level = self.levels[height]
                 place, of = _spread(np.zeros(len(p), np.int64), level.children[p] * level.children[q])
