@@ -78,7 +78,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[Block]:
                     .dropna().distinct().toLocalIterator())
 
     for row in rows():
-        for _, _, hashes, _ in _words(pa.array([row.item and row.text])):
+        for _, _, hashes, _ in _words(pa.array([row.text])):
             if not len(hashes):
                 continue
             length = min(WINDOW, len(hashes))

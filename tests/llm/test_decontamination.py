@@ -58,3 +58,11 @@ def test_hits_match_plain_search(spark, monkeypatch):
     assert {0, 1, 2, 5} <= {r.doc_id for r in kept.collect()}
     assert decontamination.contamination_report(docs, bench.limit(0)).count() == len(texts) + 2
     assert decontamination.contamination_report(docs.limit(0), bench).count() == 0
+
+
+def test_item_with_an_empty_id_counts(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    bench = spark.createDataFrame([("", "a b"), ("x", "b c"), (None, "c")], "item_id string, text string")
+    (row,) = decontamination.contamination_report(docs, bench).collect()
+    assert (row.n_hit, row.n_items) == (3, 2)
+    assert row.items_sha256 == hashlib.sha256(b",x").hexdigest()
