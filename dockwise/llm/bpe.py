@@ -33,6 +33,10 @@ LATIN_END = "\u0250"
 #: Encoded chunks of text that a Python worker remembers.
 REMEMBERED = 1 << 18
 
+#: Only stretches of so many characters are remembered, which bounds the memory:
+#: in text without blanks, such as Chinese, a stretch may be as long as the text.
+LONGEST_REMEMBERED = 24
+
 
 def byte_symbols() -> dict[int, str]:
     """The visible character that stands for each byte value: printable
@@ -126,14 +130,15 @@ class Encoder:
                 else:
                     words = [w for w, _ in self.find_words(self.normalise(part))]
                 for word in words:
-                    ids.frombytes(self.encode_word(word))
+                    ids.frombytes(self.encode_word(word) if len(word) <= LONGEST_REMEMBERED else self._encode_word(word))
         return ids.tobytes()
 
     def encode(self, text: str) -> array:
         """The ids of a text. No token spans a blank, so chunks between blanks
         are encoded each for itself and mostly known already."""
         ids = array("I")
-        ids.frombytes(b"".join(map(self.encode_chunk, text.replace("\n", " ").split(" "))))
+        known, fresh, longest = self.encode_chunk, self._encode_chunk, LONGEST_REMEMBERED
+        ids.frombytes(b"".join([known(c) if len(c) <= longest else fresh(c) for c in text.replace("\n", " ").split(" ")]))
         return ids
 
     def decode(self, ids: array) -> str:

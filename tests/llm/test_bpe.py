@@ -51,3 +51,14 @@ def test_every_letter_is_encoded_like_the_library(path):
     for c in range(0x20, 0x3000, 3):
         text = f"a{chr(c)}b {chr(c).upper()}"
         assert list(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids, hex(c)
+
+
+def test_long_stretches_are_not_remembered(path):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        encoder = bpe.Encoder(f.read())
+    for i in range(20):  # texts without blanks, made up for the test
+        text = "".join(chr(0x4E00 + (i * 7919 + k * k * 31) % 20000) for k in range(1500)) + "x" * (25 + i)
+        assert list(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids
+    assert encoder.encode_chunk.cache_info().currsize == encoder.encode_word.cache_info().currsize == 0
