@@ -1,8 +1,8 @@
 """Structured Streaming versions of ingest and refresh.
 
-Sources are folders of landed Parquet files read as a file stream (one
-table of a shared folder is picked with ``pathGlobFilter``). Progress lives
-in each query's checkpoint, so a stopped job resumes where it left off. No
+Sources are landed Parquet files read as a file stream: all of a folder, or one
+table, stored as a file or as a folder of files. Progress lives in each query's
+checkpoint, so a stopped job resumes where it left off. No
 watermark is set anywhere: late rows are never dropped; they are filed under
 their own date and the affected results are recomputed.
 
@@ -38,18 +38,17 @@ from dockwise.sources import feeds, history
 from dockwise.sources.tables import read_reading_batches, read_readings
 
 
-def landed_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
+def landed_stream(spark: SparkSession, folder: str, schema, table: str | None = None,
                   max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
-    """A file stream over landed Parquet files (optionally one table's files,
-    optionally searching sub-folders, e.g. one folder per landing batch)."""
+    """A file stream over landed Parquet files (optionally one table's, optionally
+    searching sub-folders, e.g. one folder per landing batch)."""
     reader = spark.readStream.schema(schema)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A stream reads a plain path as a folder only; a pattern may match a file too.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table}}}" if table else folder)
 
 
 def _trigger(writer, trigger: str):

@@ -164,3 +164,22 @@ def test_stream_marts_replayed_batch_counts_once(spark, base):
         *marts.city_comparison(staging.stage_readings(readings)).columns)
     assert _rows(got) == _rows(marts.city_comparison(staging.stage_readings(readings)))
     assert S.read_streamed_history(spark, f"{root}/history").count() == readings.count()
+
+
+@pytest.fixture(scope="module")
+def in_folders(spark, base):
+    """The tables as folders of three files each."""
+    root = scratch_path(spark, "t-table-folders")
+    for name in ("readings", "feed_payloads"):
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job", [
+    S.stream_city_hourly_counts,
+    S.stream_current_status,
+    S.stream_ingest,
+], ids=lambda job: job.__name__)
+def test_tables_may_be_folders_of_files(spark, base, in_folders, job):
+    want = _rows(job(spark, base))
+    assert want and _rows(job(spark, in_folders)) == want
