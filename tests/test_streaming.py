@@ -179,6 +179,7 @@ def in_folders(spark, base):
     S.stream_city_hourly_counts,
     S.stream_current_status,
     S.stream_ingest,
+    S.stream_feed_health,
 ], ids=lambda job: job.__name__)
 def test_tables_may_be_folders_of_files(spark, base, in_folders, job):
     want = _rows(job(spark, base))
