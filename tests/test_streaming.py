@@ -179,6 +179,7 @@ def in_folders(spark, base):
     S.stream_city_hourly_counts,
     S.stream_current_status,
     S.stream_ingest,
+    S.stream_not_null_checks,
     S.stream_marts,
     S.stream_feed_health,
 ], ids=lambda job: job.__name__)
