@@ -176,14 +176,41 @@ def usage_changes(readings: DataFrame, min_days: int = 7) -> DataFrame:
     return first.select(*STATION, "_s.*")
 
 
+def stocked_slots(readings: DataFrame) -> DataFrame:
+    """(station, slots): one row per station with its half-hour slots as bits.
+
+    ``slots`` maps each run of 64 slots to the ones in which the station was
+    ``seen`` and those in which it had a bike (``stocked``)."""
+    number = F.unix_micros(slot_start("ingestion_timestamp", SLOT_MINUTES)) / F.lit(SLOT_MINUTES * 60_000_000)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)).cast("int"))
+    runs = (readings.where(F.col("free_bikes").isNotNull() & F.col("ingestion_timestamp").isNotNull())
+            .groupBy(F.struct(*STATION).alias("station"), F.floor(number / 64).alias("run"))
+            .agg(F.bit_or(bit).alias("seen"), F.bit_or(F.when(F.col("free_bikes") > 0, bit).otherwise(0)).alias("stocked")))
+    return runs.groupBy("station").agg(
+        F.map_from_entries(F.collect_list(F.struct("run", F.struct("seen", "stocked")))).alias("slots"))
+
+
+def _common_slots(a: Column, b: Column) -> Column:
+    """How many slots two stations share, and in how many of these either or both are empty."""
+    def split(_run: Column, x: Column, y: Column) -> Column:
+        both = F.coalesce(x["seen"].bitwiseAND(y["seen"]), F.lit(0).cast("long"))
+        no_a, no_b = (F.coalesce(F.bitwise_not(z["stocked"]), F.lit(0).cast("long")) for z in (x, y))
+        return F.struct(both.alias("slots"), both.bitwiseAND(no_a).alias("empty_a"), both.bitwiseAND(no_b).alias("empty_b"),
+                        both.bitwiseAND(no_a).bitwiseAND(no_b).alias("empty_both"))
+
+    names = ["slots", "empty_a", "empty_b", "empty_both"]
+    return F.aggregate(F.map_values(F.map_zip_with(a, b, split)), F.struct(*[F.lit(0).cast("long").alias(n) for n in names]),
+                       lambda total, run: F.struct(*[(total[n] + F.bit_count(run[n])).alias(n) for n in names]))
+
+
 def stations_empty_together(readings: DataFrame, radius_m: float = 300.0) -> DataFrame:
-    """How often near stations are out of bikes in the same half-hour slots."""
-    levels = slot_levels(readings).select(F.struct(*STATION).alias("station"), "slot", (F.col("level") <= 0).alias("empty"))
-    a, b = (levels.select(F.col("station").alias(x), "slot", F.col("empty").alias(f"empty_{x}")) for x in "ab")
-    counted = (neighbours(readings, radius_m, same_network=False).join(a, "a").join(b, ["b", "slot"])
-               .groupBy("a", "b", "distance_m").agg(
-                   F.count("*").alias("slots"), F.count_if("empty_a").alias("empty_a"), F.count_if("empty_b").alias("empty_b"),
-                   F.count_if(F.col("empty_a") & F.col("empty_b")).alias("empty_both")))
+    """How often near stations are out of bikes at the same time, by half-hour
+    slot. A pair meets the slots of each of its stations as one row of bits."""
+    slots = stocked_slots(readings)
+    a, b = (slots.select(F.col("station").alias(x), F.col("slots").alias(f"slots_{x}")) for x in "ab")
+    counted = (neighbours(readings, radius_m, same_network=False).join(a, "a").join(b, "b")
+               .select("a", "b", "distance_m", _common_slots(F.col("slots_a"), F.col("slots_b")).alias("common"))
+               .select("a", "b", "distance_m", "common.*").where("slots > 0"))
     by_chance = F.col("empty_a").cast("double") * F.col("empty_b")
     return counted.select(
         F.col("a.network_id").alias("network_id_a"), F.col("a.station_id").alias("station_id_a"),

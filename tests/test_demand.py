@@ -24,6 +24,20 @@ def test_joint_stock_outs_match_sql(spark, small_dir):
     assert ok, why
 
 
+def test_pairs_meet_one_row_per_station(spark):
+    # Made up: two near stations polled every ten minutes around 1970, with a repeated and an unusable poll.
+    start = dt.datetime(1969, 12, 31, 9, tzinfo=dt.timezone.utc)
+    free = {"a": [i // 9 % 2 for i in range(600)], "b": [i // 6 % 3 for i in range(300)]}
+    rows = [("n", s, 1.0, 2.0, n, 1, 9, start + dt.timedelta(minutes=10 * i), "Ulm", start.date())
+            for s, levels in free.items() for i, n in enumerate(levels)]
+    given = spark.createDataFrame([*rows, rows[0], (*rows[0][:4], None, *rows[0][5:])], schemas.NETWORK_READINGS)
+    assert networks.stocked_slots(given).count() == 2
+    a, b = ([max(levels[i:i + 3]) == 0 for i in range(0, len(levels), 3)] for levels in free.values())
+    both = sum(x and y for x, y in zip(a, b))
+    (pair,) = networks.stations_empty_together(given).collect()
+    assert (pair.slots, pair.empty_a, pair.empty_b, pair.empty_both) == (100, sum(a[:100]), sum(b), both)
+
+
 def best_split(uses, min_days):
     """Judges every split of one station's (date, use) list."""
     def error(part):
