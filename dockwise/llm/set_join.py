@@ -5,8 +5,9 @@ of 0.9 or more. Two such texts share one of their rarest shingles, so the texts
 that share one form a tree, which is small enough for a task or is split into
 blocks. The nodes of a tree hold the OR of their texts' bitmaps and the range of
 their sizes. Two trees are walked together from their roots; a pair of nodes is
-left as soon as no texts below them can overlap enough. Pairs of texts that
-remain are compared exactly, unless they are linked already.
+left as soon as no texts below them can overlap enough. Long texts fill their
+bitmaps; they are told apart by how many shingles fall into each of many bins.
+Pairs of texts that remain are compared exactly, unless they are linked already.
 """
 
 from __future__ import annotations
@@ -41,6 +42,11 @@ BLOCK_SHINGLES = 1 << 20
 #: texts has makes these differ in one bit at most, which also tells long texts apart.
 BITMAP, FANOUT = 16, 8
 
+#: Texts of more shingles than LONG also have the number of shingles in each of so
+#: many bins (modulo 256): every shingle that only one of two texts has changes one
+#: number by one at most, so the numbers' distance never exceeds that of the texts.
+LONG, BINS = 1000, 2048
+
 LOWER = rolling.BYTE_CODE.copy()
 LOWER[ord("A"):ord("Z") + 1] = LOWER[ord("a"):ord("z") + 1]
 
@@ -88,14 +94,16 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def described(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """One row per document: the digest, size and bitmap of its shingle set, and
-    its rarest shingles, one of which every text that links to it has as well."""
+    """One row per document: the digest, size, bitmap and (if it is long) bins of
+    its shingle set, and its rarest shingles, one of which every text that links to
+    it has as well."""
     rank = docs.sparkSession.sparkContext.broadcast(np.argsort(np.argsort(counts, kind="stable")).astype(np.int32))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, keys = np.zeros(len(batch), np.int64), np.zeros((len(batch), 2), np.uint64), []
             taken, bits = np.zeros(len(batch), np.int64), np.zeros((len(batch), 2 * BITMAP), np.uint64)
+            bins: list[bytes | None] = [None] * len(batch)
             for first, n_rows, row, shingle in shingle_sets(batch.column("text")):
                 size = np.bincount(row, minlength=n_rows)
                 start = np.cumsum(size) - size
@@ -105,6 +113,9 @@ def described(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 mask = np.uint64(1) << (bit % 64).astype(np.uint64)
                 np.bitwise_or.at(bits[rows], (row, bit // 64), mask)
                 np.bitwise_xor.at(bits[rows], (row, BITMAP + bit // 64), mask)
+                for long in np.flatnonzero(size > LONG):
+                    own = (shingle[start[long]:start[long] + size[long]] >> np.uint64(20)) % np.uint64(BINS)
+                    bins[first + long] = np.bincount(own.astype(np.int64), minlength=BINS).astype(np.uint8).tobytes()
                 for side, factor in enumerate((rolling.BASE, rolling.INVERSE)):
                     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(rolling.mix(shingle * factor), dtype=np.uint64)))
                     digests[rows, side] = sums[start + size] - sums[start]
@@ -118,13 +129,13 @@ def described(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             chosen = pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("row", "doc_id", "name")), pa.array(sizes),
-                 *(pa.array([d.tobytes() for d in x], pa.binary()) for x in (digests, bits)),
+                 *(pa.array([d.tobytes() for d in x], pa.binary()) for x in (digests, bits)), pa.array(bins, pa.binary()),
                  pa.ListArray.from_arrays(offsets, chosen)],
-                ["row", "doc_id", "name", "n_shingles", "digest", "bits", "keys"])
+                ["row", "doc_id", "name", "n_shingles", "digest", "bits", "bins", "keys"])
 
     return _named(docs).select(F.monotonically_increasing_id().alias("row"), "*").mapInArrow(
         describe, f"row long, doc_id {dict(docs.dtypes)['doc_id']}, name string, n_shingles long, digest binary, "
-                  "bits binary, keys array<long>")
+                  "bits binary, bins binary, keys array<long>")
 
 
 def shared_keys(entries: DataFrame) -> DataFrame:
@@ -190,6 +201,11 @@ class Forest:
         first = np.flatnonzero(np.append(True, tree[heads][1:] != tree[heads][:-1]))
         self.roots = first, np.append(first[1:], len(heads)) - 1
         self.label = np.arange(1, len(tree) + 1)
+        bins = members["bins"].to_pylist() if "bins" in members.column_names else [None] * len(tree)
+        bins = [bins[row] for row in self.rows]
+        known = np.array([b is not None for b in bins])
+        self.binned = np.where(known, np.cumsum(known) - 1, -1)
+        self.bins = np.frombuffer(b"".join(b for b in bins if b is not None), np.uint8).reshape(-1, BINS)
 
     def walk(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of sets that can be similar, some at a time. Labels may change
@@ -205,6 +221,8 @@ class Forest:
             if not height:
                 different = np.bitwise_count(self.flipped[p] ^ self.flipped[q]).sum(1, dtype=np.int64)
                 near = (100 + PERCENT) * different <= (100 - PERCENT) * (self.size[p] + self.size[q])
+                p, q = p[near], q[near]
+                near = self._bins_agree(p, q)
                 yield p[near], q[near]
             elif len(p):
                 level = self.levels[height]
@@ -214,6 +232,16 @@ class Forest:
                 half = (p != q)[of] | (a < b) | ((a == b) & (height > 1))
                 waiting.append((height - 1, a[half], b[half]))
 
+    def _bins_agree(self, p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        """Whether two texts can be similar by their bins, if both have any."""
+        out = np.ones(len(p), bool)
+        both = np.flatnonzero((self.binned[p] >= 0) & (self.binned[q] >= 0))
+        for some in np.split(both, range(1 << 10, len(both), 1 << 10)):
+            apart = self.bins[self.binned[p[some]]] - self.bins[self.binned[q[some]]]
+            different = np.minimum(apart, -apart).sum(1, dtype=np.int64)
+            out[some] = (100 + PERCENT) * different <= (100 - PERCENT) * (self.size[p[some]] + self.size[q[some]])
+        return out
+
     def _may_link(self, height: int, p: np.ndarray, q: np.ndarray) -> np.ndarray:
         """Whether texts below two nodes can be similar and are not all linked."""
         level = self.levels[height]
@@ -325,8 +353,12 @@ def candidates(nodes: DataFrame) -> DataFrame:
     """The sets that may be similar to another one of their tree, judged by
     sizes and bitmaps alone, so that no other texts need to move."""
     entries = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
-    members = in_blocks(entries.join(shared_keys(entries), "key")).join(nodes.select("node", "name", "n_shingles", "bits"), "node")
+    members = in_blocks(entries.join(shared_keys(entries), "key"))
+    return judged(members.join(nodes.select("node", "name", "n_shingles", "bits"), "node"))
+
 
+def judged(members: DataFrame) -> DataFrame:
+    """Those of the sets that may be similar to another one of their tree."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_trees(batches):
             forest = Forest(table)
@@ -354,9 +386,11 @@ def families(candidates: DataFrame) -> DataFrame:
 def similar_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links (a, b) that connect the sets which pairs of similar ones connect."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "set-trees")
-    candidates(nodes).write.parquet(path)
-    found = spark.read.parquet(path)
-    sets = found.select("node", "name", "n_shingles", "bits").dropDuplicates(["node"])
+    candidates(nodes).write.parquet(f"{path}/by-bits")
+    found = spark.read.parquet(f"{path}/by-bits")
+    sets = nodes.select("node", "name", "n_shingles", "bits", "bins")
+    judged(families(found).join(sets, "node")).write.parquet(f"{path}/by-bins")
+    found = spark.read.parquet(f"{path}/by-bins")
     members = families(found).join(sets, "node").join(_named(docs).select("name", "text"), "name").drop("name")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -381,7 +415,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         stored = spark.read.parquet(path)
         firsts = stored.filter("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("least"))
         nodes = stored.join(firsts.select(F.col("node").alias("row")), "row").select(
-            F.col("row").alias("node"), "name", "n_shingles", "bits", "keys")
+            F.col("row").alias("node"), "name", "n_shingles", "bits", "bins", "keys")
         labels = component_labels(similar_sets(docs, nodes))
     labelled = firsts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     ids = labelled.groupBy("label").agg(F.min("least").alias("component_id"))

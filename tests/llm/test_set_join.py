@@ -56,3 +56,17 @@ def test_empty_table_and_missing_ids(spark):
     assert set_join.similar_groups(docs.limit(0)).count() == 0
     got = sorted(map(tuple, set_join.similar_groups(docs).collect()), key=repr)
     assert got == sorted([(None, 2, 7), (7, 2, 7), (7, 2, 7), (None, 0, None)], key=repr)
+
+
+def test_long_texts_are_told_apart_before_they_are_compared(spark):
+    """Long made-up texts share a passage; only the last two are similar."""
+    rng = random.Random(6)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, last = words(200), words(7000)
+    texts = [passage + words(7000) for _ in range(12)] + [passage + last, passage + last[:6900] + words(100)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    members = set_join.described(docs, set_join.class_counts(docs)).selectExpr(
+        "doc_id", "0L tree", "0 block", "n_shingles", "bits", "bins").toArrow()
+    forest = set_join.Forest(members)
+    pairs = {frozenset(forest.rows[[x, y]].tolist()) for a, b in forest.walk() for x, y in zip(a, b)}
+    assert [{members["doc_id"][row].as_py() for row in pair} for pair in pairs] == [{12, 13}]
