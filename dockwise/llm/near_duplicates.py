@@ -1,21 +1,21 @@
 """Near-duplicate groups by consistent weighted sampling.
 
-A text is a bag of five-word shingles, weighted by how often the text has them
-and less if many texts do. Improved consistent weighted sampling draws shingles
-such that two texts draw the same one with the probability of their weighted
-Jaccard similarity. Bands of draws bring texts together. In each band's bucket
-they are compared with one of them; where that one differs from the others, they
-also meet under their rarest shingles. Pairs whose draws agree often enough are
-compared exactly, and linked texts form groups.
+A text is a bag of five-word shingles with TF-IDF weights: how often the text has
+a shingle, times the logarithm of how few documents have it. Improved consistent
+weighted sampling draws shingles such that two texts draw the same one with the
+probability of their weighted Jaccard similarity. Bands of draws bring texts
+together. In each band's bucket they are compared with one of them; where that one
+differs from the others, they also meet under their rarest shingles. Pairs whose
+draws agree often enough are compared exactly, and linked texts form groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +30,12 @@ SIMILARITY = 0.8
 #: 0.9992 at 0.8, 0.03 at 0.15.
 BANDS, DRAWS = 10, 3
 
-#: Shingles that more than one text in so many has are common and count less.
+#: A shingle that one document in so many has weighs 2, one that all have 1.
 COMMON = 16
 
-#: Classes of shingles by whose counts rare ones are told from frequent ones
-#: before single shingles are counted.
-CLASSES = 1 << 18
+#: Texts whose shingles are looked up together, and bytes of text for each part of
+#: all shingles: a part is counted in one task.
+BLOCK_TEXTS, PART_BYTES = 256, 1 << 25
 
 #: Of 30 draws, texts of similarity 0.8 agree in fewer than LEAST once in 20,000
 #: times. A bucket whose texts all agree with its leader in SURE needs no second look.
@@ -67,63 +67,56 @@ def shingles(text: pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, int, np
         yield first, end - first, row[head], digest[head], np.diff(np.append(head, len(row)))
 
 
-def _classes(digest: np.ndarray) -> np.ndarray:
-    return (digest % np.uint64(CLASSES)).astype(np.int64)
+def inverse_frequency(count: np.ndarray, n_docs: int) -> np.ndarray:
+    """What shingles weigh that so many of all documents have."""
+    return (1 + np.log(n_docs / count) / np.log(COMMON)).astype(np.float32)
 
 
-@dataclass(frozen=True)
-class Weights:
-    """What shingles count: 2, or down to 1 for the ``common`` ones (sorted).
-    ``texts`` has the occurrences of each class in different texts."""
+def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The values' bytes, cut after so many values each."""
+    offsets = np.append(0, ends * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
 
-    texts: np.ndarray
-    common: np.ndarray
-    weight: np.ndarray
 
-    def of(self, digest: np.ndarray) -> np.ndarray:
-        out = np.full(len(digest), 2, np.float32)
-        if len(self.common):
-            at = np.minimum(np.searchsorted(self.common, digest), len(self.common) - 1)
-            known = self.common[at] == digest
-            out[known] = self.weight[at[known]]
-        return out
+def _values(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def shingle_weights(docs: DataFrame) -> Weights:
-    """Weights from the document frequencies of all shingles.
+def document_counts(texts: DataFrame) -> DataFrame:
+    """(block, shingles, counts): in how many documents the shingles of each block
+    of texts occur. Those that only one document has are left out.
 
-    The logarithm of the inverse frequency is cut off where a shingle stops being
-    common. So only common shingles need a count of their own, and there are at
-    most COMMON times as many of them as an average text has shingles, however
-    large the corpus is. Those in classes with too few occurrences are not counted.
+    A block sends its shingles, packed by ranges of their hashes, to where each
+    range is counted. The number of ranges grows with the texts.
     """
-    def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = np.zeros(CLASSES, np.int64), 0
-        for batch in batches:
-            rows += len(batch)
-            for _, _, _, digest, _ in shingles(batch.column(0)):
-                total += np.bincount(_classes(digest), minlength=CLASSES)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(some, -1)), pa.array(np.append(total[some], rows))], ["k", "n"])
-
-    text = docs.select("text")
-    found = text.mapInArrow(count_classes, "k long, n long").groupBy("k").agg(F.sum("n").alias("n")).toArrow()
-    k, n = found["k"].to_numpy(), found["n"].to_numpy()
-    n_docs, texts = int(n[k < 0].sum()), np.zeros(CLASSES, np.int64)
-    texts[k[k >= 0]] = n[k >= 0]
-    often = docs.sparkSession.sparkContext.broadcast(texts * COMMON > n_docs)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+    bounds = np.array([i * (1 << 64) // parts for i in range(1, parts)], np.uint64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, digest, _ in shingles(batch.column(0)):
-                some, times = np.unique(digest[often.value[_classes(digest)]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(some.view(np.int64)), pa.array(times)], ["k", "n"])
-
-    found = (text.mapInArrow(count, "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") * COMMON > n_docs).toArrow())
-    common, n = found["k"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(common)
-    return Weights(texts, common[order], (1 + np.log(n_docs / n[order]) / np.log(COMMON)).astype(np.float32))
+            block = batch.column("block").to_numpy()
+            first = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else []
+            for start, end in zip(first, [*first[1:], len(block)]):
+                for _, _, _, digest, _ in shingles(batch.column("text").slice(start, end - start)):
+                    shingle, times = np.unique(digest, return_counts=True)
+                    ends = np.append(np.searchsorted(shingle, bounds), len(shingle))
+                    some = np.flatnonzero(np.diff(ends, prepend=0))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(some), pa.array(np.full(len(some), block[start])), _binaries(shingle, ends[some]),
+                         _binaries(times.astype(np.int32), ends[some])], ["part", "block", "shingles", "times"])
+
+    def count(part: pa.Table) -> pa.Table:
+        shingle = _values(part["shingles"], np.uint64)
+        different, which = np.unique(shingle, return_inverse=True)
+        total = np.bincount(which, _values(part["times"], np.int32)).astype(np.int32)[which]
+        several = total > 1
+        ends = np.cumsum(several)[np.cumsum(pc.binary_length(part["shingles"]).to_numpy() // 8) - 1]
+        return pa.table({"block": part["block"], "shingles": _binaries(shingle[several], ends),
+                         "counts": _binaries(total[several], ends)}).filter(pa.array(np.diff(ends, prepend=0) > 0))
+
+    sent = texts.select("block", "text").mapInArrow(send, "part long, block long, shingles binary, times binary")
+    return sent.groupBy("part").applyInArrow(count, "block long, shingles binary, counts binary")
 
 
 def _draws(digest: np.ndarray, weight: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -143,16 +136,17 @@ def _draws(digest: np.ndarray, weight: np.ndarray, heads: np.ndarray) -> np.ndar
     return out
 
 
-def _rarest(row: np.ndarray, digest: np.ndarray, weight: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _rarest(row: np.ndarray, digest: np.ndarray, weight: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, shingle) of each text's rarest shingles: so many that a text with
-    none of them cannot be similar enough."""
-    order = np.lexsort((digest, texts[_classes(digest)], row))
+    none of them cannot be similar enough. Those of one document are left out."""
+    order = np.lexsort((digest, count, row))
     heads = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
     size = np.diff(np.append(heads, len(row)))
     weight = weight[order].astype(np.float64)
     before = np.cumsum(weight) - weight
     total = np.add.reduceat(weight, heads)
     kept = before - np.repeat(before[heads], size) <= np.repeat((1 - SIMILARITY) * total + 1e-3, size)
+    kept &= count[order] > 1
     return row[kept], digest[order][kept]
 
 
@@ -162,38 +156,44 @@ def _lists(count: np.ndarray, values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64)))
 
 
-def signatures(docs: DataFrame, weights: Weights) -> DataFrame:
-    """(doc_id, digest, node, bands, rare, draws): ``node`` stands for the text,
-    similar texts meet under the keys ``bands`` and ``rare`` (none without
-    words), and agree in many of the ``draws``."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_bands, n_rare = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            bands, rare, draws = [], [], np.zeros((len(batch), len(FACTORS)), np.uint16)
-            for first, n_rows, row, digest, n in shingles(batch.column("text")):
-                if not len(row):
-                    continue
-                heads = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-                weight = n * shared.value.of(digest)
-                drawn = _draws(digest, weight, heads)
-                key = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
-                for d in range(DRAWS):
-                    key = rolling.mix(key * rolling.BASE + drawn[:, d::DRAWS])
-                n_bands[first + row[heads]] = BANDS
-                bands.append(key.ravel())
-                draws[first + row[heads]] = rolling.mix(drawn) >> np.uint64(48)
-                of, shingle = _rarest(row, digest, weight, shared.value.texts)
-                n_rare[first:first + n_rows] = np.bincount(of, minlength=n_rows)
-                rare.append(shingle)
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("doc_id", "digest", "node")], _lists(n_bands, bands), _lists(n_rare, rare),
-                 pa.array([d.tobytes() for d in draws], pa.binary())],
-                ["doc_id", "digest", "node", "bands", "rare", "draws"])
-
-    return _named(docs).mapInArrow(sign, f"doc_id {dict(docs.dtypes)['doc_id']}, digest long, node binary, "
-                                         "bands array<long>, rare array<long>, draws binary")
+def signatures(texts: DataFrame, n_docs: int) -> DataFrame:
+    """(doc_id, digest, node, bands, rare, draws, counts): ``node`` stands for the
+    text, similar texts meet under the keys ``bands`` and ``rare`` (none without
+    words), and agree in many of the ``draws``. ``counts`` tells how many documents
+    have each of the text's shingles."""
+    def sign(block: pa.Table, known: pa.Table) -> pa.Table:
+        shared, count_of = _values(known["shingles"], np.uint64), _values(known["counts"], np.int32)
+        # Closed by a hash that stands for all shingles which are not known.
+        order = np.argsort(shared)
+        shared, count_of = np.append(shared[order], np.uint64(0)), np.append(count_of[order], np.int32(1))
+        n_bands, n_rare, n_counts = np.zeros((3, len(block)), np.int64)
+        bands, rare, counts, draws = [], [], [np.zeros(0, np.int32)], np.zeros((len(block), len(FACTORS)), np.uint16)
+        for first, n_rows, row, digest, n in shingles(block["text"]):
+            if not len(row):
+                continue
+            at = np.searchsorted(shared[:-1], digest)
+            count = np.where(shared[at] == digest, count_of[at], np.int32(1))
+            heads = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+            weight = n * inverse_frequency(count, n_docs)
+            drawn = _draws(digest, weight, heads)
+            key = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
+            for d in range(DRAWS):
+                key = rolling.mix(key * rolling.BASE + drawn[:, d::DRAWS])
+            n_bands[first + row[heads]] = BANDS
+            bands.append(key.ravel())
+            draws[first + row[heads]] = rolling.mix(drawn) >> np.uint64(48)
+            of, shingle = _rarest(row, digest, weight, count)
+            n_rare[first:first + n_rows] = np.bincount(of, minlength=n_rows)
+            rare.append(shingle)
+            n_counts[first:first + n_rows] = np.bincount(row, minlength=n_rows)
+            counts.append(count)
+        return pa.table({**{c: block[c] for c in ("doc_id", "digest", "node")}, "bands": _lists(n_bands, bands),
+                         "rare": _lists(n_rare, rare), "draws": pa.array([d.tobytes() for d in draws], pa.binary()),
+                         "counts": _binaries(np.concatenate(counts), np.cumsum(n_counts))})
+
+    return texts.groupBy("block").cogroup(document_counts(texts).groupBy("block")).applyInArrow(
+        sign, f"doc_id {dict(texts.dtypes)['doc_id']}, digest long, node binary, "
+              "bands array<long>, rare array<long>, draws binary, counts binary")
 
 
 def _node(text: Column) -> Column:
@@ -206,21 +206,20 @@ def _named(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("doc_id", text).alias("digest"), _node(text).alias("node"), "text")
 
 
-def similarity(pairs: pa.RecordBatch, weights: Weights) -> np.ndarray:
+def similarity(pairs: pa.RecordBatch, n_docs: int) -> np.ndarray:
     """The weighted Jaccard similarity of each pair of texts."""
     bags = []
-    for column in ("text_a", "text_b"):
-        parts = [(row + first, digest, n) for first, _, row, digest, n in shingles(pairs.column(column))]
-        bags.append([np.concatenate(x) for x in zip(*parts)])
-    row, digest = (np.concatenate(x) for x in list(zip(*bags))[:2])
+    for side in ("a", "b"):
+        parts = [(row + first, digest, n) for first, _, row, digest, n in shingles(pairs.column(f"text_{side}"))]
+        bags.append([np.concatenate(x) for x in zip(*parts)] + [_values(pairs.column(f"counts_{side}"), np.int32)])
+    row, digest, _, count = (np.concatenate(x) for x in zip(*bags))
     n = np.concatenate([np.stack([bags[0][2], 0 * bags[0][2]], 1), np.stack([0 * bags[1][2], bags[1][2]], 1)])
     order = np.lexsort((digest, row))
-    row, digest, n = row[order], digest[order], n[order]
+    row, digest, n, count = row[order], digest[order], n[order], count[order]
     second = np.zeros(len(row), bool)
     second[1:] = (row[1:] == row[:-1]) & (digest[1:] == digest[:-1])
     n[np.flatnonzero(second) - 1] += n[second]
-    row, digest, n = row[~second], digest[~second], n[~second]
-    weight = weights.of(digest)
+    row, n, weight = row[~second], n[~second], inverse_frequency(count[~second], n_docs)
     low, high = (np.bincount(row, x * weight, minlength=len(pairs)) for x in (n.min(1), n.max(1)))
     return low / np.maximum(high, 1e-9)
 
@@ -277,33 +276,31 @@ def candidates(texts: DataFrame) -> DataFrame:
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, weights: Weights) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
     """Nodes (a, b) of the pairs whose texts are similar enough."""
-    shared = pairs.sparkSession.sparkContext.broadcast(weights)
-
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                yield part.select(["a", "b"]).filter(pa.array(similarity(part, shared.value) >= SIMILARITY))
+                yield part.select(["a", "b"]).filter(pa.array(similarity(part, n_docs) >= SIMILARITY))
 
     for side in ("a", "b"):
         pairs = pairs.withColumnRenamed(side, "name").join(texts, "name").drop("name").withColumnsRenamed(
-            {"node": side, "text": f"text_{side}"})
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary")
+            {"node": side, "text": f"text_{side}", "counts": f"counts_{side}"})
+    return pairs.select("a", "b", "text_a", "text_b", "counts_a", "counts_b").mapInArrow(check, "a binary, b binary")
 
 
-def similar_texts(docs: DataFrame, signed: DataFrame, weights: Weights) -> DataFrame:
+def similar_texts(texts: DataFrame, signed: DataFrame, n_docs: int) -> DataFrame:
     """(node, label) of the texts that are similar to another one."""
     once = signed.filter(F.size("bands") > 0).groupBy("node").agg(
-        F.min("digest").alias("digest"), *(F.first(c).alias(c) for c in ("bands", "rare", "draws")))
-    different = _stored(once.withColumn("name", F.xxhash64("node")), "texts")
+        F.min("digest").alias("digest"), *(F.first(c).alias(c) for c in ("bands", "rare", "draws", "counts")))
+    different = _stored(once.withColumn("name", F.xxhash64("node")), "different")
     pairs = _stored(candidates(different), "pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    wanted = different.select("name", "node", "digest").join(compared, "name", "left_semi")
-    texts = _stored(_named(docs).join(wanted, ["node", "digest"]).select("name", "node", "text")
-                    .dropDuplicates(["node"]), "compared")
-    return component_labels(_verified(pairs, texts, weights))
+    wanted = different.select("name", "node", "digest", "counts").join(compared, "name", "left_semi")
+    whole = _stored(texts.select("node", "digest", "text").join(wanted, ["node", "digest"])
+                    .select("name", "node", "text", "counts").dropDuplicates(["node"]), "compared")
+    return component_labels(_verified(pairs, whole, n_docs))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -314,9 +311,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Rows without an id join groups but lend their id only if nobody has one.
     """
     with shuffles_freed(docs.sparkSession):
-        weights = shingle_weights(docs)
-        signed = _stored(signatures(docs, weights), "signatures")
-        labels = similar_texts(docs, signed, weights)
+        block = F.floor(F.monotonically_increasing_id() / BLOCK_TEXTS)
+        texts = _stored(_named(docs).withColumn("block", block), "texts")
+        n_docs = texts.count()
+        signed = _stored(signatures(texts, n_docs), "signatures")
+        labels = similar_texts(texts, signed, n_docs)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
     firsts = (signed.groupBy("node").agg(first.alias("first"))
               .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))

@@ -21,7 +21,7 @@ def similar_pairs(rows):
     """All pairs (i, j, similarity) of at least 0.8, by weighted shingles."""
     bags = [bag(t or "") for _, t in rows]
     texts = Counter(s for b in bags for s in b)
-    weight = {s: 1 + min(1, math.log(len(rows) / n) / math.log(near_duplicates.COMMON)) for s, n in texts.items()}
+    weight = {s: 1 + math.log(len(rows) / n) / math.log(near_duplicates.COMMON) for s, n in texts.items()}
     total = [sum(n * weight[s] for s, n in b.items()) for b in bags]
     for i in range(len(rows)):
         for j in range(i):
@@ -102,24 +102,44 @@ def test_pairs_among_pages_of_one_template(spark):
 
 def test_common_shingles_count_less(spark):
     texts = [f"all texts share this phrase a{i} b{i} c{i} d{i} e{i}" for i in range(64)] + ["", None]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
-    weights = near_duplicates.shingle_weights(docs)
-    (_, _, _, digest, _), = near_duplicates.shingles(pa.array(["all texts share this phrase", "a1 b1 c1 d1 e1"]))
-    assert len(weights.common) == 1
-    assert np.allclose(weights.of(digest), [1 + math.log(66 / 64) / math.log(near_duplicates.COMMON), 2])
+    texts[7] = texts[6] + " f6"
+    docs = spark.createDataFrame([(i, t, i % 5) for i, t in enumerate(texts)], "doc_id long, text string, block long")
+    found = {}
+    for block in near_duplicates.document_counts(docs.repartition(3, "block").sortWithinPartitions("block")).collect():
+        for shingle, n in zip(np.frombuffer(block.shingles, np.uint64), np.frombuffer(block.counts, np.int32)):
+            assert found.setdefault(shingle, n) == n
+    (_, _, _, digest, _), = near_duplicates.shingles(pa.array(["all texts share this phrase", "a6 b6 c6 d6 e6", "a1 b1 c1 d1 e1"]))
+    assert [found.get(d, 1) for d in digest] == [64, 2, 1]
+    assert len(found) == 6
+    weight = near_duplicates.inverse_frequency(np.array([64, 2, 1]), 66)
+    assert np.allclose(weight, [1 + math.log(66 / n) / math.log(near_duplicates.COMMON) for n in (64, 2, 1)])
+
+
+def test_rare_shingles_decide_between_texts_of_one_family(spark):
+    """Texts (made up) share 90 of 100 words with 19 others. Among 400 documents the
+    words that they don't share weigh more, so that only one pair is similar."""
+    rows = [(i, " ".join(f"x{i}y{j}" for j in range(100))) for i in range(380)]
+    shared = " ".join(f"s{j}" for j in range(90))
+    rows += [(i, f"{shared} " + " ".join(f"x{i}y{j}" for j in range(10))) for i in range(380, 399)]
+    rows.append((399, rows[-1][1] + " end"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates_report(docs).collect()}
+    assert got == groups_of(rows) == {**{i: i for i in range(399)}, 399: 398}
 
 
 def test_draws_agree_as_often_as_texts_are_similar():
     rng = random.Random(9)
-    weights = near_duplicates.Weights(np.ones(near_duplicates.CLASSES, np.int64), np.zeros(0, np.uint64), np.zeros(0))
     same = close = 0.0
     for _ in range(60):
         base = [f"w{rng.randrange(4000)}" for _ in range(200)]
         texts = pa.array([" ".join(base), changed(rng, base, 8)])
         (_, _, row, digest, n), = near_duplicates.shingles(texts)
-        drawn = near_duplicates._draws(digest, n * weights.of(digest),
+        count = np.ones(len(digest), np.int32)
+        drawn = near_duplicates._draws(digest, n * near_duplicates.inverse_frequency(count, 1000),
                                        np.flatnonzero(np.append(True, row[1:] != row[:-1])))
         same += (drawn[0] == drawn[1]).mean() / 60
-        pair = pa.RecordBatch.from_arrays([texts.slice(0, 1), texts.slice(1, 1)], ["text_a", "text_b"])
-        close += near_duplicates.similarity(pair, weights)[0] / 60
+        counts = [pa.array([count[row == r].tobytes()]) for r in (0, 1)]
+        pair = pa.RecordBatch.from_arrays([texts.slice(0, 1), texts.slice(1, 1), *counts],
+                                          ["text_a", "text_b", "counts_a", "counts_b"])
+        close += near_duplicates.similarity(pair, 1000)[0] / 60
     assert abs(same - close) < 0.04
