@@ -4,8 +4,9 @@ A text is a bag of five-word shingles with TF-IDF weights: how often the text ha
 a shingle, times the logarithm of how few documents have it. Improved consistent
 weighted sampling draws shingles such that two texts draw the same one with the
 probability of their weighted Jaccard similarity. Bands of draws bring texts
-together. In each band's bucket they are compared with one of them; where that one
-differs from the others, they also meet under their rarest shingles. Pairs whose
+together, and in each band's bucket they are compared with one of them. This links
+most texts. Two similar texts also share one of their rarest shingles: all texts
+that share one and are not linked yet are compared with each other. Pairs whose
 draws agree often enough are compared exactly, and linked texts form groups.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.llm import rolling
+from dockwise.llm.set_join import in_blocks, spread, whole_trees
 from dockwise.operators.components import component_labels
 from dockwise.session import scratch_path, shuffles_freed
 
@@ -37,9 +39,12 @@ COMMON = 16
 #: all shingles: a part is counted in one task.
 BLOCK_TEXTS, PART_BYTES = 256, 1 << 25
 
-#: Of 30 draws, texts of similarity 0.8 agree in fewer than LEAST once in 20,000
-#: times. A bucket whose texts all agree with its leader in SURE needs no second look.
-LEAST, SURE = 14, 28
+#: Of 30 draws, texts of similarity 0.8 agree in fewer than LEAST once in three
+#: million times.
+LEAST = 12
+
+#: Texts with a common shingle that form a block, and how much is compared at once.
+BLOCK, PAIRS = 1 << 13, 1 << 20
 
 _random = np.random.default_rng(20)
 STEP = _random.gamma(2.0, size=1 << 16).astype(np.float32)
@@ -83,40 +88,49 @@ def _values(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
 
 
 def document_counts(texts: DataFrame) -> DataFrame:
-    """(block, shingles, counts): in how many documents the shingles of each block
-    of texts occur. Those that only one document has are left out.
+    """(block, part, counts): in how many documents the different shingles of each
+    block of texts occur, in the order of their hashes, one part after the other.
 
     A block sends its shingles, packed by ranges of their hashes, to where each
-    range is counted. The number of ranges grows with the texts.
+    range is counted. The number of ranges grows with the texts. A block must not
+    be spread over partitions.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
     bounds = np.array([i * (1 << 64) // parts for i in range(1, parts)], np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = batch.column("block").to_numpy()
-            first = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else []
-            for start, end in zip(first, [*first[1:], len(block)]):
-                for _, _, _, digest, _ in shingles(batch.column("text").slice(start, end - start)):
-                    shingle, times = np.unique(digest, return_counts=True)
-                    ends = np.append(np.searchsorted(shingle, bounds), len(shingle))
-                    some = np.flatnonzero(np.diff(ends, prepend=0))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(some), pa.array(np.full(len(some), block[start])), _binaries(shingle, ends[some]),
-                         _binaries(times.astype(np.int32), ends[some])], ["part", "block", "shingles", "times"])
+        for block, text in _blocks(batches):
+            shingle, times = np.unique(np.concatenate([x[3] for x in shingles(text)]), return_counts=True)
+            ends = np.append(np.searchsorted(shingle, bounds), len(shingle))
+            some = np.flatnonzero(np.diff(ends, prepend=0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(some), block)), pa.array(some), _binaries(shingle, ends[some]),
+                 _binaries(times.astype(np.int32), ends[some])], ["block", "part", "shingles", "times"])
 
     def count(part: pa.Table) -> pa.Table:
-        shingle = _values(part["shingles"], np.uint64)
-        different, which = np.unique(shingle, return_inverse=True)
+        different, which = np.unique(_values(part["shingles"], np.uint64), return_inverse=True)
         total = np.bincount(which, _values(part["times"], np.int32)).astype(np.int32)[which]
-        several = total > 1
-        ends = np.cumsum(several)[np.cumsum(pc.binary_length(part["shingles"]).to_numpy() // 8) - 1]
-        return pa.table({"block": part["block"], "shingles": _binaries(shingle[several], ends),
-                         "counts": _binaries(total[several], ends)}).filter(pa.array(np.diff(ends, prepend=0) > 0))
+        ends = np.cumsum(pc.binary_length(part["shingles"]).to_numpy().astype(np.int64) // 8)
+        return pa.table({"block": part["block"], "part": part["part"], "counts": _binaries(total, ends)})
+
+    sent = texts.select("block", "text").mapInArrow(send, "block long, part long, shingles binary, times binary")
+    return sent.groupBy("part").applyInArrow(count, "block long, part long, counts binary")
 
-    sent = texts.select("block", "text").mapInArrow(send, "part long, block long, shingles binary, times binary")
-    return sent.groupBy("part").applyInArrow(count, "block long, shingles binary, counts binary")
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.ChunkedArray]]:
+    """(block, its texts) from batches that may end within a block."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = rows if held is None else pa.concat_tables([held, rows])
+        block = held["block"].to_numpy()
+        first = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else np.zeros(1, np.int64)
+        for start, end in zip(first, first[1:]):
+            yield block[start], held["text"].slice(start, end - start)
+        held = held.slice(first[-1])
+    if held is not None and len(held):
+        yield held["block"][0].as_py(), held["text"]
 
 
 def _draws(digest: np.ndarray, weight: np.ndarray, heads: np.ndarray) -> np.ndarray:
@@ -162,17 +176,15 @@ def signatures(texts: DataFrame, n_docs: int) -> DataFrame:
     words), and agree in many of the ``draws``. ``counts`` tells how many documents
     have each of the text's shingles."""
     def sign(block: pa.Table, known: pa.Table) -> pa.Table:
-        shared, count_of = _values(known["shingles"], np.uint64), _values(known["counts"], np.int32)
-        # Closed by a hash that stands for all shingles which are not known.
-        order = np.argsort(shared)
-        shared, count_of = np.append(shared[order], np.uint64(0)), np.append(count_of[order], np.int32(1))
+        bags = list(shingles(block["text"]))
+        different = np.unique(np.concatenate([x[3] for x in bags]))
+        count_of = _values(known.sort_by("part")["counts"], np.int32)
         n_bands, n_rare, n_counts = np.zeros((3, len(block)), np.int64)
         bands, rare, counts, draws = [], [], [np.zeros(0, np.int32)], np.zeros((len(block), len(FACTORS)), np.uint16)
-        for first, n_rows, row, digest, n in shingles(block["text"]):
+        for first, n_rows, row, digest, n in bags:
             if not len(row):
                 continue
-            at = np.searchsorted(shared[:-1], digest)
-            count = np.where(shared[at] == digest, count_of[at], np.int32(1))
+            count = count_of[np.searchsorted(different, digest)]
             heads = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
             weight = n * inverse_frequency(count, n_docs)
             drawn = _draws(digest, weight, heads)
@@ -191,7 +203,8 @@ def signatures(texts: DataFrame, n_docs: int) -> DataFrame:
                          "rare": _lists(n_rare, rare), "draws": pa.array([d.tobytes() for d in draws], pa.binary()),
                          "counts": _binaries(np.concatenate(counts), np.cumsum(n_counts))})
 
-    return texts.groupBy("block").cogroup(document_counts(texts).groupBy("block")).applyInArrow(
+    counted = _stored(document_counts(texts), "counts")
+    return texts.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         sign, f"doc_id {dict(texts.dtypes)['doc_id']}, digest long, node binary, "
               "bands array<long>, rare array<long>, draws binary, counts binary")
 
@@ -207,21 +220,26 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def similarity(pairs: pa.RecordBatch, n_docs: int) -> np.ndarray:
-    """The weighted Jaccard similarity of each pair of texts."""
-    bags = []
-    for side in ("a", "b"):
-        parts = [(row + first, digest, n) for first, _, row, digest, n in shingles(pairs.column(f"text_{side}"))]
-        bags.append([np.concatenate(x) for x in zip(*parts)] + [_values(pairs.column(f"counts_{side}"), np.int32)])
-    row, digest, _, count = (np.concatenate(x) for x in zip(*bags))
-    n = np.concatenate([np.stack([bags[0][2], 0 * bags[0][2]], 1), np.stack([0 * bags[1][2], bags[1][2]], 1)])
-    order = np.lexsort((digest, row))
-    row, digest, n, count = row[order], digest[order], n[order], count[order]
-    second = np.zeros(len(row), bool)
-    second[1:] = (row[1:] == row[:-1]) & (digest[1:] == digest[:-1])
-    n[np.flatnonzero(second) - 1] += n[second]
-    row, n, weight = row[~second], n[~second], inverse_frequency(count[~second], n_docs)
-    low, high = (np.bincount(row, x * weight, minlength=len(pairs)) for x in (n.min(1), n.max(1)))
-    return low / np.maximum(high, 1e-9)
+    """The weighted Jaccard similarity of each pair of texts. Texts that are in
+    several pairs are taken apart once."""
+    text = pa.concat_arrays([pairs.column(f"text_{side}").cast(pa.large_string()) for side in ("a", "b")]).dictionary_encode()
+    of = text.indices.to_numpy()
+    counts = pa.concat_arrays([pairs.column(f"counts_{side}") for side in ("a", "b")]).take(
+        pa.array(np.unique(of, return_index=True)[1]))
+    parts = [(row + first, digest, n) for first, _, row, digest, n in shingles(text.dictionary)]
+    row, digest, n = (np.concatenate(x) for x in zip(*parts))
+    weight = inverse_frequency(_values(counts, np.int32), n_docs).astype(np.float64)
+    size, total = np.bincount(row, minlength=len(counts)), np.bincount(row, n * weight, minlength=len(counts))
+    start, shingle = np.cumsum(size) - size, np.unique(digest, return_inverse=True)[1]
+    a, b, common = of[:len(pairs)], of[len(pairs):], np.zeros(len(pairs))
+    for some in np.split(np.arange(len(pairs)), np.flatnonzero(np.diff(np.cumsum(size[a] + size[b]) // PAIRS)) + 1):
+        (at, pair), (other, other_pair) = (spread(start[x[some]], size[x[some]]) for x in (a, b))
+        key, wanted = other_pair << 32 | shingle[other], pair << 32 | shingle[at]
+        place = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+        both = key[place] == wanted
+        at, other = at[both], other[place[both]]
+        common[some] = np.bincount(pair[both], np.minimum(n[at], n[other]) * weight[at], minlength=len(some))
+    return common / (total[a] + total[b] - common)
 
 
 def _stored(rows: DataFrame, label: str) -> DataFrame:
@@ -257,32 +275,55 @@ def _agreement(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "draws_a", "draws_b").mapInArrow(count, "a long, b long, agree long")
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of names of texts that may be similar.
+def bucket_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of names of texts that may be similar: of the texts in a
+    band's bucket, each with one leader."""
+    met = _with_leaders(texts.select(F.col("name").alias("a"), F.explode("bands").alias("key")))
+    return _agreement(met, texts).filter(F.col("agree") >= LEAST).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def unlinked_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of names of texts that may be similar and have different
+    labels: all that share one of their rarest shingles.
 
-    A bucket's texts are compared with one leader, never with each other. Where a
-    leader is not like all of its bucket, as among pages of one template, the
-    bucket's texts also meet under their rarest shingles: what a template or a
-    shared passage brings along is not among these.
+    Texts of one label need no comparison, so a shingle counts only if texts of
+    several labels have it. Many texts with one shingle are split into blocks,
+    and each pair of blocks is compared in a task.
     """
-    met = _stored(_with_leaders(texts.select(F.col("name").alias("a"), F.explode("bands").alias("key"))), "bands")
-    judged = _stored(_agreement(met, texts), "agreement")
-    unlike = met.join(judged.filter(F.col("agree") < SURE), ["a", "b"], "left_semi").select("b").distinct()
-    unsettled = met.join(unlike, "b", "left_semi").select(F.col("a").alias("name")).distinct()
-    entries = _stored(texts.join(unsettled, "name", "left_semi")
-                      .select(F.col("name").alias("a"), F.explode("rare").alias("key")), "rare")
-    again = _agreement(_with_leaders(entries), texts)
-    return judged.unionByName(again).filter(F.col("agree") >= LEAST).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    entries = _stored(texts.select("name", "label", F.explode("rare").alias("key")), "rare")
+    groups = entries.groupBy("key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(name))").alias("members"),
+                                        F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+    once = groups.groupBy("n", "members").agg(F.min("key").alias("key")).select(
+        "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    members = in_blocks(entries.join(_stored(once, "shared"), "key").select("key", F.col("name").alias("node"), "blocks"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_trees(batches):
+            name, tree, block, label = (table[c].to_numpy() for c in ("node", "tree", "block", "label"))
+            draws = _values(table["draws"], np.uint16).reshape(-1, len(FACTORS))
+            first, last = np.searchsorted(tree, tree), np.searchsorted(tree, tree, "right") - 1
+            # Each text with those before it; if there are two blocks, only with the other one's.
+            n = np.arange(len(tree)) - first
+            for rows in np.split(np.arange(len(tree)), np.flatnonzero(np.diff(np.cumsum(n) // PAIRS)) + 1):
+                b, of = spread(first[rows], n[rows])
+                a = rows[of]
+                apart = (label[a] != label[b]) & ((block[a] != block[b]) | (block[first[a]] == block[last[a]]))
+                a, b = a[apart], b[apart]
+                near = (draws[a] == draws[b]).sum(1) >= LEAST
+                yield pa.RecordBatch.from_arrays([pa.array(name[a[near]]), pa.array(name[b[near]])], ["a", "b"])
+
+    rows = members.join(texts.select(F.col("name").alias("node"), "label", "draws", F.lit(1).alias("n_shingles")), "node")
+    found = rows.repartition("tree").sortWithinPartitions("tree", "block").mapInArrow(compare, "a long, b long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
     """Nodes (a, b) of the pairs whose texts are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                yield part.select(["a", "b"]).filter(pa.array(similarity(part, n_docs) >= SIMILARITY))
+            if len(batch):
+                yield batch.select(["a", "b"]).filter(pa.array(similarity(batch, n_docs) >= SIMILARITY))
 
     for side in ("a", "b"):
         pairs = pairs.withColumnRenamed(side, "name").join(texts, "name").drop("name").withColumnsRenamed(
@@ -290,17 +331,28 @@ def _verified(pairs: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b", "counts_a", "counts_b").mapInArrow(check, "a binary, b binary")
 
 
+def _links(pairs: DataFrame, different: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
+    """Nodes (a, b) of the pairs of names whose texts are similar enough."""
+    # Few bytes, but much work: dealt to all cores, the pairs of a text together.
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    pairs = _stored(pairs.repartition(cores, "a", F.pmod("b", F.lit(16))).sortWithinPartitions("a", "b"), "pairs")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    wanted = different.select("name", "node", "digest", "counts").join(compared, "name", "left_semi")
+    whole = _stored(texts.select("node", "digest", "text").join(wanted, ["node", "digest"])
+                    .select("name", "node", "text", "counts").dropDuplicates(["node"]), "compared")
+    return _verified(pairs, whole, n_docs)
+
+
 def similar_texts(texts: DataFrame, signed: DataFrame, n_docs: int) -> DataFrame:
     """(node, label) of the texts that are similar to another one."""
     once = signed.filter(F.size("bands") > 0).groupBy("node").agg(
         F.min("digest").alias("digest"), *(F.first(c).alias(c) for c in ("bands", "rare", "draws", "counts")))
     different = _stored(once.withColumn("name", F.xxhash64("node")), "different")
-    pairs = _stored(candidates(different), "pairs")
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    wanted = different.select("name", "node", "digest", "counts").join(compared, "name", "left_semi")
-    whole = _stored(texts.select("node", "digest", "text").join(wanted, ["node", "digest"])
-                    .select("name", "node", "text", "counts").dropDuplicates(["node"]), "compared")
-    return component_labels(_verified(pairs, whole, n_docs))
+    labels = _stored(component_labels(_links(bucket_pairs(different), different, texts, n_docs)), "labels")
+    labelled = different.select("node", "name", "rare", "draws").join(labels, "node", "left").withColumn(
+        "label", F.xxhash64(F.coalesce("label", "node")))
+    more = _links(unlinked_pairs(_stored(labelled, "labelled")), different, texts, n_docs)
+    return component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -226,7 +226,7 @@ class Forest:
                 yield p[near], q[near]
             elif len(p):
                 level = self.levels[height]
-                place, of = _spread(np.zeros(len(p), np.int64), level.children[p] * level.children[q])
+                place, of = spread(np.zeros(len(p), np.int64), level.children[p] * level.children[q])
                 a = level.first[p][of] + place // level.children[q][of]
                 b = level.first[q][of] + place % level.children[q][of]
                 half = (p != q)[of] | (a < b) | ((a == b) & (height > 1))
@@ -290,7 +290,7 @@ class Comparison:
     def _similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = []
         for side in (a, b):
-            place, pair = _spread(self.start[side], self.size[side])
+            place, pair = spread(self.start[side], self.size[side])
             keys.append(pair << 32 | self.shingle[place])
         key = np.sort(np.concatenate(keys))
         common = np.bincount(key[1:][key[1:] == key[:-1]] >> 32, minlength=len(a))
@@ -315,7 +315,7 @@ class Comparison:
             label[:] = label[label - 1]
 
 
-def _spread(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spread(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places of ranges given by start and length, and the range of each."""
     of = np.repeat(np.arange(len(n)), n)
     return np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n) + start[of], of
@@ -326,7 +326,7 @@ def _portions(size: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
     return np.split(values, np.flatnonzero(np.diff(np.cumsum(size) // BLOCK_SHINGLES)) + 1)
 
 
-def _whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows of sorted batches in portions, cut only between trees."""
     def portions(rows: pa.Table) -> Iterator[pa.Table]:
         tree = rows["tree"].to_numpy()
@@ -360,7 +360,7 @@ def candidates(nodes: DataFrame) -> DataFrame:
 def judged(members: DataFrame) -> DataFrame:
     """Those of the sets that may be similar to another one of their tree."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_trees(batches):
+        for table in whole_trees(batches):
             forest = Forest(table)
             for a, b in forest.walk():
                 forest.label[a] = forest.label[b] = 0
@@ -394,7 +394,7 @@ def similar_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     members = families(found).join(sets, "node").join(_named(docs).select("name", "text"), "name").drop("name")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_trees(batches):
+        for table in whole_trees(batches):
             a, b = Comparison(table).linked_rows()
             yield pa.RecordBatch.from_arrays([pa.array(table["node"].to_numpy()[x]) for x in (a, b)], ["a", "b"])
 

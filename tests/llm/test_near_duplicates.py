@@ -100,17 +100,35 @@ def test_pairs_among_pages_of_one_template(spark):
     assert all(whole[doc] == whole[first] for doc, first in got.items())
 
 
+def test_texts_that_are_similar_to_few_of_their_family(spark):
+    """Copies (made up) of one text with many changes each: most are similar to a
+    few others only, whichever text of the family they are compared with first."""
+    rng = random.Random(12)
+    base = [f"w{rng.randrange(4000)}" for _ in range(300)]
+    texts = [changed(rng, changed(rng, base, 3 * (i % 5)).split(), i % 3) for i in range(150)]
+    texts += [changed(rng, text.split(), 3) for text in texts[:100]]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates_report(docs).collect()}
+    assert len(set(got.values())) > 20
+    assert got == groups_of(rows)
+
+
 def test_common_shingles_count_less(spark):
     texts = [f"all texts share this phrase a{i} b{i} c{i} d{i} e{i}" for i in range(64)] + ["", None]
     texts[7] = texts[6] + " f6"
-    docs = spark.createDataFrame([(i, t, i % 5) for i, t in enumerate(texts)], "doc_id long, text string, block long")
-    found = {}
-    for block in near_duplicates.document_counts(docs.repartition(3, "block").sortWithinPartitions("block")).collect():
-        for shingle, n in zip(np.frombuffer(block.shingles, np.uint64), np.frombuffer(block.counts, np.int32)):
-            assert found.setdefault(shingle, n) == n
-    (_, _, _, digest, _), = near_duplicates.shingles(pa.array(["all texts share this phrase", "a6 b6 c6 d6 e6", "a1 b1 c1 d1 e1"]))
-    assert [found.get(d, 1) for d in digest] == [64, 2, 1]
-    assert len(found) == 6
+    docs = spark.createDataFrame([(i, i, b"", t, i % 5) for i, t in enumerate(texts)],
+                                 "doc_id long, digest long, node binary, text string, block long")
+    blocks = docs.repartition(3, "block").sortWithinPartitions("block")
+    for row in near_duplicates.signatures(blocks, 66).collect():
+        (_, _, _, digest, _), = near_duplicates.shingles(pa.array([texts[row.doc_id] or ""]))
+        (_, _, _, (phrase,), _), = near_duplicates.shingles(pa.array(["all texts share this phrase"]))
+        own = 2 if row.doc_id in (6, 7) else 1
+        expected = [64 if d == phrase else own for d in digest]
+        if row.doc_id == 7:  # its last shingle is in no other text
+            (_, _, _, (last,), _), = near_duplicates.shingles(pa.array(["b6 c6 d6 e6 f6"]))
+            expected[list(digest).index(last)] = 1
+        assert np.frombuffer(row.counts, np.int32).tolist() == expected
     weight = near_duplicates.inverse_frequency(np.array([64, 2, 1]), 66)
     assert np.allclose(weight, [1 + math.log(66 / n) / math.log(near_duplicates.COMMON) for n in (64, 2, 1)])
 
