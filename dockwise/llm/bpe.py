@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import ahocorasick
@@ -141,6 +142,12 @@ class Encoder:
         ids.frombytes(b"".join([known(c) if len(c) <= longest else fresh(c) for c in text.replace("\n", " ").split(" ")]))
         return ids
 
+    def forget(self) -> None:
+        """Frees the remembered chunks. Spark keeps a Python worker for later
+        jobs, which need the memory."""
+        for remembered in (self.compatible, self.encode_word, self.encode_chunk):
+            remembered.cache_clear()
+
     def decode(self, ids: array) -> str:
         """The tokens of the ids, joined by blanks."""
         return " ".join(map(self.names.__getitem__, ids))
@@ -149,13 +156,18 @@ class Encoder:
 _encoders: dict[int, Encoder] = {}
 
 
-def _shared_encoder(content) -> Encoder:
-    """One encoder for each Python worker and vocabulary."""
+@contextmanager
+def _shared_encoder(content) -> Iterator[Encoder]:
+    """One encoder for each Python worker and vocabulary. What it remembers of
+    the texts goes when a task ends."""
     key = content.id if hasattr(content, "id") else hash(content.value)
     if key not in _encoders:
         _encoders.clear()
         _encoders[key] = Encoder(content.value)
-    return _encoders[key]
+    try:
+        yield _encoders[key]
+    finally:
+        _encoders[key].forget()
 
 
 def vocabulary(spark: SparkSession, path: str | None = None):
@@ -176,13 +188,13 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("text", "ids")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _shared_encoder(content)
-        for batch in batches:
-            each = [encoder.encode(t.as_py() or "") for t in batch.column("text")]
-            values = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(i, np.int32) for i in each)])
-            offsets = np.cumsum([0, *map(len, each)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], ids], [*kept, "ids"])
+        with _shared_encoder(content) as encoder:
+            for batch in batches:
+                each = [encoder.encode(t.as_py() or "") for t in batch.column("text")]
+                values = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(i, np.int32) for i in each)])
+                offsets = np.cumsum([0, *map(len, each)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], ids], [*kept, "ids"])
 
     schema = docs.select(*kept, F.array().cast("array<int>").alias("ids")).schema
     return docs.select(*kept, "text").mapInArrow(encode, schema)
@@ -193,17 +205,17 @@ def encoding_report(docs: DataFrame, path: str | None = None) -> DataFrame:
     content = vocabulary(docs.sparkSession, path)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _shared_encoder(content)
-        for batch in batches:
-            counts, ids_digests, text_digests = [], [], []
-            for text in batch.column("text"):
-                ids = encoder.encode(text.as_py() or "")
-                counts.append(len(ids))
-                ids_digests.append(hashlib.sha256(ids.tobytes()).hexdigest())
-                text_digests.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()),
-                 pa.array(text_digests, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with _shared_encoder(content) as encoder:
+            for batch in batches:
+                counts, ids_digests, text_digests = [], [], []
+                for text in batch.column("text"):
+                    ids = encoder.encode(text.as_py() or "")
+                    counts.append(len(ids))
+                    ids_digests.append(hashlib.sha256(ids.tobytes()).hexdigest())
+                    text_digests.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()),
+                     pa.array(text_digests, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", "text").mapInArrow(
         digest, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, ids_sha256 string, decoded_sha256 string")

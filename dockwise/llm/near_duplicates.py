@@ -36,8 +36,9 @@ BANDS, DRAWS = 10, 3
 COMMON = 16
 
 #: Texts whose shingles are looked up together, and bytes of text for each part of
-#: all shingles: a part is counted in one task.
-BLOCK_TEXTS, PART_BYTES = 256, 1 << 25
+#: all shingles: a part is counted in one task, in so many portions, which take
+#: less memory than the whole part at once.
+BLOCK_TEXTS, PART_BYTES, PORTIONS = 256, 1 << 25, 16
 
 #: Of 30 draws, texts of similarity 0.8 agree in fewer than LEAST once in three
 #: million times.
@@ -84,7 +85,15 @@ def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _values(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    """The binaries' bytes as numbers, without a copy of them if possible."""
+    binaries = column.cast(pa.large_binary())
+    if isinstance(binaries, pa.ChunkedArray):
+        binaries = binaries.combine_chunks()
+    if not len(binaries):
+        return np.zeros(0, kind)
+    _, ends, data = binaries.buffers()
+    ends = np.frombuffer(ends, np.int64)[binaries.offset:binaries.offset + len(binaries) + 1]
+    return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]].view(kind) if ends[-1] > ends[0] else np.zeros(0, kind)
 
 
 def document_counts(texts: DataFrame) -> DataFrame:
@@ -109,8 +118,12 @@ def document_counts(texts: DataFrame) -> DataFrame:
                  _binaries(times.astype(np.int32), ends[some])], ["block", "part", "shingles", "times"])
 
     def count(part: pa.Table) -> pa.Table:
-        different, which = np.unique(_values(part["shingles"], np.uint64), return_inverse=True)
-        total = np.bincount(which, _values(part["times"], np.int32)).astype(np.int32)[which]
+        shingle, times = _values(part["shingles"], np.uint64), _values(part["times"], np.int32)
+        total, portion = np.zeros(len(shingle), np.int32), (shingle & np.uint64(PORTIONS - 1)).astype(np.uint8)
+        for k in range(PORTIONS):
+            some = np.flatnonzero(portion == k)
+            which = np.unique(shingle[some], return_inverse=True)[1]
+            total[some] = np.bincount(which, times[some])[which]
         ends = np.cumsum(pc.binary_length(part["shingles"]).to_numpy().astype(np.int64) // 8)
         return pa.table({"block": part["block"], "part": part["part"], "counts": _binaries(total, ends)})
 

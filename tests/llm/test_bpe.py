@@ -6,6 +6,7 @@ import hashlib
 import os
 from array import array
 
+import pyarrow as pa
 import pytest
 
 from dockwise.llm import bpe
@@ -62,3 +63,15 @@ def test_long_stretches_are_not_remembered(path):
         text = "".join(chr(0x4E00 + (i * 7919 + k * k * 31) % 20000) for k in range(1500)) + "x" * (25 + i)
         assert list(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids
     assert encoder.encode_chunk.cache_info().currsize == encoder.encode_word.cache_info().currsize == 0
+
+
+def test_workers_forget_the_texts_after_a_task(spark, path):
+    def remembered(batches):
+        n = sum(e.encode_chunk.cache_info().currsize + e.encode_word.cache_info().currsize for e in bpe._encoders.values())
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([n])], ["n"])
+
+    docs = spark.createDataFrame([(i, f"some words {i}") for i in range(40)], "doc_id long, text string").repartition(4)
+    assert bpe.encode_documents(docs, path).count() == 40
+    assert len(bpe.encode_documents(docs, path).collect()) == 40
+    assert {r.n for r in docs.mapInArrow(remembered, "n long").collect()} == {0}
