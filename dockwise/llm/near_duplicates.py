@@ -5,9 +5,10 @@ a shingle, times the logarithm of how few documents have it. Improved consistent
 weighted sampling draws shingles such that two texts draw the same one with the
 probability of their weighted Jaccard similarity. Bands of draws bring texts
 together, and in each band's bucket they are compared with one of them. This links
-most texts. Two similar texts also share one of their rarest shingles: all texts
-that share one and are not linked yet are compared with each other. Pairs whose
-draws agree often enough are compared exactly, and linked texts form groups.
+most texts. Two similar texts also share one of their rarest shingles: of the texts
+that share one and are not linked yet, those whose draws agree with another one's
+often enough form families. Each family is compared in one task, or in one for each
+pair of its blocks, and only links leave the task. Linked texts form groups.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.llm import rolling
-from dockwise.llm.set_join import in_blocks, spread, whole_trees
+from dockwise.llm.set_join import Linking, families, in_blocks, spread, whole_trees
 from dockwise.operators.components import component_labels
 from dockwise.session import scratch_path, shuffles_freed
 
@@ -184,15 +185,17 @@ def _lists(count: np.ndarray, values: list[np.ndarray]) -> pa.Array:
 
 
 def signatures(texts: DataFrame, n_docs: int) -> DataFrame:
-    """(doc_id, digest, node, bands, rare, draws, counts): ``node`` stands for the
-    text, similar texts meet under the keys ``bands`` and ``rare`` (none without
-    words), and agree in many of the ``draws``. ``counts`` tells how many documents
-    have each of the text's shingles."""
+    """(doc_id, digest, node, bands, rare, draws, counts, total, shared): ``node``
+    stands for the text, similar texts meet under the keys ``bands`` and ``rare``
+    (none without words), and agree in many of the ``draws``. ``counts`` tells how
+    many documents have each of the text's shingles, ``total`` what these weigh, and
+    ``shared`` what those weigh that other documents have too."""
     def sign(block: pa.Table, known: pa.Table) -> pa.Table:
         bags = list(shingles(block["text"]))
         different = np.unique(np.concatenate([x[3] for x in bags]))
         count_of = _values(known.sort_by("part")["counts"], np.int32)
         n_bands, n_rare, n_counts = np.zeros((3, len(block)), np.int64)
+        total, shared = np.zeros((2, len(block)))
         bands, rare, counts, draws = [], [], [np.zeros(0, np.int32)], np.zeros((len(block), len(FACTORS)), np.uint16)
         for first, n_rows, row, digest, n in bags:
             if not len(row):
@@ -204,6 +207,8 @@ def signatures(texts: DataFrame, n_docs: int) -> DataFrame:
             key = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
             for d in range(DRAWS):
                 key = rolling.mix(key * rolling.BASE + drawn[:, d::DRAWS])
+            total[first:first + n_rows] = np.bincount(row, weight, minlength=n_rows)
+            shared[first:first + n_rows] = np.bincount(row, weight * (count > 1), minlength=n_rows)
             n_bands[first + row[heads]] = BANDS
             bands.append(key.ravel())
             draws[first + row[heads]] = rolling.mix(drawn) >> np.uint64(48)
@@ -214,12 +219,12 @@ def signatures(texts: DataFrame, n_docs: int) -> DataFrame:
             counts.append(count)
         return pa.table({**{c: block[c] for c in ("doc_id", "digest", "node")}, "bands": _lists(n_bands, bands),
                          "rare": _lists(n_rare, rare), "draws": pa.array([d.tobytes() for d in draws], pa.binary()),
-                         "counts": _binaries(np.concatenate(counts), np.cumsum(n_counts))})
+                         "counts": _binaries(np.concatenate(counts), np.cumsum(n_counts)), "total": total, "shared": shared})
 
     counted = _stored(document_counts(texts), "counts")
     return texts.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         sign, f"doc_id {dict(texts.dtypes)['doc_id']}, digest long, node binary, "
-              "bands array<long>, rare array<long>, draws binary, counts binary")
+              "bands array<long>, rare array<long>, draws binary, counts binary, total double, shared double")
 
 
 def _node(text: Column) -> Column:
@@ -232,6 +237,31 @@ def _named(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("doc_id", text).alias("digest"), _node(text).alias("node"), "text")
 
 
+class Bags:
+    """The weighted shingles of texts, to compare them exactly. ``counts`` tells
+    how many documents have each text's shingles."""
+
+    def __init__(self, text: pa.Array | pa.ChunkedArray, counts: pa.Array | pa.ChunkedArray, n_docs: int):
+        parts = [(row + first, digest, n) for first, _, row, digest, n in shingles(text)]
+        row, digest, self.n = (np.concatenate(x) for x in zip(*parts))
+        self.weight = inverse_frequency(_values(counts, np.int32), n_docs).astype(np.float64)
+        self.size = np.bincount(row, minlength=len(text))
+        self.total = np.bincount(row, self.n * self.weight, minlength=len(text))
+        self.start, self.shingle = np.cumsum(self.size) - self.size, np.unique(digest, return_inverse=True)[1]
+
+    def similarity(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity of each pair of texts."""
+        common = np.zeros(len(a))
+        for some in np.split(np.arange(len(a)), np.flatnonzero(np.diff(np.cumsum(self.size[a] + self.size[b]) // PAIRS)) + 1):
+            (at, pair), (other, other_pair) = (spread(self.start[x[some]], self.size[x[some]]) for x in (a, b))
+            key, wanted = other_pair << 32 | self.shingle[other], pair << 32 | self.shingle[at]
+            place = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+            both = key[place] == wanted
+            at, other = at[both], other[place[both]]
+            common[some] = np.bincount(pair[both], np.minimum(self.n[at], self.n[other]) * self.weight[at], minlength=len(some))
+        return common / (self.total[a] + self.total[b] - common)
+
+
 def similarity(pairs: pa.RecordBatch, n_docs: int) -> np.ndarray:
     """The weighted Jaccard similarity of each pair of texts. Texts that are in
     several pairs are taken apart once."""
@@ -239,20 +269,7 @@ def similarity(pairs: pa.RecordBatch, n_docs: int) -> np.ndarray:
     of = text.indices.to_numpy()
     counts = pa.concat_arrays([pairs.column(f"counts_{side}") for side in ("a", "b")]).take(
         pa.array(np.unique(of, return_index=True)[1]))
-    parts = [(row + first, digest, n) for first, _, row, digest, n in shingles(text.dictionary)]
-    row, digest, n = (np.concatenate(x) for x in zip(*parts))
-    weight = inverse_frequency(_values(counts, np.int32), n_docs).astype(np.float64)
-    size, total = np.bincount(row, minlength=len(counts)), np.bincount(row, n * weight, minlength=len(counts))
-    start, shingle = np.cumsum(size) - size, np.unique(digest, return_inverse=True)[1]
-    a, b, common = of[:len(pairs)], of[len(pairs):], np.zeros(len(pairs))
-    for some in np.split(np.arange(len(pairs)), np.flatnonzero(np.diff(np.cumsum(size[a] + size[b]) // PAIRS)) + 1):
-        (at, pair), (other, other_pair) = (spread(start[x[some]], size[x[some]]) for x in (a, b))
-        key, wanted = other_pair << 32 | shingle[other], pair << 32 | shingle[at]
-        place = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
-        both = key[place] == wanted
-        at, other = at[both], other[place[both]]
-        common[some] = np.bincount(pair[both], np.minimum(n[at], n[other]) * weight[at], minlength=len(some))
-    return common / (total[a] + total[b] - common)
+    return Bags(text.dictionary, counts, n_docs).similarity(of[:len(pairs)], of[len(pairs):])
 
 
 def _stored(rows: DataFrame, label: str) -> DataFrame:
@@ -296,13 +313,52 @@ def bucket_pairs(texts: DataFrame) -> DataFrame:
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def unlinked_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of names of texts that may be similar and have different
-    labels: all that share one of their rarest shingles.
+def close_pairs(rows: pa.Table, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one tree that may be similar and have different labels,
+    some at a time. Labels may change in between."""
+    tree, block, total, shared = (rows[c].to_numpy() for c in ("tree", "block", "total", "shared"))
+    draws = _values(rows["draws"], np.uint16).reshape(-1, len(FACTORS))
+    first, last = np.searchsorted(tree, tree), np.searchsorted(tree, tree, "right") - 1
+    # Each text with those before it; if there are two blocks, only with the other one's.
+    n = np.arange(len(tree)) - first
+    for some in np.split(np.arange(len(tree)), np.flatnonzero(np.diff(np.cumsum(n) // PAIRS)) + 1):
+        b, of = spread(first[some], n[some])
+        a = some[of]
+        apart = (label[a] != label[b]) & ((block[a] != block[b]) | (block[first[a]] == block[last[a]]))
+        a, b = a[apart], b[apart]
+        # Texts have no more in common than either shares with any other document.
+        enough = (1 + SIMILARITY) * np.minimum(shared[a], shared[b]) + 1e-3 >= SIMILARITY * (total[a] + total[b])
+        a, b = a[enough], b[enough]
+        near = (draws[a] == draws[b]).sum(1) >= LEAST
+        yield a[near], b[near]
+
+
+class Family(Linking):
+    """Compares texts exactly that may be similar and are not linked yet."""
+
+    def __init__(self, members: pa.Table, n_docs: int):
+        self.members, self.bags = members, Bags(members["text"], members["counts"], n_docs)
+        _, first, of = np.unique(members["label"].to_numpy(), return_index=True, return_inverse=True)
+        super().__init__(first[of] + 1, self.bags.size)
+
+    def linked_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of rows that connect all texts which similar pairs connect."""
+        for a, b in close_pairs(self.members, self.label):
+            self._compare(a, b)
+        a, b = np.array(self.links, np.int64).reshape(-1, 2).T
+        return a, b
+
+    def _similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return self.bags.similarity(a, b) >= SIMILARITY
+
+
+def close_texts(texts: DataFrame) -> DataFrame:
+    """(node, tree, n_shingles) of the texts that may be similar to one of another
+    label, by name: a tree holds texts that share one of their rarest shingles.
 
     Texts of one label need no comparison, so a shingle counts only if texts of
     several labels have it. Many texts with one shingle are split into blocks,
-    and each pair of blocks is compared in a task.
+    and each pair of blocks is a tree.
     """
     entries = _stored(texts.select("name", "label", F.explode("rare").alias("key")), "rare")
     groups = entries.groupBy("key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(name))").alias("members"),
@@ -311,24 +367,38 @@ def unlinked_pairs(texts: DataFrame) -> DataFrame:
         "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     members = in_blocks(entries.join(_stored(once, "shared"), "key").select("key", F.col("name").alias("node"), "blocks"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_trees(batches):
+            close = np.zeros(len(table), bool)
+            for a, b in close_pairs(table, table["label"].to_numpy()):
+                close[a] = close[b] = True
+            yield from table.select(["node", "tree", "n_shingles"]).filter(pa.array(close)).combine_chunks().to_batches()
+
+    rows = members.join(texts.select(F.col("name").alias("node"), "label", "draws", "total", "shared", "n_shingles"), "node")
+    return rows.repartition("tree").sortWithinPartitions("tree", "block").mapInArrow(
+        judge, "node long, tree long, n_shingles long")
+
+
+def family_links(labelled: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
+    """Nodes (a, b) of similar texts that connect those of different labels. A text
+    moves once, or once for each block of a family that is too large for one."""
+    found = _stored(close_texts(labelled), "close")
+    whole = _whole(found.select(F.col("node").alias("name")).distinct(), labelled, texts)
+    members = families(found).withColumnRenamed("node", "name").join(whole, "name")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_trees(batches):
-            name, tree, block, label = (table[c].to_numpy() for c in ("node", "tree", "block", "label"))
-            draws = _values(table["draws"], np.uint16).reshape(-1, len(FACTORS))
-            first, last = np.searchsorted(tree, tree), np.searchsorted(tree, tree, "right") - 1
-            # Each text with those before it; if there are two blocks, only with the other one's.
-            n = np.arange(len(tree)) - first
-            for rows in np.split(np.arange(len(tree)), np.flatnonzero(np.diff(np.cumsum(n) // PAIRS)) + 1):
-                b, of = spread(first[rows], n[rows])
-                a = rows[of]
-                apart = (label[a] != label[b]) & ((block[a] != block[b]) | (block[first[a]] == block[last[a]]))
-                a, b = a[apart], b[apart]
-                near = (draws[a] == draws[b]).sum(1) >= LEAST
-                yield pa.RecordBatch.from_arrays([pa.array(name[a[near]]), pa.array(name[b[near]])], ["a", "b"])
-
-    rows = members.join(texts.select(F.col("name").alias("node"), "label", "draws", F.lit(1).alias("n_shingles")), "node")
-    found = rows.repartition("tree").sortWithinPartitions("tree", "block").mapInArrow(compare, "a long, b long")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            rows = Family(table, n_docs).linked_rows()
+            node = table["node"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([node.take(pa.array(x)) for x in rows], ["a", "b"])
+
+    return members.repartition("tree").sortWithinPartitions("tree", "block").mapInArrow(link, "a binary, b binary")
+
+
+def _whole(names: DataFrame, different: DataFrame, texts: DataFrame) -> DataFrame:
+    """The named ones of the different texts, with ``text``."""
+    wanted = different.drop("bands", "rare").join(names, "name", "left_semi")
+    return _stored(texts.select("node", "digest", "text").join(wanted, ["node", "digest"]).dropDuplicates(["node"]), "compared")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
@@ -350,21 +420,21 @@ def _links(pairs: DataFrame, different: DataFrame, texts: DataFrame, n_docs: int
     cores = pairs.sparkSession.sparkContext.defaultParallelism
     pairs = _stored(pairs.repartition(cores, "a", F.pmod("b", F.lit(16))).sortWithinPartitions("a", "b"), "pairs")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    wanted = different.select("name", "node", "digest", "counts").join(compared, "name", "left_semi")
-    whole = _stored(texts.select("node", "digest", "text").join(wanted, ["node", "digest"])
-                    .select("name", "node", "text", "counts").dropDuplicates(["node"]), "compared")
-    return _verified(pairs, whole, n_docs)
+    whole = _whole(compared, different, texts)
+    return _verified(pairs, whole.select("name", "node", "text", "counts"), n_docs)
 
 
 def similar_texts(texts: DataFrame, signed: DataFrame, n_docs: int) -> DataFrame:
     """(node, label) of the texts that are similar to another one."""
     once = signed.filter(F.size("bands") > 0).groupBy("node").agg(
-        F.min("digest").alias("digest"), *(F.first(c).alias(c) for c in ("bands", "rare", "draws", "counts")))
-    different = _stored(once.withColumn("name", F.xxhash64("node")), "different")
+        F.min("digest").alias("digest"),
+        *(F.first(c).alias(c) for c in ("bands", "rare", "draws", "counts", "total", "shared")))
+    different = _stored(once.withColumns({
+        "name": F.xxhash64("node"), "n_shingles": F.expr("octet_length(counts) div 4")}), "different")
     labels = _stored(component_labels(_links(bucket_pairs(different), different, texts, n_docs)), "labels")
-    labelled = different.select("node", "name", "rare", "draws").join(labels, "node", "left").withColumn(
+    labelled = different.drop("bands").join(labels, "node", "left").withColumn(
         "label", F.xxhash64(F.coalesce("label", "node")))
-    more = _links(unlinked_pairs(_stored(labelled, "labelled")), different, texts, n_docs)
+    more = family_links(_stored(labelled, "labelled"), texts, n_docs)
     return component_labels(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
 
 

@@ -254,25 +254,17 @@ class Forest:
                 & (np.minimum(low[p], low[q]) < np.maximum(high[p], high[q])))
 
 
-class Comparison:
-    """Compares the texts of a forest exactly, and links similar ones."""
+class Linking:
+    """Links similar texts. Linked ones bear one label: the place of their
+    first one, counted from 1."""
 
-    def __init__(self, members: pa.Table):
-        self.forest = Forest(members)
-        self.label, self.size = self.forest.label, self.forest.size
-        parts = [(first + row, shingle) for first, _, row, shingle in shingle_sets(members["text"].combine_chunks())]
-        row, shingle = (np.concatenate(x) for x in zip(*parts))
-        size = np.bincount(row, minlength=len(members))
-        self.start = (np.cumsum(size) - size)[self.forest.rows]
-        self.shingle = np.unique(shingle, return_inverse=True)[1]
+    def __init__(self, label: np.ndarray, size: np.ndarray):
+        self.label, self.size = label, size
         self.links: list[tuple[int, int]] = []
 
-    def linked_rows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of rows that connect all texts which similar pairs connect."""
-        for a, b in self.forest.walk():
-            self._compare(a, b)
-        a, b = np.array(self.links, np.int64).reshape(-1, 2).T
-        return self.forest.rows[a], self.forest.rows[b]
+    def _similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the texts of each pair are similar enough."""
+        raise NotImplementedError
 
     def _compare(self, a: np.ndarray, b: np.ndarray) -> None:
         """Compares texts exactly, each with one other at first, then with four
@@ -287,15 +279,6 @@ class Comparison:
             rest = ~now & (self.label[a] != self.label[b])
             a, b, most = a[rest], b[rest], most * 4
 
-    def _similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        keys = []
-        for side in (a, b):
-            place, pair = spread(self.start[side], self.size[side])
-            keys.append(pair << 32 | self.shingle[place])
-        key = np.sort(np.concatenate(keys))
-        common = np.bincount(key[1:][key[1:] == key[:-1]] >> 32, minlength=len(a))
-        return 100 * common >= PERCENT * (self.size[a] + self.size[b] - common)
-
     def _link(self, a: np.ndarray, b: np.ndarray) -> None:
         """Gives linked texts one label: that of their first one, whose place
         it names, counted from 1."""
@@ -315,6 +298,35 @@ class Comparison:
             label[:] = label[label - 1]
 
 
+class Comparison(Linking):
+    """Compares the texts of a forest exactly, and links similar ones."""
+
+    def __init__(self, members: pa.Table):
+        self.forest = Forest(members)
+        super().__init__(self.forest.label, self.forest.size)
+        parts = [(first + row, shingle) for first, _, row, shingle in shingle_sets(members["text"].combine_chunks())]
+        row, shingle = (np.concatenate(x) for x in zip(*parts))
+        size = np.bincount(row, minlength=len(members))
+        self.start = (np.cumsum(size) - size)[self.forest.rows]
+        self.shingle = np.unique(shingle, return_inverse=True)[1]
+
+    def linked_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of rows that connect all texts which similar pairs connect."""
+        for a, b in self.forest.walk():
+            self._compare(a, b)
+        a, b = np.array(self.links, np.int64).reshape(-1, 2).T
+        return self.forest.rows[a], self.forest.rows[b]
+
+    def _similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        keys = []
+        for side in (a, b):
+            place, pair = spread(self.start[side], self.size[side])
+            keys.append(pair << 32 | self.shingle[place])
+        key = np.sort(np.concatenate(keys))
+        common = np.bincount(key[1:][key[1:] == key[:-1]] >> 32, minlength=len(a))
+        return 100 * common >= PERCENT * (self.size[a] + self.size[b] - common)
+
+
 def spread(start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places of ranges given by start and length, and the range of each."""
     of = np.repeat(np.arange(len(n)), n)

@@ -114,6 +114,32 @@ def test_texts_that_are_similar_to_few_of_their_family(spark):
     assert got == groups_of(rows)
 
 
+def test_a_family_gives_links_and_not_all_its_pairs():
+    """Copies (made up) of one text, nearly all pairs of which are similar."""
+    rng = random.Random(13)
+    base = [f"w{rng.randrange(4000)}" for _ in range(300)]
+    rows = [(i, changed(rng, base, i % 4)) for i in range(120)]
+    assert len(list(similar_pairs(rows))) > 2000
+    text = pa.array([t for _, t in rows])
+    (_, _, row, digest, n), = near_duplicates.shingles(text)
+    _, which, times = np.unique(digest, return_inverse=True, return_counts=True)
+    count = times[which].astype(np.int32)
+    weight = n * near_duplicates.inverse_frequency(count, len(rows))
+    heads = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+    drawn = near_duplicates.rolling.mix(near_duplicates._draws(digest, weight, heads)) >> np.uint64(48)
+    members = pa.table({
+        "text": text, "counts": [count[row == i].tobytes() for i in range(120)],
+        "draws": [d.tobytes() for d in drawn.astype(np.uint16)], "tree": np.zeros(120, np.int64), "block": np.zeros(120, np.int64),
+        "label": np.arange(120), "total": np.bincount(row, weight), "shared": np.bincount(row, weight * (count > 1))})
+    a, b = near_duplicates.Family(members, len(rows)).linked_rows()
+    assert len(a) < 120
+    label = list(range(120))
+    for x, y in zip(a.tolist(), b.tolist()):
+        old, new = max(label[x], label[y]), min(label[x], label[y])
+        label = [new if k == old else k for k in label]
+    assert dict(enumerate(label)) == groups_of(rows)
+
+
 def test_common_shingles_count_less(spark):
     texts = [f"all texts share this phrase a{i} b{i} c{i} d{i} e{i}" for i in range(64)] + ["", None]
     texts[7] = texts[6] + " f6"
